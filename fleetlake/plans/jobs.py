@@ -10,6 +10,7 @@ run on a cluster never writes to machine-local storage.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -147,10 +148,19 @@ def route_model_training_job(spark: SparkSession, tables_dir: str,
     return trained.metrics
 
 
+def _default_model_path(spark: SparkSession, tables_dir: str) -> str:
+    """Model folder for a tables folder: one per training table version."""
+    examples = os.path.join(tables_dir, f"{ROUTE_EXAMPLES}.parquet")
+    stamp = os.path.getmtime(examples) if os.path.exists(examples) else 0
+    digest = hashlib.sha1(f"{os.path.abspath(tables_dir)}|{stamp}".encode()).hexdigest()[:16]
+    return os.path.join(checkpoint_dir(spark), "fleetlake-output", "route_model", digest)
+
+
 def _fitted_model(spark: SparkSession, tables_dir: str, model_path: str | None):
-    if model_path and os.path.exists(model_path):
-        return routes.load_route_model(model_path)
-    path = model_path or os.path.join(output_folder(spark, "route_model"), "model")
+    """Load the route model at ``model_path`` (or the default one); train it if absent."""
+    path = model_path or _default_model_path(spark, tables_dir)
+    if os.path.exists(os.path.join(path, "metadata")):
+        return routes.load_route_model(path)
     trained = routes.train_route_model(read_table(spark, tables_dir, ROUTE_EXAMPLES))
     routes.save_route_model(trained, path)
     return routes.load_route_model(path)
