@@ -15,13 +15,19 @@ few broken lines.
 from __future__ import annotations
 
 import codecs
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _HANDLER = "fleetlake-hex-bytes"
 
+# Python workers run this module's functions; shipping them by value means
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _hex_bytes(error: UnicodeDecodeError):
     bad = error.object[error.start:error.end]

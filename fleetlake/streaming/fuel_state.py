@@ -23,15 +23,22 @@ alerts of the batch rule in :mod:`fleetlake.operators.events`.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
 from fleetlake.operators.events import FUEL_DROP, FUEL_WINDOW_SECONDS
 
 MICROS = 1_000_000
+
+# Python workers run this module's functions; shipping them by value means
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # How long (in device time behind the newest reading) value fingerprints are
 # kept to recognise repeated records.
 DUPLICATE_MEMORY_SECONDS = 48 * 3600
