@@ -32,7 +32,8 @@ def append_new(batch: DataFrame, path: str, keys: list[str], day_column: str) ->
     rows = batch.dropDuplicates(keys).withColumn("day", F.to_date(F.col(day_column)))
     if _exists(spark, path):
         days = [r["day"] for r in rows.select("day").distinct().collect()]
-        stored = spark.read.parquet(path).where(F.col("day").isin(days)).select(*keys)
+        stored = (spark.read.schema(rows.schema).parquet(path)
+                  .where(F.col("day").isin(days)).select(*keys))
         rows = rows.join(stored, keys, "left_anti")
     rows.write.mode("append").partitionBy("day").parquet(path)
 
@@ -41,7 +42,12 @@ def read_sink(spark, path: str, columns: list[str]) -> DataFrame:
     """The rows of a sink table (without its partition column)."""
     if not _exists(spark, path):
         return None
-    return spark.read.parquet(path).select(*columns)
+    try:
+        return spark.read.parquet(path).select(*columns)
+    except Exception as exc:
+        if "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
 
 
 def sink_path(root: str, name: str) -> str:
