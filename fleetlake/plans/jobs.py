@@ -183,3 +183,11 @@ def relabel_stored_journeys(spark: SparkSession, tables_dir: str,
 
 def route_coordinate_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routes.route_coordinate_stats(read_table(spark, tables_dir, ROUTE_EXAMPLES))
+
+
+def journey_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ignition-on frame: its change flag, run number, run bounds and counter steps."""
+    from fleetlake.operators import journey_steps as steps
+    frames = jr.journey_frames(_telemetry(spark, tables_dir))
+    runs = steps.run_numbers(steps.ignition_changes(frames))
+    return steps.counter_deltas(steps.run_bounds(runs))

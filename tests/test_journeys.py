@@ -104,3 +104,25 @@ def test_plan_shuffles_frames_once_and_stays_in_the_jvm(spark, sf001):
     assert "hashpartitioning(device_id" in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "version" not in scan.split("ReadSchema")[1]
+
+
+def test_steps_compose_to_the_fused_plan(spark, sf001):
+    from fleetlake.operators import journey_steps as steps
+    frames = jr.journey_frames(read_table(spark, sf001, "telemetry"))
+    got = rows_of_spark(steps.journeys_by_steps(frames, chunk_seconds=1800))
+    want = rows_of_spark(jr.journeys_from_frames(frames))
+    assert got == want, diff(got, want)
+
+
+def test_step_columns_on_a_small_case(spark):
+    from fleetlake.operators import journey_steps as steps
+    rows = [frame(i + 1, i, ignition=s, odometer=o) for i, (s, o) in
+            enumerate([(True, 1000), (False, 1100), (True, 1200), (None, 1250), (True, 1300),
+                       (False, 1350), (True, 1400)])]
+    frames = jr.journey_frames(telemetry(spark, rows))
+    changes = steps.ignition_changes(frames, chunk_seconds=300).orderBy("id").collect()
+    assert [r.state_changed for r in changes] == [0, 1, 1, None, 0, 1, 1]
+    runs = steps.run_numbers(steps.ignition_changes(frames, chunk_seconds=300), chunk_seconds=300)
+    assert [r.state_changed_group for r in runs.orderBy("id").collect()] == [0, 1, 1, 2]
+    deltas = steps.counter_deltas(runs, chunk_seconds=300).orderBy("id").collect()
+    assert [r.distance for r in deltas] == [0, 0, 100, 0]
