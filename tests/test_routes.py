@@ -97,3 +97,33 @@ def test_route_coordinate_stats(spark):
     assert stats["north-east"].n == 7
     assert abs(stats["north-east"].mean_end_location_latitude - 41.65) < 0.001
     assert abs(stats["east-north"].mean_start_location_latitude - 41.65) < 0.001
+
+
+def test_labeled_journeys_follow_the_laws_on_the_tables(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from fleetlake.plans import jobs
+    from fleetlake.sources.tables import read_table
+    examples_df = read_table(spark, sf001, "route_examples").where("label <> ''")
+    first = F.split("label", "-").getItem(0)
+    starts = examples_df.groupBy(first.alias("site")).agg(
+        F.avg("start_location_latitude").alias("lat"), F.avg("start_location_longitude").alias("lng"))
+    sites = {r.site: (r.lat, r.lng) for r in starts.collect()}
+    labels = {r.label for r in examples_df.select("label").distinct().collect()}
+    out = jobs.labeled_journeys(spark, sf001).collect()
+    assert out and all(r.label in labels | {routes.UNKNOWN} for r in out)
+
+    def near(lat, lng, site):
+        return (lat is not None and lng is not None and abs(lat - sites[site][0]) <= 0.002
+                and abs(lng - sites[site][1]) <= 0.002)
+
+    checked = 0
+    for r in out:
+        for a in sites:
+            for b in sites:
+                if near(r.start_location_latitude, r.start_location_longitude, a) and \
+                        near(r.end_location_latitude, r.end_location_longitude, b):
+                    checked += 1
+                    allowed = {routes.UNKNOWN} if a == b else {f"{a}-{b}", routes.UNKNOWN}
+                    assert r.label in allowed, (a, b, r.label)
+    assert checked > 0
