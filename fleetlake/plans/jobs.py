@@ -21,6 +21,7 @@ from fleetlake.operators import events as ev
 from fleetlake.operators import frames_table, quality, reports, routes, store
 from fleetlake.operators import journeys as jr
 from fleetlake.session import checkpoint_dir
+from fleetlake.sources.paths import modification_time, path_exists
 from fleetlake.sources.tables import (EVENT_RECORDS, JOURNEY_RECORDS, ROUTE_EXAMPLES, TELEMETRY,
                                       read_table)
 from fleetlake.sources.versioned import read_versioned, write_versioned
@@ -150,8 +151,7 @@ def route_model_training_job(spark: SparkSession, tables_dir: str,
 
 def _default_model_path(spark: SparkSession, tables_dir: str) -> str:
     """Model folder for a tables folder: one per training table version."""
-    examples = os.path.join(tables_dir, f"{ROUTE_EXAMPLES}.parquet")
-    stamp = os.path.getmtime(examples) if os.path.exists(examples) else 0
+    stamp = modification_time(spark, os.path.join(tables_dir, f"{ROUTE_EXAMPLES}.parquet"))
     digest = hashlib.sha1(f"{os.path.abspath(tables_dir)}|{stamp}".encode()).hexdigest()[:16]
     return os.path.join(checkpoint_dir(spark), "fleetlake-output", "route_model", digest)
 
@@ -159,7 +159,7 @@ def _default_model_path(spark: SparkSession, tables_dir: str) -> str:
 def _fitted_model(spark: SparkSession, tables_dir: str, model_path: str | None):
     """Load the route model at ``model_path`` (or the default one); train it if absent."""
     path = model_path or _default_model_path(spark, tables_dir)
-    if os.path.exists(os.path.join(path, "metadata")):
+    if path_exists(spark, os.path.join(path, "metadata")):
         return routes.load_route_model(path)
     trained = routes.train_route_model(read_table(spark, tables_dir, ROUTE_EXAMPLES))
     routes.save_route_model(trained, path)

@@ -18,6 +18,7 @@ from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, St
 
 from fleetlake.sources.dumps import is_blank, parse_frame, utf8_text
 from fleetlake.schemas import CORRUPT_COLUMN
+from fleetlake.sources.paths import is_file
 from fleetlake.sources.tables import utc_timestamps
 
 RECORD_KEYS = ["topic", "partition", "offset"]
@@ -45,7 +46,7 @@ def message_stream(spark: SparkSession, source: str, path: str | None = None,
         reader = spark.readStream.format("kafka").options(**(options or {}))
         return reader.load()
     reader = spark.readStream.schema(LANDED_RECORD_SCHEMA).options(**(options or {}))
-    if path and not path.endswith("/") and os.path.isfile(path):
+    if path and not path.endswith("/") and is_file(spark, path):
         # A single landed file: stream it through a one-file glob under its folder.
         reader = reader.option("basePath", os.path.dirname(path))
         path = path[:-1] + "[" + path[-1] + "]"
