@@ -22,6 +22,23 @@ DEFAULT_CHUNK_SECONDS = 3600
 MICROS = 1_000_000
 
 
+# Session setting that overrides the chunk length for every job.
+CHUNK_SECONDS_CONF = "fleetlake.chunkSeconds"
+
+
+def session_chunk_seconds(spark) -> int:
+    """Chunk length for jobs run in ``spark``: the session setting, else the default.
+
+    Sizing: a chunk's task holds (frames per second of the busiest vehicle) x
+    (chunk length) rows, and the per-vehicle linking step holds (history span)
+    / (chunk length) rows for that vehicle.  With a vehicle sending a large
+    share of a very large input, shorten the chunk (for example to 60 s) so
+    that the first stays within task memory; the second stays small either
+    way.
+    """
+    return int(spark.conf.get(CHUNK_SECONDS_CONF, str(DEFAULT_CHUNK_SECONDS)))
+
+
 def chunk_of(ts: Column, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> Column:
     """Number of the time chunk holding ``ts`` (floor of epoch time / length)."""
     return F.floor(F.unix_micros(ts) / F.lit(chunk_seconds * MICROS)).cast("long")

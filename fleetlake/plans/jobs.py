@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from fleetlake.operators import events as ev
 from fleetlake.operators import frames_table, quality, reports, routes, store
 from fleetlake.operators import journeys as jr
+from fleetlake.operators.chunks import session_chunk_seconds
 from fleetlake.session import checkpoint_dir
 from fleetlake.sources.paths import modification_time, path_exists
 from fleetlake.sources.tables import (EVENT_RECORDS, JOURNEY_RECORDS, ROUTE_EXAMPLES, TELEMETRY,
@@ -40,19 +41,25 @@ def _telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def all_events(telemetry: DataFrame) -> DataFrame:
     """Throttle and fuel-theft alerts of a telemetry table."""
-    return ev.throttle_events(telemetry).unionByName(ev.fuel_theft_events(telemetry))
+    chunk = session_chunk_seconds(telemetry.sparkSession)
+    return ev.throttle_events(telemetry).unionByName(
+        ev.fuel_theft_events(telemetry, chunk_seconds=chunk))
+
+
+def _journeys(telemetry: DataFrame) -> DataFrame:
+    return jr.journeys(telemetry, session_chunk_seconds(telemetry.sparkSession))
 
 
 # -- journeys and alerts -----------------------------------------------------
 
 def journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Journeys of every vehicle in the telemetry table."""
-    return jr.journeys(_telemetry(spark, tables_dir))
+    return _journeys(_telemetry(spark, tables_dir))
 
 
 def incomplete_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Journeys the journeys table would reject, with the reason."""
-    return jr.incomplete_journeys(jr.journeys(_telemetry(spark, tables_dir)))
+    return jr.incomplete_journeys(_journeys(_telemetry(spark, tables_dir)))
 
 
 def throttle_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +67,8 @@ def throttle_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fuel_theft_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ev.fuel_theft_events(_telemetry(spark, tables_dir))
+    return ev.fuel_theft_events(_telemetry(spark, tables_dir),
+                                chunk_seconds=session_chunk_seconds(spark))
 
 
 # -- data quality -------------------------------------------------------------
@@ -80,19 +88,19 @@ def late_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.counter_resets(_telemetry(spark, tables_dir))
+    return quality.counter_resets(_telemetry(spark, tables_dir), session_chunk_seconds(spark))
 
 
 # -- reports ------------------------------------------------------------------
 
 def daily_device_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     telemetry = _telemetry(spark, tables_dir)
-    return reports.daily_device_report(jr.journeys(telemetry), all_events(telemetry))
+    return reports.daily_device_report(_journeys(telemetry), all_events(telemetry))
 
 
 def journey_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     telemetry = _telemetry(spark, tables_dir)
-    return reports.journey_event_counts(jr.journeys(telemetry), all_events(telemetry))
+    return reports.journey_event_counts(_journeys(telemetry), all_events(telemetry))
 
 
 def route_label_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +140,7 @@ def journey_store_upsert(spark: SparkSession, tables_dir: str,
     """Merge journeys computed from telemetry into the stored journeys, atomically."""
     table = os.path.join(output_folder(spark, "journey_store_upsert", output_dir), "journeys")
     write_versioned(read_table(spark, tables_dir, JOURNEY_RECORDS), table)
-    merged = store.upsert_journeys(jr.journeys(_telemetry(spark, tables_dir)),
+    merged = store.upsert_journeys(_journeys(_telemetry(spark, tables_dir)),
                                    read_versioned(spark, table))
     write_versioned(merged, table)
     return read_versioned(spark, table)
@@ -170,7 +178,7 @@ def labeled_journeys(spark: SparkSession, tables_dir: str,
                      model_path: str | None = None) -> DataFrame:
     """Journeys labelled with their route, or ``unknown`` below 0.90 confidence."""
     model = _fitted_model(spark, tables_dir, model_path)
-    return routes.label_routes(jr.journeys(_telemetry(spark, tables_dir)), model)
+    return routes.label_routes(_journeys(_telemetry(spark, tables_dir)), model)
 
 
 def relabel_stored_journeys(spark: SparkSession, tables_dir: str,
@@ -189,5 +197,6 @@ def journey_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ignition-on frame: its change flag, run number, run bounds and counter steps."""
     from fleetlake.operators import journey_steps as steps
     frames = jr.journey_frames(_telemetry(spark, tables_dir))
-    runs = steps.run_numbers(steps.ignition_changes(frames))
-    return steps.counter_deltas(steps.run_bounds(runs))
+    chunk = session_chunk_seconds(spark)
+    runs = steps.run_numbers(steps.ignition_changes(frames, chunk), chunk)
+    return steps.counter_deltas(steps.run_bounds(runs), chunk)

@@ -50,3 +50,16 @@ def test_incremental_loads_match_reference_sql(spark, data_root, scratch_dir):
     got = rows_of_spark(incremental.journeys_incremental(spark, sf, output_dir=scratch_dir))
     want = rows_of_sql(duck(sf), incremental.JOURNEYS_INCREMENTAL_SQL)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("name", ["journeys", "fuel_theft_batch", "counter_resets"])
+def test_short_chunks_give_the_same_rows(spark, sf001, name):
+    from fleetlake.operators.chunks import CHUNK_SECONDS_CONF
+    job, sql = CASES[name]
+    spark.conf.set(CHUNK_SECONDS_CONF, "600")
+    try:
+        got = rows_of_spark(job(spark, sf001))
+    finally:
+        spark.conf.unset(CHUNK_SECONDS_CONF)
+    want = rows_of_sql(duck(sf001), sql)
+    assert got == want, diff(got, want)
