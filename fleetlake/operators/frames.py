@@ -98,3 +98,43 @@ def uuid_sql(*parts: str) -> str:
     h = f"md5(concat_ws('|', {joined}))"
     return (f"concat_ws('-', substr({h}, 1, 8), substr({h}, 9, 4), substr({h}, 13, 4), "
             f"substr({h}, 17, 4), substr({h}, 21, 12))")
+
+
+def _drop_field(struct_col: str, field: str, schema) -> "F.Column":
+    """``struct_col`` without ``field``; NULL when nothing would remain."""
+    names = [f.name for f in schema[struct_col].dataType.fields]
+    if field not in names:
+        return F.col(struct_col)
+    if names == [field]:
+        return F.lit(None)
+    return F.col(struct_col).dropFields(field)
+
+
+def flatten_telemetry(telemetry: DataFrame) -> DataFrame:
+    """Nested telemetry with the identifying fields moved to the top level.
+
+    ``timestamp`` becomes the parsed device time; ``device_id`` (bigint),
+    ``location_address``, ``location_latitude`` and ``location_longitude`` are
+    added, and those fields are removed from ``attributes`` and ``gnss`` (a
+    struct left with no fields becomes NULL).  Everything else is kept.
+    """
+    schema = telemetry.schema
+    gnss = telemetry.schema["gnss"].dataType
+    coordinate = _drop_field("gnss", "address", schema)
+    if "coordinate" in [f.name for f in gnss.fields]:
+        coordinate = coordinate.dropFields("coordinate") if len(gnss.fields) > 2 else F.lit(None)
+    return telemetry.withColumns({
+        "timestamp": device_time(F.col("timestamp")),
+        "device_id": device_id(F.col("attributes.deviceId")),
+        "location_address": F.col("gnss.address"),
+        "location_latitude": F.col("gnss.coordinate.lat"),
+        "location_longitude": F.col("gnss.coordinate.lng"),
+    }).withColumns({
+        "attributes": _drop_field("attributes", "deviceId", schema),
+        "gnss": coordinate,
+    })
+
+
+def flatten_ignition(telemetry: DataFrame) -> DataFrame:
+    """:func:`flatten_telemetry` with the ``ignition`` struct replaced by its status."""
+    return flatten_telemetry(telemetry).withColumn("ignition", F.col("ignition.status"))

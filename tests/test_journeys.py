@@ -126,3 +126,14 @@ def test_step_columns_on_a_small_case(spark):
     assert [r.state_changed_group for r in runs.orderBy("id").collect()] == [0, 1, 1, 2]
     deltas = steps.counter_deltas(runs, chunk_seconds=300).orderBy("id").collect()
     assert [r.distance for r in deltas] == [0, 0, 100, 0]
+
+
+def test_flatten_moves_identifying_fields(spark):
+    from fleetlake.operators.frames import flatten_ignition
+    out = flatten_ignition(telemetry(spark, [frame(1, 0, device=" 42", address="x", lat=1.5)]))
+    row = out.first()
+    assert row.device_id == 42 and row.location_address == "x" and row.location_latitude == 1.5
+    assert row.ignition is True and row.timestamp.minute == 0
+    assert "deviceId" not in out.schema["attributes"].dataType.names
+    assert set(out.schema["gnss"].dataType.names) == {"type", "altitude", "speed", "course",
+                                                      "satellites"}
