@@ -22,21 +22,57 @@ DEFAULT_CHUNK_SECONDS = 3600
 MICROS = 1_000_000
 
 
-# Session setting that overrides the chunk length for every job.
+# Session setting for the chunk length of every job: a number of seconds, or
+# "auto" (the default) to size chunks from the measured busiest vehicle.
 CHUNK_SECONDS_CONF = "fleetlake.chunkSeconds"
+# Rows one (vehicle, chunk) window may hold when sizing automatically.
+CHUNK_ROWS_CONF = "fleetlake.chunkRows"
+DEFAULT_CHUNK_ROWS = 2_000_000
+# Chunk lengths tried, longest first; all divide an hour.
+_CANDIDATES = [3600, 1800, 1200, 900, 600, 300, 120, 60]
 
 
-def session_chunk_seconds(spark) -> int:
-    """Chunk length for jobs run in ``spark``: the session setting, else the default.
+def suggest_chunk_seconds(frames, target_rows: int = DEFAULT_CHUNK_ROWS,
+                          minimum: int = 60) -> int:
+    """Longest candidate chunk whose busiest (vehicle, chunk) stays near ``target_rows``.
+
+    One aggregation counts frames per (vehicle, hour) -- map-side combined, a
+    single number comes back -- and assumes rows spread evenly within the
+    busiest hour.  ``frames`` needs ``device_id`` and ``ts``.
+    """
+    hour = F.floor(F.unix_seconds("ts") / F.lit(3600))
+    busiest = (frames.groupBy("device_id", hour.alias("hour")).count()
+               .agg(F.max("count")).first()[0]) or 0
+    chosen = None
+    for seconds in _CANDIDATES:
+        if seconds < minimum:
+            break
+        chosen = seconds
+        if busiest * seconds / 3600 <= target_rows:
+            return seconds
+    return chosen or minimum
+
+
+def session_chunk_seconds(spark, frames=None, minimum: int = 60) -> int:
+    """Chunk length for a job run in ``spark``.
+
+    A number in ``fleetlake.chunkSeconds`` is used as is.  Otherwise (the
+    default, "auto") the length is sized from ``frames`` with
+    :func:`suggest_chunk_seconds`, so that a vehicle sending a large share of
+    all frames is cut into chunks that fit a task; without ``frames`` the
+    one-hour default applies.
 
     Sizing: a chunk's task holds (frames per second of the busiest vehicle) x
     (chunk length) rows, and the per-vehicle linking step holds (history span)
-    / (chunk length) rows for that vehicle.  With a vehicle sending a large
-    share of a very large input, shorten the chunk (for example to 60 s) so
-    that the first stays within task memory; the second stays small either
-    way.
+    / (chunk length) rows for that vehicle.
     """
-    return int(spark.conf.get(CHUNK_SECONDS_CONF, str(DEFAULT_CHUNK_SECONDS)))
+    value = spark.conf.get(CHUNK_SECONDS_CONF, "auto")
+    if value != "auto":
+        return max(int(value), minimum)
+    if frames is None:
+        return DEFAULT_CHUNK_SECONDS
+    target = int(spark.conf.get(CHUNK_ROWS_CONF, str(DEFAULT_CHUNK_ROWS)))
+    return suggest_chunk_seconds(frames, target, minimum)
 
 
 def chunk_of(ts: Column, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> Column:

@@ -21,6 +21,7 @@ from fleetlake.operators import events as ev
 from fleetlake.operators import frames_table, quality, reports, routes, store
 from fleetlake.operators import journeys as jr
 from fleetlake.operators.chunks import session_chunk_seconds
+from fleetlake.operators.frames import usable_frames
 from fleetlake.session import checkpoint_dir
 from fleetlake.sources.paths import modification_time, path_exists
 from fleetlake.sources.tables import (EVENT_RECORDS, JOURNEY_RECORDS, ROUTE_EXAMPLES, TELEMETRY,
@@ -39,15 +40,25 @@ def _telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, TELEMETRY)
 
 
+def chunk_seconds_for(telemetry: DataFrame, minimum: int = 60) -> int:
+    """Chunk length for per-vehicle windows over ``telemetry`` (see ``session_chunk_seconds``)."""
+    frames = usable_frames(telemetry)
+    return session_chunk_seconds(telemetry.sparkSession, frames, minimum)
+
+
+def fuel_chunk_seconds(telemetry: DataFrame) -> int:
+    """Chunk length for the fuel rule, never shorter than its five-minute window."""
+    return chunk_seconds_for(telemetry, ev.FUEL_WINDOW_SECONDS)
+
+
 def all_events(telemetry: DataFrame) -> DataFrame:
     """Throttle and fuel-theft alerts of a telemetry table."""
-    chunk = session_chunk_seconds(telemetry.sparkSession)
     return ev.throttle_events(telemetry).unionByName(
-        ev.fuel_theft_events(telemetry, chunk_seconds=chunk))
+        ev.fuel_theft_events(telemetry, chunk_seconds=fuel_chunk_seconds(telemetry)))
 
 
 def _journeys(telemetry: DataFrame) -> DataFrame:
-    return jr.journeys(telemetry, session_chunk_seconds(telemetry.sparkSession))
+    return jr.journeys(telemetry, chunk_seconds_for(telemetry))
 
 
 # -- journeys and alerts -----------------------------------------------------
@@ -67,8 +78,8 @@ def throttle_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fuel_theft_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ev.fuel_theft_events(_telemetry(spark, tables_dir),
-                                chunk_seconds=session_chunk_seconds(spark))
+    telemetry = _telemetry(spark, tables_dir)
+    return ev.fuel_theft_events(telemetry, chunk_seconds=fuel_chunk_seconds(telemetry))
 
 
 # -- data quality -------------------------------------------------------------
@@ -88,7 +99,8 @@ def late_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.counter_resets(_telemetry(spark, tables_dir), session_chunk_seconds(spark))
+    telemetry = _telemetry(spark, tables_dir)
+    return quality.counter_resets(telemetry, chunk_seconds_for(telemetry))
 
 
 # -- reports ------------------------------------------------------------------
@@ -196,7 +208,8 @@ def route_coordinate_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def journey_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ignition-on frame: its change flag, run number, run bounds and counter steps."""
     from fleetlake.operators import journey_steps as steps
-    frames = jr.journey_frames(_telemetry(spark, tables_dir))
-    chunk = session_chunk_seconds(spark)
+    telemetry = _telemetry(spark, tables_dir)
+    frames = jr.journey_frames(telemetry)
+    chunk = chunk_seconds_for(telemetry)
     runs = steps.run_numbers(steps.ignition_changes(frames, chunk), chunk)
     return steps.counter_deltas(steps.run_bounds(runs), chunk)

@@ -137,3 +137,17 @@ def test_flatten_moves_identifying_fields(spark):
     assert "deviceId" not in out.schema["attributes"].dataType.names
     assert set(out.schema["gnss"].dataType.names) == {"type", "altitude", "speed", "course",
                                                       "satellites"}
+
+
+def test_chunk_length_shrinks_for_a_hot_vehicle(spark):
+    import datetime as dt
+
+    from fleetlake.operators.chunks import suggest_chunk_seconds
+    base = dt.datetime(2023, 3, 1, 10)
+    hot = [(1, base + dt.timedelta(seconds=i % 3600)) for i in range(10_000)]
+    cold = [(2, base + dt.timedelta(seconds=60 * i)) for i in range(50)]
+    frames = spark.createDataFrame(hot + cold, "device_id bigint, ts timestamp")
+    assert suggest_chunk_seconds(frames, target_rows=1_000_000) == 3600
+    assert suggest_chunk_seconds(frames, target_rows=1_000) == 300
+    assert suggest_chunk_seconds(frames, target_rows=100, minimum=300) == 300
+    assert suggest_chunk_seconds(frames, target_rows=100) == 60
