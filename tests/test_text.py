@@ -75,3 +75,20 @@ def test_infer_json_schema_matches_a_walk_of_the_objects(spark, tmp_path, monkey
     out = text_jobs.infer_json_schema(spark, str(table), output_dir=str(tmp_path / "out"))
     got = {r.path: r.type for r in out.collect()}
     assert got == brute_force_leaves(objects)
+
+
+def test_batch_load_twice_adds_nothing(spark, sf001, scratch_dir):
+    import os
+
+    from fleetlake.plans import jobs
+    from fleetlake.sources.tables import read_table
+    model = jobs._fitted_model(spark, sf001, None)
+    lines = read_table(spark, sf001, "telemetry_lines")
+    first = text_jobs.batch_load(lines, model, scratch_dir).count()
+    sizes = {t: spark.read.parquet(os.path.join(scratch_dir, t)).count()
+             for t in ["journeys", "events", "quarantine"]}
+    second = text_jobs.batch_load(lines, model, scratch_dir).count()
+    again = {t: spark.read.parquet(os.path.join(scratch_dir, t)).count() for t in sizes}
+    assert first == second and sizes == again and sizes["quarantine"] > 0
+    stored = spark.read.parquet(os.path.join(scratch_dir, "journeys"))
+    assert stored.where("start_location_address IS NULL").count() == 0
