@@ -18,7 +18,8 @@ Training (all distributed MLlib work):
    which keeps the 0.90 threshold reachable), then the best setting is
    refit on the 70%;
 5. the fitted pipeline -- assembler, model and index-to-label step -- is
-   saved, overwriting, and can be loaded back to label journeys.
+   saved as the new current model at its path (replacing the previous one
+   for every later load) and can be loaded back to label journeys.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.sources.versioned import current_version_path, next_version_path, publish_version
+
 ROUTE_FEATURES = ["start_location_latitude", "start_location_longitude",
                   "end_location_latitude", "end_location_longitude"]
 UNKNOWN = "unknown"
@@ -99,9 +102,16 @@ def _assembler(handle_invalid: str = "error") -> VectorAssembler:
 
 
 def train_route_model(route_examples: DataFrame, seed: int = SEED,
-                      parallelism: int = 4) -> TrainedRoutes:
-    """Fit, tune and evaluate the route model on labelled examples."""
+                      parallelism: int | None = None) -> TrainedRoutes:
+    """Fit, tune and evaluate the route model on labelled examples.
+
+    ``parallelism`` fits that many grid points at once (default: one per
+    setting of the grid, up to the session's default parallelism).
+    """
     spark = route_examples.sparkSession
+    if parallelism is None:
+        parallelism = max(1, min(len(REG_PARAMS) * len(MAX_ITERS),
+                                 spark.sparkContext.defaultParallelism))
     copies = split_copies(augment_routes(training_examples(route_examples), seed=seed), seed=seed)
     indexer = StringIndexer(inputCol="label", outputCol="label_index",
                             stringOrderType="frequencyDesc").fit(copies)
@@ -137,17 +147,34 @@ def train_route_model(route_examples: DataFrame, seed: int = SEED,
     return TrainedRoutes(model, metrics, float(fitted_lr.getRegParam()), int(fitted_lr.getMaxIter()))
 
 
-def save_route_model(trained: TrainedRoutes, path: str) -> None:
-    """Save the pipeline (overwriting) with the chosen parameters beside it."""
-    trained.model.write().overwrite().save(path)
+def save_route_model(trained: TrainedRoutes, path: str) -> str:
+    """Save the pipeline as the new current model at ``path``, with the chosen parameters.
+
+    Each save is a new version folder published atomically, so the model at
+    ``path`` is replaced for every later load while a reader never sees a
+    half-written one; earlier versions stay in place.
+    """
     spark = SparkSession.getActiveSession()
+    target = next_version_path(spark, path)
+    trained.model.write().save(os.path.join(target, "model"))
     params = json.dumps({"regParam": trained.reg_param, "maxIter": trained.max_iter})
     (spark.createDataFrame([(params,)], "value string").coalesce(1)
-     .write.mode("overwrite").text(os.path.join(path, "chosen_params")))
+     .write.mode("errorifexists").text(os.path.join(target, "chosen_params")))
+    publish_version(spark, path, target)
+    return target
+
+
+def route_model_exists(spark: SparkSession, path: str) -> bool:
+    return current_version_path(spark, path) is not None
 
 
 def load_route_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """The current model saved at ``path``."""
+    spark = SparkSession.getActiveSession()
+    current = current_version_path(spark, path)
+    if current is None:
+        raise FileNotFoundError(f"no route model at {path}")
+    return PipelineModel.load(os.path.join(current, "model"))
 
 
 def label_routes(journeys: DataFrame, model: PipelineModel, confidence: float = CONFIDENCE,

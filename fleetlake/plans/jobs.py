@@ -179,7 +179,7 @@ def _default_model_path(spark: SparkSession, tables_dir: str) -> str:
 def _fitted_model(spark: SparkSession, tables_dir: str, model_path: str | None):
     """Load the route model at ``model_path`` (or the default one); train it if absent."""
     path = model_path or _default_model_path(spark, tables_dir)
-    if path_exists(spark, os.path.join(path, "metadata")):
+    if routes.route_model_exists(spark, path):
         return routes.load_route_model(path)
     trained = routes.train_route_model(read_table(spark, tables_dir, ROUTE_EXAMPLES))
     routes.save_route_model(trained, path)

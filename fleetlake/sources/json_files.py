@@ -27,5 +27,5 @@ def merge_telemetry(*dumps: DataFrame) -> DataFrame:
 
 
 def write_telemetry_parquet(frames: DataFrame, path: str) -> None:
-    """Land nested telemetry as Parquet (overwriting), for vectorized, pruned reads."""
-    frames.write.mode("overwrite").parquet(path)
+    """Land nested telemetry as a new Parquet dataset, for vectorized, pruned reads."""
+    frames.write.mode("errorifexists").parquet(path)

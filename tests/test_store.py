@@ -50,7 +50,7 @@ def test_journey_across_two_loads_is_one_row_and_resume_is_a_no_op(spark, scratc
     tel = telemetry(spark, rows)
     out = incremental.journeys_incremental_run(spark, tel, scratch_dir).collect()
     assert len(out) == 1 and out[0].distance == 50
-    dropped = spark.read.parquet(os.path.join(scratch_dir, "dropped_frames")).collect()
+    dropped = read_versioned(spark, os.path.join(scratch_dir, "dropped_frames")).collect()
     assert [r.id for r in dropped] == [99]
     again = incremental.journeys_incremental_run(spark, tel, scratch_dir).collect()
     assert again == out
