@@ -46,19 +46,21 @@ def chunk_seconds_for(telemetry: DataFrame, minimum: int = 60) -> int:
     return session_chunk_seconds(telemetry.sparkSession, frames, minimum)
 
 
-def fuel_chunk_seconds(telemetry: DataFrame) -> int:
+def fuel_chunk_seconds(telemetry: DataFrame, chunk: int | None = None) -> int:
     """Chunk length for the fuel rule, never shorter than its five-minute window."""
+    if chunk is not None:
+        return max(chunk, ev.FUEL_WINDOW_SECONDS)
     return chunk_seconds_for(telemetry, ev.FUEL_WINDOW_SECONDS)
 
 
-def all_events(telemetry: DataFrame) -> DataFrame:
+def all_events(telemetry: DataFrame, chunk: int | None = None) -> DataFrame:
     """Throttle and fuel-theft alerts of a telemetry table."""
     return ev.throttle_events(telemetry).unionByName(
-        ev.fuel_theft_events(telemetry, chunk_seconds=fuel_chunk_seconds(telemetry)))
+        ev.fuel_theft_events(telemetry, chunk_seconds=fuel_chunk_seconds(telemetry, chunk)))
 
 
-def _journeys(telemetry: DataFrame) -> DataFrame:
-    return jr.journeys(telemetry, chunk_seconds_for(telemetry))
+def _journeys(telemetry: DataFrame, chunk: int | None = None) -> DataFrame:
+    return jr.journeys(telemetry, chunk if chunk is not None else chunk_seconds_for(telemetry))
 
 
 # -- journeys and alerts -----------------------------------------------------
@@ -107,12 +109,14 @@ def counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_device_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     telemetry = _telemetry(spark, tables_dir)
-    return reports.daily_device_report(_journeys(telemetry), all_events(telemetry))
+    chunk = chunk_seconds_for(telemetry)
+    return reports.daily_device_report(_journeys(telemetry, chunk), all_events(telemetry, chunk))
 
 
 def journey_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     telemetry = _telemetry(spark, tables_dir)
-    return reports.journey_event_counts(_journeys(telemetry), all_events(telemetry))
+    chunk = chunk_seconds_for(telemetry)
+    return reports.journey_event_counts(_journeys(telemetry, chunk), all_events(telemetry, chunk))
 
 
 def route_label_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
