@@ -38,11 +38,17 @@ def suggest_chunk_seconds(frames, target_rows: int = DEFAULT_CHUNK_ROWS,
 
     One aggregation counts frames per (vehicle, hour) -- map-side combined, a
     single number comes back -- and assumes rows spread evenly within the
-    busiest hour.  ``frames`` needs ``device_id`` and ``ts``.
+    busiest hour.  ``frames`` is either raw telemetry (the estimate then keys
+    on the device text and the hour prefix of the time text, with no
+    parsing) or flat frames with ``device_id`` and ``ts``.
     """
-    hour = F.floor(F.unix_seconds("ts") / F.lit(3600))
-    busiest = (frames.groupBy("device_id", hour.alias("hour")).count()
-               .agg(F.max("count")).first()[0]) or 0
+    if "attributes" in frames.columns:
+        keys = [F.col("attributes.deviceId").alias("device"),
+                F.substring("timestamp", 1, 13).alias("hour")]
+    else:
+        keys = [F.col("device_id").alias("device"),
+                F.floor(F.unix_seconds("ts") / F.lit(3600)).alias("hour")]
+    busiest = frames.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     chosen = None
     for seconds in _CANDIDATES:
         if seconds < minimum:

@@ -21,7 +21,6 @@ from fleetlake.operators import events as ev
 from fleetlake.operators import frames_table, quality, reports, routes, store
 from fleetlake.operators import journeys as jr
 from fleetlake.operators.chunks import session_chunk_seconds
-from fleetlake.operators.frames import usable_frames
 from fleetlake.session import checkpoint_dir
 from fleetlake.sources.paths import modification_time, path_exists
 from fleetlake.sources.tables import (EVENT_RECORDS, JOURNEY_RECORDS, ROUTE_EXAMPLES, TELEMETRY,
@@ -42,8 +41,7 @@ def _telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chunk_seconds_for(telemetry: DataFrame, minimum: int = 60) -> int:
     """Chunk length for per-vehicle windows over ``telemetry`` (see ``session_chunk_seconds``)."""
-    frames = usable_frames(telemetry)
-    return session_chunk_seconds(telemetry.sparkSession, frames, minimum)
+    return session_chunk_seconds(telemetry.sparkSession, telemetry, minimum)
 
 
 def fuel_chunk_seconds(telemetry: DataFrame, chunk: int | None = None) -> int:
