@@ -22,7 +22,7 @@ from fleetlake.operators import frames_table, quality, reports, routes, store
 from fleetlake.operators import journeys as jr
 from fleetlake.operators.chunks import session_chunk_seconds
 from fleetlake.session import checkpoint_dir
-from fleetlake.sources.paths import modification_time, path_exists
+from fleetlake.sources.paths import modification_time
 from fleetlake.sources.tables import (EVENT_RECORDS, JOURNEY_RECORDS, ROUTE_EXAMPLES, TELEMETRY,
                                       read_table)
 from fleetlake.sources.versioned import read_versioned, write_versioned

@@ -6,7 +6,6 @@ line use and tests, and find the shared folder for lineage cuts.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession

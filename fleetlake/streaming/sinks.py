@@ -9,8 +9,6 @@ follows the batch, not the table.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +46,3 @@ def read_sink(spark, path: str, columns: list[str]) -> DataFrame:
         if "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
-
-
-def sink_path(root: str, name: str) -> str:
-    return os.path.join(root, name)

@@ -92,3 +92,20 @@ def test_batch_load_twice_adds_nothing(spark, sf001, scratch_dir):
     assert first == second and sizes == again and sizes["quarantine"] > 0
     stored = spark.read.parquet(os.path.join(scratch_dir, "journeys"))
     assert stored.where("start_location_address IS NULL").count() == 0
+
+
+def test_json_files_strict_and_permissive(spark, tmp_path):
+    import pytest as _pytest
+
+    from fleetlake.sources.json_files import merge_telemetry, read_telemetry_json
+    # Made-up dump: one good frame, one with a number written as text.
+    path = tmp_path / "dump.json"
+    path.write_text('{"id": 1, "timestamp": "2023-03-01T10:00:00Z", "can": {"fuel": {"level": 50}}}\n'
+                    '{"id": 2, "timestamp": "2023-03-01T10:01:00Z", "can": {"fuel": {"level": "5x"}}}\n')
+    loose = read_telemetry_json(spark, str(path), strict=False).orderBy("id").collect()
+    assert [r.can.fuel.level if r.can else None for r in loose] == [50, None]
+    with _pytest.raises(Exception):
+        read_telemetry_json(spark, str(path), strict=True).collect()
+    both = merge_telemetry(read_telemetry_json(spark, str(path), strict=False),
+                           read_telemetry_json(spark, str(path), strict=False))
+    assert both.count() == 4
