@@ -127,3 +127,21 @@ def test_labeled_journeys_follow_the_laws_on_the_tables(spark, sf001):
                     allowed = {routes.UNKNOWN} if a == b else {f"{a}-{b}", routes.UNKNOWN}
                     assert r.label in allowed, (a, b, r.label)
     assert checked > 0
+
+
+def test_relabel_stored_journeys_keeps_ids_and_follows_the_laws(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from fleetlake.plans import jobs
+    from fleetlake.sources.tables import read_table
+    stored = read_table(spark, sf001, "journey_records")
+    out = jobs.relabel_stored_journeys(spark, sf001)
+    assert out.count() == stored.select("id").distinct().count() == out.select("id").distinct().count()
+    labels = {r.label for r in read_table(spark, sf001, "route_examples")
+              .where("label <> ''").select("label").distinct().collect()}
+    before = {r.id: r.label for r in stored.collect()}
+    complete = (F.col("end_location_latitude").isNotNull() & F.col("end_location_longitude").isNotNull())
+    for r in out.where(complete).collect():
+        assert r.label in labels | {routes.UNKNOWN}
+    for r in out.where(~complete).collect():
+        assert r.label == before[r.id]
