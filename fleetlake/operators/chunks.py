@@ -78,7 +78,16 @@ def session_chunk_seconds(spark, frames=None, minimum: int = 60) -> int:
     if frames is None:
         return DEFAULT_CHUNK_SECONDS
     target = int(spark.conf.get(CHUNK_ROWS_CONF, str(DEFAULT_CHUNK_ROWS)))
-    return suggest_chunk_seconds(frames, target, minimum)
+    # The same input (same logical plan) is measured once per application.  The
+    # chunk length only affects task sizes, never results, so a stale estimate
+    # after the input grows is harmless.
+    key = (spark.sparkContext.applicationId, frames.semanticHash(), target, minimum)
+    if key not in _MEASURED:
+        _MEASURED[key] = suggest_chunk_seconds(frames, target, minimum)
+    return _MEASURED[key]
+
+
+_MEASURED: dict = {}
 
 
 def chunk_of(ts: Column, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> Column:
