@@ -40,3 +40,8 @@ def server_time(raw: Column) -> Column:
     """Arrival timestamp (UTC) when shaped yyyy-MM-ddTHH:mm:ss.f{1,7}Z, cut to microseconds."""
     parsed = F.try_to_timestamp(raw, F.lit(_SERVER_TIME_FORMAT))
     return F.when(raw.rlike(SERVER_TIME_SHAPE), parsed)
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))

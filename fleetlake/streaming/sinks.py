@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.functions.parsing import utc_date
+
 
 def _exists(spark, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -27,7 +29,7 @@ def append_new(batch: DataFrame, path: str, keys: list[str], day_column: str) ->
     The table is partitioned by ``day`` (the UTC date of ``day_column``).
     """
     spark = batch.sparkSession
-    rows = batch.dropDuplicates(keys).withColumn("day", F.to_date(F.col(day_column)))
+    rows = batch.dropDuplicates(keys).withColumn("day", utc_date(F.col(day_column)))
     if _exists(spark, path):
         days = [r["day"] for r in rows.select("day").distinct().collect()]
         stored = (spark.read.schema(rows.schema).parquet(path)

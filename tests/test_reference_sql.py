@@ -63,3 +63,16 @@ def test_short_chunks_give_the_same_rows(spark, sf001, name):
         spark.conf.unset(CHUNK_SECONDS_CONF)
     want = rows_of_sql(duck(sf001), sql)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("name", ["daily_device_report", "approx_active_devices_daily"])
+def test_days_are_utc_whatever_the_session_zone(spark, sf001, name):
+    job, sql = CASES[name]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = rows_of_spark(job(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    want = rows_of_sql(duck(sf001), sql)
+    assert got == want, diff(got, want)
