@@ -32,6 +32,12 @@ LANDED_RECORD_SCHEMA = StructType([
 ])
 
 
+# Default bounds on one micro-batch, so that a backlog is worked off in slices
+# and no vehicle's share of a batch outgrows one task (also under availableNow).
+DEFAULT_MAX_OFFSETS_PER_TRIGGER = 5_000_000
+DEFAULT_MAX_FILES_PER_TRIGGER = 1000
+
+
 def message_stream(spark: SparkSession, source: str, path: str | None = None,
                    options: dict[str, str] | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
@@ -40,18 +46,20 @@ def message_stream(spark: SparkSession, source: str, path: str | None = None,
     ``source="kafka"`` reads the topic (``options`` carry
     ``kafka.bootstrap.servers`` and ``subscribe``; the Kafka connector must
     be on the classpath).  ``source="parquet"`` reads landed record files
-    from ``path`` in arrival order.
+    from ``path`` in arrival order.  Micro-batches are capped by default
+    (records for Kafka, files for landed records); ``options`` override.
     """
     if source == "kafka":
-        reader = spark.readStream.format("kafka").options(**(options or {}))
-        return reader.load()
+        opts = {"maxOffsetsPerTrigger": str(DEFAULT_MAX_OFFSETS_PER_TRIGGER)}
+        opts.update(options or {})
+        return spark.readStream.format("kafka").options(**opts).load()
     reader = spark.readStream.schema(LANDED_RECORD_SCHEMA).options(**(options or {}))
     if path and not path.endswith("/") and is_file(spark, path):
         # A single landed file: stream it through a one-file glob under its folder.
         reader = reader.option("basePath", os.path.dirname(path))
         path = path[:-1] + "[" + path[-1] + "]"
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger",
+                           str(max_files_per_trigger or DEFAULT_MAX_FILES_PER_TRIGGER))
     return utc_timestamps(reader.parquet(path))
 
 
