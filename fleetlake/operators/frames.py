@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.parsing import device_id, device_time, server_time
 
-# Order of a vehicle's frames: device time, then frame id.  The remaining
-# columns only break exact ties so that results never depend on the shuffle.
-FRAME_ORDER = ["ts", "id"]
-
-
 def frame_columns(telemetry: DataFrame, *extra: str) -> DataFrame:
     """Parsed vehicle id and device time plus the leaves named in ``extra``.
 

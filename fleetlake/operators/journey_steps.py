@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.ids import journey_id
 from fleetlake.operators.chunks import DEFAULT_CHUNK_SECONDS, chunk_of
-from fleetlake.operators.journeys import _ORDER
+from fleetlake.operators.journeys import JOURNEY_FRAME_ORDER
 
 _ENDPOINTS = ["timestamp", "address", "latitude", "longitude"]
 _SOURCE = {"timestamp": "ts", "address": "address", "latitude": "latitude",
@@ -56,12 +56,12 @@ def _carry_rows(summary: DataFrame, values: dict, frames: DataFrame) -> DataFram
 def ignition_changes(frames: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Add ``state_changed`` to located frames (columns of ``journey_frames``)."""
     f = _with_chunk(frames, chunk_seconds)
-    key = F.struct(*_ORDER)
+    key = F.struct(*JOURNEY_FRAME_ORDER)
     last = f.groupBy("device_id", "chunk").agg(F.max_by(F.struct("ignition"), key).alias("last"))
     prev = last.withColumn("p", F.lag("last").over(Window.partitionBy("device_id").orderBy("chunk")))
     carry = _carry_rows(prev.where(F.col("p").isNotNull()), {"ignition": F.col("p.ignition")}, f)
     rows = f.withColumn("_carry", F.lit(False)).unionByName(carry)
-    w = Window.partitionBy("device_id", "chunk").orderBy(*_ORDER)
+    w = Window.partitionBy("device_id", "chunk").orderBy(*JOURNEY_FRAME_ORDER)
     ign = F.col("ignition")
     changed = (ign != F.coalesce(F.lag("ignition").over(w), ign)).cast("int")
     return (rows.withColumn("state_changed", changed)
@@ -76,7 +76,7 @@ def run_numbers(changes: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS)
     offsets = totals.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
     carry = _carry_rows(offsets, {"state_changed": F.col("offset")}, on)
     rows = on.withColumn("_carry", F.lit(False)).unionByName(carry)
-    w = (Window.partitionBy("device_id", "chunk").orderBy(*_ORDER)
+    w = (Window.partitionBy("device_id", "chunk").orderBy(*JOURNEY_FRAME_ORDER)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (rows.withColumn("state_changed_group", F.sum("state_changed").over(w).cast("long"))
             .where(~F.col("_carry")).drop("_carry", "chunk"))
@@ -84,7 +84,7 @@ def run_numbers(changes: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS)
 
 def run_bounds(runs: DataFrame) -> DataFrame:
     """Add ``initial_*`` (first frame of the run) and ``final_*`` (last non-NULL) columns."""
-    key = F.struct(*_ORDER)
+    key = F.struct(*JOURNEY_FRAME_ORDER)
     aggs = [F.min_by(F.struct(*[F.col(_SOURCE[e]).alias(e) for e in _ENDPOINTS]), key).alias("first")]
     for e in _ENDPOINTS:
         src = F.col(_SOURCE[e])
@@ -99,7 +99,7 @@ def run_bounds(runs: DataFrame) -> DataFrame:
 def counter_deltas(runs: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Add per-frame ``distance`` and ``consumption`` steps within each run."""
     f = _with_chunk(runs, chunk_seconds)
-    key = F.struct(*_ORDER)
+    key = F.struct(*JOURNEY_FRAME_ORDER)
     last = f.groupBy("device_id", "chunk").agg(
         F.max_by(F.struct("state_changed_group", "odometer", "fuel_used"), key).alias("last"))
     prev = last.withColumn("p", F.lag("last").over(Window.partitionBy("device_id").orderBy("chunk")))
@@ -107,7 +107,7 @@ def counter_deltas(runs: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS)
                         {"state_changed_group": F.col("p.state_changed_group"),
                          "odometer": F.col("p.odometer"), "fuel_used": F.col("p.fuel_used")}, f)
     rows = f.withColumn("_carry", F.lit(False)).unionByName(carry)
-    w = Window.partitionBy("device_id", "chunk").orderBy(*_ORDER)
+    w = Window.partitionBy("device_id", "chunk").orderBy(*JOURNEY_FRAME_ORDER)
     same_run = F.lag("state_changed_group").over(w) == F.col("state_changed_group")
 
     def step(c: str):
@@ -120,7 +120,7 @@ def counter_deltas(runs: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS)
 
 def journey_totals(steps: DataFrame) -> DataFrame:
     """One row per run: endpoints, summed steps, an id and an empty label."""
-    key = F.struct(*_ORDER)
+    key = F.struct(*JOURNEY_FRAME_ORDER)
     ends = [f"initial_{e}" for e in _ENDPOINTS] + [f"final_{e}" for e in _ENDPOINTS]
     totals = steps.groupBy("device_id", "state_changed_group", *ends).agg(
         F.sum("distance").cast("long").alias("distance"),

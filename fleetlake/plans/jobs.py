@@ -178,7 +178,7 @@ def _default_model_path(spark: SparkSession, tables_dir: str) -> str:
     return os.path.join(checkpoint_dir(spark), "fleetlake-output", "route_model", digest)
 
 
-def _fitted_model(spark: SparkSession, tables_dir: str, model_path: str | None):
+def fitted_route_model(spark: SparkSession, tables_dir: str, model_path: str | None):
     """Load the route model at ``model_path`` (or the default one); train it if absent."""
     path = model_path or _default_model_path(spark, tables_dir)
     if routes.route_model_exists(spark, path):
@@ -191,14 +191,14 @@ def _fitted_model(spark: SparkSession, tables_dir: str, model_path: str | None):
 def labeled_journeys(spark: SparkSession, tables_dir: str,
                      model_path: str | None = None) -> DataFrame:
     """Journeys labelled with their route, or ``unknown`` below 0.90 confidence."""
-    model = _fitted_model(spark, tables_dir, model_path)
+    model = fitted_route_model(spark, tables_dir, model_path)
     return routes.label_routes(_journeys(_telemetry(spark, tables_dir)), model)
 
 
 def relabel_stored_journeys(spark: SparkSession, tables_dir: str,
                             model_path: str | None = None) -> DataFrame:
     """Stored journeys (one per id) labelled again with the current route model."""
-    model = _fitted_model(spark, tables_dir, model_path)
+    model = fitted_route_model(spark, tables_dir, model_path)
     stored = read_table(spark, tables_dir, JOURNEY_RECORDS).dropDuplicates(["id"])
     return routes.label_routes(stored, model, keep_label_without_coordinates=True)
 

@@ -82,7 +82,7 @@ def test_batch_load_twice_adds_nothing(spark, sf001, scratch_dir):
 
     from fleetlake.plans import jobs
     from fleetlake.sources.tables import read_table
-    model = jobs._fitted_model(spark, sf001, None)
+    model = jobs.fitted_route_model(spark, sf001, None)
     lines = read_table(spark, sf001, "telemetry_lines")
     first = text_jobs.batch_load(lines, model, scratch_dir).count()
     sizes = {t: spark.read.parquet(os.path.join(scratch_dir, t)).count()
