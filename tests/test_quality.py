@@ -32,3 +32,30 @@ def test_counter_resets_across_chunks(spark):
     rows = [frame(i + 1, i, odometer=o) for i, o in enumerate([100, 120, 120, 50, 60, None, 40])]
     out = quality.counter_resets(telemetry(spark, rows), chunk_seconds=60).collect()
     assert sorted((r.id, r.previous_odometer, r.odometer) for r in out) == [(4, 120, 50), (7, 60, 40)]
+
+
+def test_command_line_writes_a_job_result(spark, sf001, scratch_dir):
+    import os
+    import subprocess
+    import sys
+
+    out = os.path.join(scratch_dir, "resets")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=root)
+    subprocess.run([sys.executable, "-m", "fleetlake", "counter_resets", sf001, out,
+                    "--master", "local[2]",
+                    "--conf", f"spark.checkpoint.dir={os.path.join(scratch_dir, 'ckpt')}"],
+                   check=True, env=env, cwd=root, timeout=600)
+    from fleetlake.sources.tables import read_table
+    expected = quality.counter_resets(read_table(spark, sf001, "telemetry")).count()
+    assert spark.read.parquet(out).count() == expected
+
+
+def test_fuel_and_reset_plans_stay_in_the_jvm_and_chunked(spark, sf001):
+    from fleetlake.operators import events as ev
+    from fleetlake.sources.tables import read_table
+    telemetry = read_table(spark, sf001, "telemetry")
+    for df in [ev.fuel_theft_events(telemetry), quality.counter_resets(telemetry)]:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+        assert "hashpartitioning(device_id" in plan and "chunk" in plan
