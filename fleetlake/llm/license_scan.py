@@ -26,9 +26,9 @@ TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "BSD-2-Clause": "Licensed under the BSD 2-Clause Simplified License",
     "BSD-3-Clause": "Licensed under the BSD 3-Clause New or Revised License",
-    "CC-BY-4.0": "Licensed under the Creative Commons Attribution 4.0 International License, CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0, Creative Commons Attribution-NonCommercial",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0, Creative Commons Attribution-ShareAlike",
+    "CC-BY-4.0": "Licensed under CC BY 4.0",
+    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
     "GPL-2.0": "Licensed under the GNU General Public License, version 2",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
     "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3",
