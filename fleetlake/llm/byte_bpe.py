@@ -39,7 +39,7 @@ CHUNK_CHARS = 1 << 16
 _SPLIT = regex.compile(SPLIT_PATTERN)
 # Unicode white space; Python's \\s also has four control characters that the split pattern counts as symbols.
 _RUNS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-_CACHED_RUNS = 1 << 19
+_CACHED_RUNS = 1 << 16
 _SETTLED = regex.compile(r"\S(?=\s)")
 _CHUNK = "doc_id bigint, text_key bigint, copies bigint, chunk int"
 

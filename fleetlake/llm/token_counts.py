@@ -29,7 +29,7 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"""
 WORD_END = 256
 _WORDS = regex.compile(WORD_PATTERN)
-_CACHED_WORDS = 1 << 19
+_CACHED_WORDS = 1 << 17
 
 
 def read_vocabulary(path: str) -> list[tuple[int, ...]]:
