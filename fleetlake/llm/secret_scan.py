@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fleetlake.llm.common import table, values
 
 REDACTED = "<secret>"
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{12,}", re.ASCII)
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}={0,2}", re.ASCII)
 _WORD = re.compile(r"[a-z]{3,}")
 _NEAR = 40
 _AROUND = 400
@@ -127,7 +127,7 @@ def made_up_findings(count: int = 3000) -> list[Finding]:
         size = int(rng.choice([20, 32, 40, 64]))
         secret = bool(i % 2)
         if secret:
-            code = letters(str(rng.choice([hexadecimal, mixed, mixed + "+/"])), size)
+            code = letters(str(rng.choice([hexadecimal, mixed, mixed + "+/"])), size - 1) + letters("0123456789", 1)
             lead = f"{rng.choice(names)}{rng.choice([' = ', '=', ': '])}{rng.choice(['', chr(34), chr(39)])}"
         else:
             code = [letters("0123456789", int(rng.integers(12, 20))), letters(hexadecimal, size),

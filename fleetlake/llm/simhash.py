@@ -57,7 +57,8 @@ def simhash(shingle_words: int) -> Callable[[Column], Column]:
 def _planes(prints: np.ndarray) -> np.ndarray:
     """Bit planes of up to 64 fingerprints a row: (rows, 64) words; bit j of plane p is bit p of fingerprint j."""
     bits = np.unpackbits(prints.view(np.uint8).reshape(-1, 64, 8), axis=2, bitorder="little")
-    return np.packbits(bits.transpose(0, 2, 1), axis=2, bitorder="little").view(np.uint64)[:, :, 0]
+    packed = np.packbits(bits.transpose(0, 2, 1), axis=2, bitorder="little")
+    return np.ascontiguousarray(packed).view(np.uint64)[:, :, 0]
 
 
 def near_pairs(left: np.ndarray, planes: np.ndarray, used: np.ndarray, query: np.ndarray,
