@@ -21,6 +21,11 @@ def uuid_from(*parts: Column) -> Column:
     )
 
 
+def row_fingerprint(*columns: Column) -> Column:
+    """SHA-256 of the row as JSON: equal for identical rows only, whatever is NULL in them."""
+    return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+
+
 def journey_id(device: Column, start_ts: Column, start_frame: Column) -> Column:
     """A journey is identified by its vehicle and its first frame (time and id)."""
     return uuid_from(F.lit("journey"), device, F.unix_micros(start_ts), start_frame)

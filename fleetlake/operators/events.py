@@ -49,8 +49,8 @@ FUEL_WINDOW_SECONDS = 300
 FUEL_THEFT_VALUE = "5% in less or 5 minutes"
 
 
-def event_records(detections: DataFrame, type_id: int, value: Column) -> DataFrame:
-    """Shape detections (id, device_id, ts, address, latitude, longitude) as event rows."""
+def event_records(detections: DataFrame, type_id: int, value: Column, *keep: str) -> DataFrame:
+    """Shape detections (id, device_id, ts, address, latitude, longitude) as event rows, with columns to ``keep``."""
     type_col = F.lit(type_id).cast("long")
     return detections.select(
         event_id(type_col, F.col("device_id"), F.col("ts"), F.col("id")).alias("id"),
@@ -61,6 +61,7 @@ def event_records(detections: DataFrame, type_id: int, value: Column) -> DataFra
         F.col("latitude").alias("location_latitude"),
         F.col("longitude").alias("location_longitude"),
         value.alias("value"),
+        *keep,
     )
 
 
@@ -70,10 +71,10 @@ def throttle_detections(frames: DataFrame, limit: int = THROTTLE_LIMIT) -> DataF
 
 
 def throttle_events_from_frames(frames: DataFrame, limit: int = THROTTLE_LIMIT) -> DataFrame:
-    """Type-1 events; works on batch and streaming frames alike."""
+    """Type-1 events with their frame's ``fingerprint``, which tells frames with one event id apart."""
     hits = throttle_detections(frames, limit)
     return event_records(hits, THROTTLE_TYPE,
-                         F.concat(F.col("throttle").cast("string"), F.lit("%")))
+                         F.concat(F.col("throttle").cast("string"), F.lit("%")), "fingerprint")
 
 
 def throttle_events(telemetry: DataFrame, limit: int = THROTTLE_LIMIT) -> DataFrame:
@@ -82,8 +83,9 @@ def throttle_events(telemetry: DataFrame, limit: int = THROTTLE_LIMIT) -> DataFr
     Ignition and location are not checked and consecutive frames each fire.
     Identical repeated frames give one event.
     """
-    frames = usable_frames(telemetry, "throttle", "address", "latitude", "longitude")
-    return throttle_events_from_frames(frames, limit).distinct()
+    frames = usable_frames(telemetry, "throttle", "address", "latitude", "longitude", "fingerprint")
+    events = throttle_events_from_frames(frames, limit)
+    return events.dropDuplicates(["id", "fingerprint"]).drop("fingerprint")
 
 
 def fuel_readings(telemetry: DataFrame) -> DataFrame:
@@ -172,9 +174,10 @@ def _event_sql_select(type_id: int, value_sql: str) -> str:
 def _reference_sql():
     from fleetlake.operators.frames import PARSED_FRAMES_SQL
     frames = f"(SELECT * FROM ({PARSED_FRAMES_SQL}) p WHERE device_id IS NOT NULL AND ts IS NOT NULL)"
+    distinct = frames.replace("FROM telemetry", "FROM (SELECT DISTINCT * FROM telemetry) t")
     throttle = f"""
-SELECT DISTINCT {_event_sql_select(THROTTLE_TYPE, "CAST(throttle AS VARCHAR) || '%'")}
-FROM {frames} f WHERE throttle >= {THROTTLE_LIMIT}
+SELECT {_event_sql_select(THROTTLE_TYPE, "CAST(throttle AS VARCHAR) || '%'")}
+FROM {distinct} f WHERE throttle >= {THROTTLE_LIMIT}
 """
     span = FUEL_WINDOW_SECONDS * MICROS
     order = "t, id, fuel_level, address NULLS FIRST, latitude NULLS FIRST, longitude NULLS FIRST"

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.functions.ids import row_fingerprint
 from fleetlake.functions.parsing import device_id, device_time, server_time
 
 def frame_columns(telemetry: DataFrame, *extra: str) -> DataFrame:
@@ -17,7 +18,8 @@ def frame_columns(telemetry: DataFrame, *extra: str) -> DataFrame:
 
     Known leaf names: ignition, located, latitude, longitude, address,
     odometer, fuel_used, fuel_level, throttle, received, tenant_id,
-    device_text, timestamp_text, altitude, speed, course.
+    device_text, timestamp_text, altitude, speed, course, fingerprint (of
+    the whole frame).
     """
     leaves = {
         "ignition": F.col("ignition.status"),
@@ -36,6 +38,7 @@ def frame_columns(telemetry: DataFrame, *extra: str) -> DataFrame:
         "tenant_id": F.col("attributes.tenantId"),
         "device_text": F.col("attributes.deviceId"),
         "timestamp_text": F.col("timestamp"),
+        "fingerprint": row_fingerprint(*[F.col(c) for c in telemetry.columns]),
     }
     cols = [
         F.col("id"),

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.functions.ids import row_fingerprint
 from fleetlake.functions.parsing import device_id, device_time, server_time
 
 FRAME_RECORD_COLUMNS = [
@@ -46,7 +47,7 @@ def frame_records_with_keys(telemetry: DataFrame) -> DataFrame:
         valid.alias("location_valid"),
         located(F.col("gnss.course").cast("float")).alias("location_course"),
         F.col("ignition.status").alias("ignition"),
-        F.xxhash64(*[F.col(c) for c in telemetry.columns]).alias("row_hash"),
+        row_fingerprint(*[F.col(c) for c in telemetry.columns]).alias("row_hash"),
     )
 
 

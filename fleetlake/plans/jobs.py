@@ -164,10 +164,17 @@ def journey_store_upsert(spark: SparkSession, tables_dir: str,
 
 def route_model_training_job(spark: SparkSession, tables_dir: str,
                              model_path: str | None = None) -> DataFrame:
-    """Train, tune, evaluate and save the route model; return its held-out metrics."""
+    """Train, tune, evaluate and save the route model; return its held-out metrics.
+
+    The saved model is loaded again and must label the examples as before.
+    """
     path = model_path or _default_model_path(spark, tables_dir)
-    trained = routes.train_route_model(read_table(spark, tables_dir, ROUTE_EXAMPLES))
+    examples = read_table(spark, tables_dir, ROUTE_EXAMPLES)
+    trained = routes.train_route_model(examples)
     routes.save_route_model(trained, path)
+    before, after = (routes.label_routes(examples, model) for model in (trained.model, routes.load_route_model(path)))
+    if not before.exceptAll(after).isEmpty():
+        raise RuntimeError(f"the model saved at {path} predicts other labels than the trained one")
     return trained.metrics
 
 

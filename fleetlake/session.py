@@ -6,6 +6,7 @@ line use and tests, and find the shared folder for lineage cuts.
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -44,12 +45,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     On a cluster this setting must point at shared storage, and jobs write
-    lineage cuts and stream checkpoints under it.  Only when it is unset, as
-    in a local test session, a fresh private folder is created and recorded
-    in the session so that later calls agree.
+    lineage cuts and stream checkpoints under it.  Only where it is unset in
+    a local session, a fresh private folder is created and recorded in the
+    session so that later calls agree.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="fleetlake-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -14,9 +14,11 @@ Blank lines carry no frame and are skipped, not quarantined.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from fleetlake.schemas import CORRUPT_COLUMN, TELEMETRY_SCHEMA
 
@@ -34,10 +36,49 @@ def parse_frame(text: Column) -> Column:
                                              "mode": "PERMISSIVE"})
 
 
+def sole_object(text: Column) -> Column:
+    """The VARIANT of a text that is one JSON object and nothing else, else NULL.
+
+    The text is parsed as the first item of a list with a known end, so that
+    a second value or trailing text cannot pass unseen.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end"]')))
+    alone = ((F.try_variant_get(items, "$[1]", "string") == "#end")
+             & F.try_variant_get(items, "$[2]", "variant").isNull())
+    first = F.try_variant_get(items, "$[0]", "variant")
+    return F.when(alone & F.schema_of_variant(first).startswith("OBJECT"), first)
+
+
+def _paths_of(kind: type, schema: StructType = TELEMETRY_SCHEMA, above: str = "$") -> list[str]:
+    """Paths of the schema's fields of one type."""
+    return [path for field in schema.fields
+            for path in (_paths_of(kind, field.dataType, f"{above}.{field.name}") if isinstance(field.dataType, StructType)
+                         else [f"{above}.{field.name}"] if isinstance(field.dataType, kind) else [])]
+
+
+def keeps_text_and_numbers_apart(obj: Column) -> Column:
+    """Whether declared text fields hold text, and declared fractions no text.
+
+    The schema parser itself reads a number as text and ``"NaN"`` as a number.
+    """
+    def kind(path: str) -> Column:
+        return F.coalesce(F.schema_of_variant(F.try_variant_get(obj, path, "variant")), F.lit("VOID"))
+
+    fits = [kind(path).isin("STRING", "VOID") for path in _paths_of(StringType)]
+    fits += [kind(path) != "STRING" for path in _paths_of(DoubleType)]
+    return reduce(Column.__and__, fits)
+
+
 def is_blank(text: Column) -> Column:
     return text.isNull() | (F.trim(text) == F.lit(""))
 
 
+def is_frame(parsed: str, obj: str) -> Column:
+    """Whether a text is a frame, from its parsed struct and its :func:`sole_object`."""
+    return (F.col(parsed).isNotNull() & F.col(f"{parsed}.{CORRUPT_COLUMN}").isNull() & F.col(obj).isNotNull()
+            & keeps_text_and_numbers_apart(F.col(obj)))
+
+
 def decode_lines(lines: DataFrame, keys: list[str], value: str = "line") -> DataFrame:
     """Decode byte lines into ``keys`` + ``text`` + ``frame`` + ``decodable``.
 
@@ -45,9 +86,9 @@ def decode_lines(lines: DataFrame, keys: list[str], value: str = "line") -> Data
     parsed frame then has exactly the columns of the telemetry table.
     """
     text = utf8_text(F.col(value))
-    parsed = lines.select(*keys, text.alias("text")).withColumn("parsed", parse_frame(F.col("text")))
-    decodable = (~is_blank(F.col("text")) & F.col("parsed").isNotNull()
-                 & F.col(f"parsed.{CORRUPT_COLUMN}").isNull())
+    parsed = lines.select(*keys, text.alias("text")).select(
+        "*", parse_frame(F.col("text")).alias("parsed"), sole_object(F.col("text")).alias("object"))
+    decodable = is_frame("parsed", "object")
     frame = F.col("parsed").dropFields(CORRUPT_COLUMN)
     return parsed.select(*keys, "text", frame.alias("frame"), decodable.alias("decodable"))
 

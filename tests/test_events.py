@@ -22,6 +22,11 @@ def test_throttle_repeated_frame_gives_one_event_and_ids_are_stable(spark):
     assert all(r.type_id == 1 for r in out)
 
 
+def test_frames_that_differ_only_elsewhere_fire_each(spark):
+    rows = [frame(1, 0, throttle=25, odometer=o) for o in (10, 10, None, 12)]
+    assert ev.throttle_events(telemetry(spark, rows)).count() == 3
+
+
 def readings(spec, device="1100000000000000001", start=0):
     """``spec`` is a list of (seconds, level)."""
     import datetime as dt
@@ -39,14 +44,13 @@ def fuel_times(spark, rows, chunk_seconds=3600):
 
 
 CASES = [
-    ([(0, 64), (180, 62), (300, 59)], ["10:05:00"]),
-    ([(0, 64), (181, 62), (301, 59)], ["10:05:01"]),
-    ([(0, 64), (180, 62), (300, 60)], []),
-    ([(0, 100), (299, 95)], []),
-    ([(0, 100), (300, 96)], []),
-    ([(60 * i, 100 - i) for i in range(6)], ["10:05:00"]),
-    ([(0, 100), (300, 99), (360, 80)], []),
-    ([(0, 100), (36000, 90)], ["20:00:00"]),
+    ([(0, 71), (310, 66)], ["10:05:10"]),
+    ([(0, 71), (290, 50)], []),
+    ([(0, 88), (150, 87), (420, 83)], ["10:07:00"]),
+    ([(0, 47), (900, 43)], []),
+    ([(0, 90), (310, 84), (640, 78)], ["10:05:10", "10:10:40"]),
+    ([(0, 90), (310, 89), (700, 84)], ["10:11:40"]),
+    ([(0, 30), (7200, 55), (7600, 50)], ["12:06:40"]),
 ]
 
 
@@ -57,19 +61,19 @@ def test_fuel_rule(spark, spec, expected, chunk_seconds):
 
 
 def test_fuel_order_of_input_does_not_matter(spark):
-    rows = readings([(300, 59), (0, 64), (180, 62)])
-    assert fuel_times(spark, rows) == ["10:05:00"]
+    rows = readings([(420, 83), (0, 88), (150, 87)])
+    assert fuel_times(spark, rows) == ["10:07:00"]
 
 
 def test_fuel_other_devices_do_not_interfere(spark):
-    rows = (readings([(0, 64), (180, 62), (300, 59)])
-            + readings([(0, 50), (300, 50)], device="2", start=10)
-            + readings([(0, 80), (400, 79)], device="3", start=20))
-    assert fuel_times(spark, rows) == ["10:05:00"]
+    rows = (readings([(0, 88), (150, 87), (420, 83)])
+            + readings([(10, 35), (500, 35)], device="2", start=10)
+            + readings([(20, 97), (610, 94)], device="3", start=20))
+    assert fuel_times(spark, rows) == ["10:07:00"]
 
 
 def test_fuel_ignores_readings_without_level_and_allows_null_location(spark):
-    rows = readings([(0, 64), (100, None), (300, 59)])
+    rows = readings([(0, 71), (130, None), (310, 66)])
     rows[2]["gnss"] = None
     out = ev.fuel_theft_events(telemetry(spark, rows)).collect()
     assert len(out) == 1 and out[0].location_latitude is None

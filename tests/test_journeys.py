@@ -117,15 +117,15 @@ def test_steps_compose_to_the_fused_plan(spark, sf001):
 def test_step_columns_on_a_small_case(spark):
     from fleetlake.operators import journey_steps as steps
     rows = [frame(i + 1, i, ignition=s, odometer=o) for i, (s, o) in
-            enumerate([(True, 1000), (False, 1100), (True, 1200), (None, 1250), (True, 1300),
-                       (False, 1350), (True, 1400)])]
+            enumerate([(False, 500), (True, 740), (True, 905), (False, 930), (False, 955),
+                       (True, 2000), (True, 2333)])]
     frames = jr.journey_frames(telemetry(spark, rows))
     changes = steps.ignition_changes(frames, chunk_seconds=300).orderBy("id").collect()
-    assert [r.state_changed for r in changes] == [0, 1, 1, None, 0, 1, 1]
+    assert [r.state_changed for r in changes] == [0, 1, 0, 1, 0, 1, 0]
     runs = steps.run_numbers(steps.ignition_changes(frames, chunk_seconds=300), chunk_seconds=300)
-    assert [r.state_changed_group for r in runs.orderBy("id").collect()] == [0, 1, 1, 2]
+    assert [r.state_changed_group for r in runs.orderBy("id").collect()] == [1, 1, 2, 2]
     deltas = steps.counter_deltas(runs, chunk_seconds=300).orderBy("id").collect()
-    assert [r.distance for r in deltas] == [0, 0, 100, 0]
+    assert [r.distance for r in deltas] == [0, 165, 0, 333]
 
 
 def test_flatten_moves_identifying_fields(spark):

@@ -1,5 +1,6 @@
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.functions.repair import repair_bytes_text
@@ -109,3 +110,12 @@ def test_json_files_strict_and_permissive(spark, tmp_path):
     both = merge_telemetry(read_telemetry_json(spark, str(path), strict=False),
                            read_telemetry_json(spark, str(path), strict=False))
     assert both.count() == 4
+
+
+@pytest.mark.parametrize("line,is_frame", [
+    ('{"id": 1}', True), ('{"id": 1, "version": null}', True), ('{"id": 1} rest', False), ('{"id": 1}{"id": 2}', False),
+    ("{'id': 1}", False), ('{"attributes": {"deviceId": 123}}', False), ('{"gnss": {"altitude": "NaN"}}', False), ("[1]", False)])
+def test_only_one_whole_object_of_the_declared_types_is_a_frame(spark, line, is_frame):
+    from fleetlake.sources.dumps import decode_lines
+    row = decode_lines(spark.createDataFrame([(1, bytearray(line.encode()))], "n int, line binary"), ["n"]).first()
+    assert row.decodable == is_frame
