@@ -33,6 +33,7 @@ def land(df: DataFrame, label: str) -> DataFrame:
 
 def values(column: pa.Array) -> Iterator:
     """The values of an Arrow column as Python objects, a few at a time."""
+    pa.default_memory_pool().release_unused()  # what earlier batches took; workers live long
     for start in range(0, len(column), 64):
         yield from column.slice(start, 64).to_pylist()
 
