@@ -22,6 +22,9 @@ JOBS = {
     "labeled_journeys": jobs.labeled_journeys,
     "journeys_incremental": incremental.journeys_incremental,
     "journey_steps": jobs.journey_steps,
+    "journey_tracks": jobs.journey_tracks,
+    "event_store_rebuild": jobs.event_store_rebuild,
+    "split_counts": jobs.split_counts,
     "throttle_events": jobs.throttle_events,
     "fuel_theft_batch": jobs.fuel_theft_batch,
     "quarantine_bad_frames": jobs.quarantine_bad_frames,

@@ -12,7 +12,7 @@ vehicle alone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Default chunk length.  One hour keeps a chunk of even a very chatty vehicle
@@ -22,72 +22,18 @@ DEFAULT_CHUNK_SECONDS = 3600
 MICROS = 1_000_000
 
 
-# Session setting for the chunk length of every job: a number of seconds, or
-# "auto" (the default) to size chunks from the measured busiest vehicle.
+# Session setting for the chunk length of every job, in seconds.
 CHUNK_SECONDS_CONF = "fleetlake.chunkSeconds"
-# Rows one (vehicle, chunk) window may hold when sizing automatically.
-CHUNK_ROWS_CONF = "fleetlake.chunkRows"
-DEFAULT_CHUNK_ROWS = 2_000_000
-# Chunk lengths tried, longest first; all divide an hour.
-_CANDIDATES = [3600, 1800, 1200, 900, 600, 300, 120, 60]
 
 
-def suggest_chunk_seconds(frames, target_rows: int = DEFAULT_CHUNK_ROWS,
-                          minimum: int = 60) -> int:
-    """Longest candidate chunk whose busiest (vehicle, chunk) stays near ``target_rows``.
+def session_chunk_seconds(spark: SparkSession, minimum: int = 60) -> int:
+    """Chunk length for a job run in ``spark``: ``fleetlake.chunkSeconds``, by default one hour.
 
-    One aggregation counts frames per (vehicle, hour) -- map-side combined, a
-    single number comes back -- and assumes rows spread evenly within the
-    busiest hour.  ``frames`` is either raw telemetry (the estimate then keys
-    on the device text and the hour prefix of the time text, with no
-    parsing) or flat frames with ``device_id`` and ``ts``.
+    A chunk's task holds (frames per second of the busiest vehicle) x (chunk
+    length) rows, and the per-vehicle linking step holds (history span) /
+    (chunk length) rows.  Results do not depend on the length.
     """
-    if "attributes" in frames.columns:
-        keys = [F.col("attributes.deviceId").alias("device"),
-                F.substring("timestamp", 1, 13).alias("hour")]
-    else:
-        keys = [F.col("device_id").alias("device"),
-                F.floor(F.unix_seconds("ts") / F.lit(3600)).alias("hour")]
-    busiest = frames.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    chosen = None
-    for seconds in _CANDIDATES:
-        if seconds < minimum:
-            break
-        chosen = seconds
-        if busiest * seconds / 3600 <= target_rows:
-            return seconds
-    return chosen or minimum
-
-
-def session_chunk_seconds(spark, frames=None, minimum: int = 60) -> int:
-    """Chunk length for a job run in ``spark``.
-
-    A number in ``fleetlake.chunkSeconds`` is used as is.  Otherwise (the
-    default, "auto") the length is sized from ``frames`` with
-    :func:`suggest_chunk_seconds`, so that a vehicle sending a large share of
-    all frames is cut into chunks that fit a task; without ``frames`` the
-    one-hour default applies.
-
-    Sizing: a chunk's task holds (frames per second of the busiest vehicle) x
-    (chunk length) rows, and the per-vehicle linking step holds (history span)
-    / (chunk length) rows for that vehicle.
-    """
-    value = spark.conf.get(CHUNK_SECONDS_CONF, "auto")
-    if value != "auto":
-        return max(int(value), minimum)
-    if frames is None:
-        return DEFAULT_CHUNK_SECONDS
-    target = int(spark.conf.get(CHUNK_ROWS_CONF, str(DEFAULT_CHUNK_ROWS)))
-    # The same input (same logical plan) is measured once per application.  The
-    # chunk length only affects task sizes, never results, so a stale estimate
-    # after the input grows is harmless.
-    key = (spark.sparkContext.applicationId, frames.semanticHash(), target, minimum)
-    if key not in _MEASURED:
-        _MEASURED[key] = suggest_chunk_seconds(frames, target, minimum)
-    return _MEASURED[key]
-
-
-_MEASURED: dict = {}
+    return max(int(spark.conf.get(CHUNK_SECONDS_CONF, str(DEFAULT_CHUNK_SECONDS))), minimum)
 
 
 def chunk_of(ts: Column, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> Column:

@@ -1,146 +1,84 @@
-"""The journey rules as separate per-frame steps.
-
-:func:`fleetlake.operators.journeys.journeys` computes journeys in one fused
-plan.  The steps here expose the intermediate columns -- useful for audits
-and for explaining a journey frame by frame -- and compose to the same
-result:
-
-1. :func:`ignition_changes` -- ``state_changed``: 1 when the ignition differs
-   from the previous located frame's, 0 when equal, after a NULL or on the
-   first frame, NULL when the frame's own ignition is NULL;
-2. :func:`run_numbers` -- keeps ignition-on frames and numbers their runs
-   (``state_changed_group``, the running count of changes);
-3. :func:`run_bounds` -- the run's start values (first frame, NULLs kept) and
-   end values (last non-NULL) on every frame;
-4. :func:`counter_deltas` -- per-frame ``distance`` and ``consumption``: the
-   counter step from the previous frame of the run, 0 when a side is NULL;
-5. :func:`journey_totals` -- one row per run with the summed steps.
-
-Like the fused plan, the per-vehicle windows are partitioned by (vehicle,
-time chunk).  What a chunk needs from earlier chunks arrives as one carry
-row per chunk; its order columns are NULL, so it sorts before the chunk's
-frames.
+"""Journeys seen frame by frame: counter steps for audits, tracks for maps.
+
+Both start from the frames' stretches between ignition changes within a time
+chunk (:func:`fleetlake.operators.journeys.frame_runs`).  The linked pieces
+say which journey each stretch belongs to, and frames meet them on (vehicle,
+chunk, stretch), so no key is larger than one chunk of one vehicle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.ids import journey_id
-from fleetlake.operators.chunks import DEFAULT_CHUNK_SECONDS, chunk_of
-from fleetlake.operators.journeys import JOURNEY_FRAME_ORDER
-
-_ENDPOINTS = ["timestamp", "address", "latitude", "longitude"]
-_SOURCE = {"timestamp": "ts", "address": "address", "latitude": "latitude",
-           "longitude": "longitude"}
-
-
-def _with_chunk(frames: DataFrame, chunk_seconds: int) -> DataFrame:
-    return frames.withColumn("chunk", chunk_of(F.col("ts"), chunk_seconds))
-
-
-def _carry_rows(summary: DataFrame, values: dict, frames: DataFrame) -> DataFrame:
-    """Carry rows (one per chunk) with NULL order columns and the given values."""
-    cols = []
-    for f in frames.schema.fields:
-        if f.name in ("device_id", "chunk"):
-            cols.append(F.col(f.name))
-        elif f.name in values:
-            cols.append(values[f.name].cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return summary.select(*cols, F.lit(True).alias("_carry"))
-
-
-def ignition_changes(frames: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """Add ``state_changed`` to located frames (columns of ``journey_frames``)."""
-    f = _with_chunk(frames, chunk_seconds)
-    key = F.struct(*JOURNEY_FRAME_ORDER)
-    last = f.groupBy("device_id", "chunk").agg(F.max_by(F.struct("ignition"), key).alias("last"))
-    prev = last.withColumn("p", F.lag("last").over(Window.partitionBy("device_id").orderBy("chunk")))
-    carry = _carry_rows(prev.where(F.col("p").isNotNull()), {"ignition": F.col("p.ignition")}, f)
-    rows = f.withColumn("_carry", F.lit(False)).unionByName(carry)
-    w = Window.partitionBy("device_id", "chunk").orderBy(*JOURNEY_FRAME_ORDER)
-    ign = F.col("ignition")
-    changed = (ign != F.coalesce(F.lag("ignition").over(w), ign)).cast("int")
-    return (rows.withColumn("state_changed", changed)
-            .where(~F.col("_carry")).drop("_carry", "chunk"))
-
-
-def run_numbers(changes: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """Keep ignition-on frames and add ``state_changed_group`` (running count of changes)."""
-    on = _with_chunk(changes.where(F.col("ignition")), chunk_seconds)
-    totals = on.groupBy("device_id", "chunk").agg(F.sum("state_changed").alias("n"))
-    before = Window.partitionBy("device_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    carry = _carry_rows(offsets, {"state_changed": F.col("offset")}, on)
-    rows = on.withColumn("_carry", F.lit(False)).unionByName(carry)
-    w = (Window.partitionBy("device_id", "chunk").orderBy(*JOURNEY_FRAME_ORDER)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (rows.withColumn("state_changed_group", F.sum("state_changed").over(w).cast("long"))
-            .where(~F.col("_carry")).drop("_carry", "chunk"))
-
-
-def run_bounds(runs: DataFrame) -> DataFrame:
-    """Add ``initial_*`` (first frame of the run) and ``final_*`` (last non-NULL) columns."""
-    key = F.struct(*JOURNEY_FRAME_ORDER)
-    aggs = [F.min_by(F.struct(*[F.col(_SOURCE[e]).alias(e) for e in _ENDPOINTS]), key).alias("first")]
-    for e in _ENDPOINTS:
-        src = F.col(_SOURCE[e])
-        aggs.append(F.max_by(src, F.when(src.isNotNull(), key)).alias(f"final_{e}"))
-    bounds = runs.groupBy("device_id", "state_changed_group").agg(*aggs)
-    bounds = bounds.select("device_id", "state_changed_group",
-                           *[F.col(f"first.{e}").alias(f"initial_{e}") for e in _ENDPOINTS],
-                           *[f"final_{e}" for e in _ENDPOINTS])
-    return runs.join(bounds, ["device_id", "state_changed_group"])
-
-
-def counter_deltas(runs: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """Add per-frame ``distance`` and ``consumption`` steps within each run."""
-    f = _with_chunk(runs, chunk_seconds)
-    key = F.struct(*JOURNEY_FRAME_ORDER)
-    last = f.groupBy("device_id", "chunk").agg(
-        F.max_by(F.struct("state_changed_group", "odometer", "fuel_used"), key).alias("last"))
-    prev = last.withColumn("p", F.lag("last").over(Window.partitionBy("device_id").orderBy("chunk")))
-    carry = _carry_rows(prev.where(F.col("p").isNotNull()),
-                        {"state_changed_group": F.col("p.state_changed_group"),
-                         "odometer": F.col("p.odometer"), "fuel_used": F.col("p.fuel_used")}, f)
-    rows = f.withColumn("_carry", F.lit(False)).unionByName(carry)
-    w = Window.partitionBy("device_id", "chunk").orderBy(*JOURNEY_FRAME_ORDER)
-    same_run = F.lag("state_changed_group").over(w) == F.col("state_changed_group")
-
-    def step(c: str):
-        return F.when(same_run, F.coalesce(F.col(c) - F.lag(c).over(w), F.lit(0))).otherwise(F.lit(0))
-
-    return (rows.withColumn("distance", step("odometer").cast("long"))
-            .withColumn("consumption", step("fuel_used").cast("long"))
-            .where(~F.col("_carry")).drop("_carry", "chunk"))
-
-
-def journey_totals(steps: DataFrame) -> DataFrame:
-    """One row per run: endpoints, summed steps, an id and an empty label."""
-    key = F.struct(*JOURNEY_FRAME_ORDER)
-    ends = [f"initial_{e}" for e in _ENDPOINTS] + [f"final_{e}" for e in _ENDPOINTS]
-    totals = steps.groupBy("device_id", "state_changed_group", *ends).agg(
-        F.sum("distance").cast("long").alias("distance"),
-        F.sum("consumption").cast("long").alias("consumption"),
-        F.min_by(F.col("id"), key).alias("first_id"))
-    return totals.select(
-        journey_id(F.col("device_id"), F.col("initial_timestamp"), F.col("first_id")).alias("id"),
-        "device_id",
-        F.col("initial_timestamp").alias("start_timestamp"),
-        F.col("initial_address").alias("start_location_address"),
-        F.col("initial_latitude").alias("start_location_latitude"),
-        F.col("initial_longitude").alias("start_location_longitude"),
-        F.col("final_timestamp").alias("end_timestamp"),
-        F.col("final_address").alias("end_location_address"),
-        F.col("final_latitude").alias("end_location_latitude"),
-        F.col("final_longitude").alias("end_location_longitude"),
-        "distance", "consumption", F.lit("").alias("label"))
-
-
-def journeys_by_steps(frames: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """Journeys from located frames through the five steps (same rows as the fused plan)."""
-    runs = run_numbers(ignition_changes(frames, chunk_seconds), chunk_seconds)
-    return journey_totals(counter_deltas(run_bounds(runs), chunk_seconds))
+from fleetlake.operators.chunks import DEFAULT_CHUNK_SECONDS
+from fleetlake.operators.journeys import fold_runs, frame_runs, link_pieces, merge_linked
+
+EARTH_RADIUS_METRES = 6_371_000
+_STRETCH = ["device_id", "chunk", "local_run"]
+
+
+def frame_steps(frames: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Every ignition-on frame with its journey.
+
+    Adds to the columns of ``journey_frames``: ``journey`` (number within the
+    vehicle), ``starts_journey`` (the ignition was switched on since the
+    vehicle's previous frame), the journey's ``start_*`` and ``end_*`` values,
+    and ``distance`` and ``consumption``, the counter steps since the
+    journey's previous frame.  The steps of a journey sum to its totals.
+    """
+    runs = frame_runs(frames, chunk_seconds)
+    linked = link_pieces(fold_runs(runs)).where("has_on")
+    bounds = merge_linked(linked).select(
+        "device_id", "journey", F.col("start.ts").alias("start_timestamp"),
+        *[F.col(f"start.{c}").alias(f"start_{c}") for c in ("address", "latitude", "longitude")],
+        F.col("end_ts").alias("end_timestamp"), "end_address", "end_latitude", "end_longitude")
+    stretches = linked.select(
+        *_STRETCH, "journey", "border_distance", "border_fuel",
+        ((F.col("local_run") == 0) & (F.col("starts_journey") == 1)).alias("starts_chunk"),
+    ).join(bounds, ["device_id", "journey"])
+
+    def step(within: str, border: str) -> Column:
+        at_border = F.col("opens_chunk") & (F.col("local_run") == 0)
+        return F.when(at_border, F.col(border)).otherwise(F.coalesce(within, F.lit(0))).cast("long")
+
+    started = (F.col("local_change") == 1) | (F.col("opens_chunk") & F.col("starts_chunk"))
+    return runs.where("ignition").join(stretches, _STRETCH).select(
+        *frames.columns, "journey", started.alias("starts_journey"), *bounds.columns[2:],
+        step("distance_step", "border_distance").alias("distance"),
+        step("fuel_step", "border_fuel").alias("consumption"))
+
+
+def track_length(points: Column) -> Column:
+    """Metres along an array of points with ``latitude`` and ``longitude``, on great circles."""
+    def leg(a: Column, b: Column) -> Column:
+        up = F.sin(F.radians(b["latitude"] - a["latitude"]) / 2)
+        across = F.sin(F.radians(b["longitude"] - a["longitude"]) / 2)
+        h = up * up + F.cos(F.radians(a["latitude"])) * F.cos(F.radians(b["latitude"])) * across * across
+        return F.lit(2.0 * EARTH_RADIUS_METRES) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+    legs = F.greatest(F.size(points) - 1, F.lit(0))
+    return F.aggregate(F.zip_with(F.slice(points, 1, legs), F.slice(points, 2, legs), leg),
+                       F.lit(0.0), lambda total, metres: total + metres)
+
+
+def journey_tracks(frames: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """``points`` (time, latitude, longitude) and ``gps_distance`` in metres of every journey.
+
+    Repeated frames give repeated points, and frames without coordinates give
+    none.  The result holds one journey's points in one row.
+    """
+    runs = frame_runs(frames, chunk_seconds)
+    linked = link_pieces(fold_runs(runs)).where("has_on")
+    located = runs.where("ignition and latitude is not null and longitude is not null")
+    stretches = located.groupBy(*_STRETCH).agg(
+        F.collect_list(F.struct("ts", "id", "latitude", "longitude")).alias("points"))
+    points = (stretches.join(linked.select(*_STRETCH, "journey"), _STRETCH)
+              .groupBy("device_id", "journey")
+              .agg(F.array_sort(F.flatten(F.collect_list("points"))).alias("points")))
+    named = F.transform(F.coalesce("points", F.array()), lambda p: F.struct(
+        p["ts"].alias("timestamp"), p["latitude"].alias("latitude"), p["longitude"].alias("longitude")))
+    return (merge_linked(linked).join(points, ["device_id", "journey"], "left")
+            .select("device_id", F.col("start.ts").alias("start_timestamp"),
+                    F.col("end_ts").alias("end_timestamp"), named.alias("points"))
+            .withColumn("gps_distance", track_length(F.col("points"))))

@@ -88,6 +88,13 @@ def split_copies(copies: DataFrame, train_fraction: float = TRAIN_FRACTION,
     return copies.withColumn("split", F.when(u < F.lit(train_fraction), "train").otherwise("test"))
 
 
+def split_counts(route_examples: DataFrame, seed: int = SEED) -> DataFrame:
+    """``label``, ``train_rows`` and ``test_rows`` of the copies the route model learns from."""
+    copies = split_copies(augment_routes(training_examples(route_examples), seed=seed), seed=seed)
+    return copies.groupBy("label").agg(*[F.count_if(F.col("split") == side).alias(f"{side}_rows")
+                                         for side in ("train", "test")])
+
+
 @dataclass
 class TrainedRoutes:
     model: PipelineModel

@@ -2,17 +2,17 @@
 
 * :func:`upsert_journeys` merges freshly computed journeys into the stored
   journeys so that rerunning a load never duplicates a journey;
-* :func:`dedup_events` removes alerts that at-least-once appends wrote twice.
+* :func:`dedup_events` removes alerts that at-least-once appends wrote twice;
+* :func:`rebuild_events` replaces alerts by those of the full history.
 
-Both are a shuffle on a well-spread key (journey start, event id) -- no
-vehicle-wide grouping -- and both are idempotent: applying them twice gives
-the same table.  Writing the result atomically is the job of
+All are idempotent: applying them twice gives the same table.  Writing the result atomically is the job of
 :mod:`fleetlake.sources.versioned`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetlake.operators.journeys import JOURNEY_COLUMNS
 
@@ -40,6 +40,19 @@ def dedup_events(event_records: DataFrame) -> DataFrame:
     return event_records.select(*EVENT_RECORD_COLUMNS).dropDuplicates(["id"])
 
 
+def rebuild_events(new_events: DataFrame, frames: DataFrame, stored: DataFrame) -> DataFrame:
+    """All of ``new_events``, plus stored ones later than their vehicle's newest frame.
+
+    ``frames`` (``device_id``, ``ts``) is the history that the new events were
+    computed from.  Stored events of vehicles without frames stay as well.
+    """
+    new = new_events.select(*[F.col(c).cast(stored.schema[c].dataType) for c in EVENT_RECORD_COLUMNS])
+    horizon = frames.groupBy("device_id").agg(F.max("ts").alias("horizon"))
+    kept = dedup_events(stored).join(horizon, "device_id", "left").where(
+        F.col("horizon").isNull() | (F.col("created") > F.col("horizon")))
+    return new.unionByName(kept.drop("horizon"))
+
+
 def _reference_sql():
     from fleetlake.operators.journeys import JOURNEYS_SQL
     cols = ", ".join(JOURNEY_COLUMNS)

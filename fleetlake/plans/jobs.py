@@ -21,11 +21,13 @@ from fleetlake.operators import events as ev
 from fleetlake.operators import frames_table, quality, reports, routes, store
 from fleetlake.operators import journeys as jr
 from fleetlake.operators.chunks import session_chunk_seconds
+from fleetlake.operators.journey_steps import frame_steps, journey_tracks as tracks
+from fleetlake.operators.frames import usable_frames
 from fleetlake.session import checkpoint_dir
 from fleetlake.sources.paths import modification_time
 from fleetlake.sources.tables import (EVENT_RECORDS, JOURNEY_RECORDS, ROUTE_EXAMPLES, TELEMETRY,
                                       read_table)
-from fleetlake.sources.versioned import read_versioned, write_versioned
+from fleetlake.sources.versioned import current_version_path, read_versioned, write_versioned
 
 
 def output_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
@@ -41,7 +43,7 @@ def _telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chunk_seconds_for(telemetry: DataFrame, minimum: int = 60) -> int:
     """Chunk length for per-vehicle windows over ``telemetry`` (see ``session_chunk_seconds``)."""
-    return session_chunk_seconds(telemetry.sparkSession, telemetry, minimum)
+    return session_chunk_seconds(telemetry.sparkSession, minimum)
 
 
 def fuel_chunk_seconds(telemetry: DataFrame, chunk: int | None = None) -> int:
@@ -114,7 +116,7 @@ def daily_device_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def journey_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     telemetry = _telemetry(spark, tables_dir)
     chunk = chunk_seconds_for(telemetry)
-    return reports.journey_event_counts(_journeys(telemetry, chunk), all_events(telemetry, chunk))
+    return reports.journey_event_counts(_journeys(telemetry, chunk), all_events(telemetry, chunk), chunk)
 
 
 def route_label_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,6 +151,18 @@ def event_store_dedup(spark: SparkSession, tables_dir: str,
     return read_versioned(spark, table)
 
 
+def event_store_rebuild(spark: SparkSession, tables_dir: str,
+                        output_dir: str | None = None) -> DataFrame:
+    """Replace stored alerts by those of the full history, keeping newer ones, atomically."""
+    table = os.path.join(output_folder(spark, "event_store_rebuild", output_dir), "events")
+    if current_version_path(spark, table) is None:
+        write_versioned(read_table(spark, tables_dir, EVENT_RECORDS), table)
+    telemetry = _telemetry(spark, tables_dir)
+    write_versioned(store.rebuild_events(all_events(telemetry), usable_frames(telemetry),
+                                         read_versioned(spark, table)), table)
+    return read_versioned(spark, table)
+
+
 def journey_store_upsert(spark: SparkSession, tables_dir: str,
                          output_dir: str | None = None) -> DataFrame:
     """Merge journeys computed from telemetry into the stored journeys, atomically."""
@@ -210,15 +224,22 @@ def relabel_stored_journeys(spark: SparkSession, tables_dir: str,
     return routes.label_routes(stored, model, keep_label_without_coordinates=True)
 
 
+def split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training and test rows of the route model, per label."""
+    return routes.split_counts(read_table(spark, tables_dir, ROUTE_EXAMPLES))
+
+
 def route_coordinate_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routes.route_coordinate_stats(read_table(spark, tables_dir, ROUTE_EXAMPLES))
 
 
 def journey_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per ignition-on frame: its change flag, run number, run bounds and counter steps."""
-    from fleetlake.operators import journey_steps as steps
+    """Per ignition-on frame: its run, whether it started it, the run's bounds and the counter steps."""
     telemetry = _telemetry(spark, tables_dir)
-    frames = jr.journey_frames(telemetry)
-    chunk = chunk_seconds_for(telemetry)
-    runs = steps.run_numbers(steps.ignition_changes(frames, chunk), chunk)
-    return steps.counter_deltas(steps.run_bounds(runs), chunk)
+    return frame_steps(jr.journey_frames(telemetry), chunk_seconds_for(telemetry))
+
+
+def journey_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The driven track of every journey and its length by GPS."""
+    telemetry = _telemetry(spark, tables_dir)
+    return tracks(jr.journey_frames(telemetry), chunk_seconds_for(telemetry))

@@ -1,7 +1,10 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.operators import journeys as jr
+from fleetlake.operators.journey_steps import frame_steps, journey_tracks
 from fleetlake.sources.tables import read_table
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
 from tests.frames import frame, telemetry
@@ -106,26 +109,43 @@ def test_plan_shuffles_frames_once_and_stays_in_the_jvm(spark, sf001):
     assert "version" not in scan.split("ReadSchema")[1]
 
 
-def test_steps_compose_to_the_fused_plan(spark, sf001):
-    from fleetlake.operators import journey_steps as steps
+def test_steps_sum_to_the_journeys(spark, sf001):
     frames = jr.journey_frames(read_table(spark, sf001, "telemetry"))
-    got = rows_of_spark(steps.journeys_by_steps(frames, chunk_seconds=1800))
-    want = rows_of_spark(jr.journeys_from_frames(frames))
+    steps = frame_steps(frames, chunk_seconds=1800)
+    keys = ["device_id", "start_timestamp", "end_timestamp"]
+    got = rows_of_spark(steps.groupBy("journey", *keys).agg(F.sum("distance"), F.sum("consumption")).drop("journey"))
+    want = rows_of_spark(jr.journeys_from_frames(frames).select(*keys, "distance", "consumption"))
     assert got == want, diff(got, want)
 
 
 def test_step_columns_on_a_small_case(spark):
-    from fleetlake.operators import journey_steps as steps
-    rows = [frame(i + 1, i, ignition=s, odometer=o) for i, (s, o) in
-            enumerate([(False, 500), (True, 740), (True, 905), (False, 930), (False, 955),
-                       (True, 2000), (True, 2333)])]
-    frames = jr.journey_frames(telemetry(spark, rows))
-    changes = steps.ignition_changes(frames, chunk_seconds=300).orderBy("id").collect()
-    assert [r.state_changed for r in changes] == [0, 1, 0, 1, 0, 1, 0]
-    runs = steps.run_numbers(steps.ignition_changes(frames, chunk_seconds=300), chunk_seconds=300)
-    assert [r.state_changed_group for r in runs.orderBy("id").collect()] == [1, 1, 2, 2]
-    deltas = steps.counter_deltas(runs, chunk_seconds=300).orderBy("id").collect()
-    assert [r.distance for r in deltas] == [0, 165, 0, 333]
+    rows = [frame(1, 0, odometer=10), frame(2, 4, odometer=30), frame(3, 6, odometer=70),
+            frame(4, 7, ignition=False, odometer=75), frame(5, 12, odometer=90), frame(6, 13, odometer=None),
+            frame(7, 14, odometer=99)]
+    steps = frame_steps(jr.journey_frames(telemetry(spark, rows)), chunk_seconds=300).orderBy("id").collect()
+    assert [r.id for r in steps] == [1, 2, 3, 5, 6, 7]
+    assert [r.starts_journey for r in steps] == [False, False, False, True, False, False]
+    assert [r.distance for r in steps] == [0, 20, 40, 0, 0, 0]
+    assert [r.end_timestamp.minute for r in steps] == [6, 6, 6, 14, 14, 14]
+
+
+def test_steps_scan_the_frames_twice_at_most(spark, sf001):
+    frames = jr.journey_frames(read_table(spark, sf001, "telemetry"))
+    plan = frame_steps(frames)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") <= 2
+
+
+def test_tracks_keep_every_point_and_measure_great_circles(spark):
+    rows = [frame(1, 0, lat=0.0, lng=0.0), frame(2, 30, lat=0.0, lng=1.0), frame(3, 59, lat=None, lng=1.0),
+            frame(3, 59, ts="2023-03-01T11:20:00Z", lat=1.0, lng=1.0),
+            frame(4, 0, device="2", lat=5.0, lng=5.0), frame(5, 0, device="3", lat=None, lng=None)]
+    out = {r.device_id: r for r in journey_tracks(jr.journey_frames(telemetry(spark, rows + [rows[1]]))).collect()}
+    degree = 6_371_000 * math.pi / 180
+    track = out[1100000000000000001]
+    assert [(p.latitude, p.longitude) for p in track.points] == [(0, 0), (0, 1), (0, 1), (1, 1)]
+    assert math.isclose(track.gps_distance, 2 * degree, rel_tol=1e-9)
+    assert len(out[2].points) == 1 and out[2].gps_distance == 0
+    assert out[3].points == [] and out[3].gps_distance == 0
 
 
 def test_flatten_moves_identifying_fields(spark):
@@ -137,17 +157,3 @@ def test_flatten_moves_identifying_fields(spark):
     assert "deviceId" not in out.schema["attributes"].dataType.names
     assert set(out.schema["gnss"].dataType.names) == {"type", "altitude", "speed", "course",
                                                       "satellites"}
-
-
-def test_chunk_length_shrinks_for_a_hot_vehicle(spark):
-    import datetime as dt
-
-    from fleetlake.operators.chunks import suggest_chunk_seconds
-    base = dt.datetime(2023, 3, 1, 10)
-    hot = [(1, base + dt.timedelta(seconds=i % 3600)) for i in range(10_000)]
-    cold = [(2, base + dt.timedelta(seconds=60 * i)) for i in range(50)]
-    frames = spark.createDataFrame(hot + cold, "device_id bigint, ts timestamp")
-    assert suggest_chunk_seconds(frames, target_rows=1_000_000) == 3600
-    assert suggest_chunk_seconds(frames, target_rows=1_000) == 300
-    assert suggest_chunk_seconds(frames, target_rows=100, minimum=300) == 300
-    assert suggest_chunk_seconds(frames, target_rows=100) == 60

@@ -1,4 +1,6 @@
-from fleetlake.operators import quality
+import datetime as dt
+
+from fleetlake.operators import quality, reports
 from tests.frames import frame, telemetry
 
 
@@ -59,3 +61,20 @@ def test_fuel_and_reset_plans_stay_in_the_jvm_and_chunked(spark, sf001):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
         assert "hashpartitioning(device_id" in plan and "chunk" in plan
+
+
+def test_event_counts_at_shared_instants_and_over_long_journeys(spark):
+    def at(minute, year=2023):
+        return dt.datetime(year, 3, 1, 10, minute)
+
+    journeys = spark.createDataFrame(
+        [("a", 1, at(0), at(10), 5), ("b", 1, at(10), at(10), 0), ("c", 1, at(10), at(30), 7),
+         ("d", 2, at(0, 1970), at(0), 1), ("e", 3, at(0), at(5), 2)],
+        "id string, device_id bigint, start_timestamp timestamp, end_timestamp timestamp, distance bigint")
+    events = spark.createDataFrame(
+        [(1, at(0), 1), (1, at(10), 1), (1, at(10), 2), (1, at(31), 1), (2, at(0, 1999), 2), (2, at(1), 2), (4, at(0), 1)],
+        "device_id bigint, created timestamp, type_id bigint")
+    for chunk in (60, 3600):
+        out = reports.journey_event_counts(journeys, events, chunk).collect()
+        assert sorted((r.device_id, r.distance, r.throttle_events, r.fuel_events) for r in out) == [
+            (1, 0, 1, 1), (1, 5, 2, 1), (1, 7, 1, 1), (2, 1, 0, 1), (3, 2, 0, 0)]

@@ -145,3 +145,11 @@ def test_relabel_stored_journeys_keeps_ids_and_follows_the_laws(spark, sf001):
         assert r.label in labels | {routes.UNKNOWN}
     for r in out.where(~complete).collect():
         assert r.label == before[r.id]
+
+
+def test_split_counts_add_up_per_label(spark, sf001):
+    examples = read_table(spark, sf001, "route_examples")
+    labelled = {r.label: r["count"] for r in routes.training_examples(examples).groupBy("label").count().collect()}
+    counts = routes.split_counts(examples).collect()
+    assert {r.label: r.train_rows + r.test_rows for r in counts} == {k: 200 * n for k, n in labelled.items()}
+    assert all(abs(r.train_rows - 140 * labelled[r.label]) <= 3 * (200 * labelled[r.label]) ** 0.5 for r in counts)

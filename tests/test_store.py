@@ -28,6 +28,20 @@ def test_dedup_events_keeps_one_row_per_id(spark):
     assert sorted(r.id for r in store.dedup_events(df).collect()) == ["a", "b"]
 
 
+def test_rebuilt_events_keep_only_newer_stored_ones(spark):
+    def rows(*events):
+        return spark.createDataFrame(
+            [(i, device, dt.datetime(2023, 3, day), 1, None, None, None, "20%") for i, device, day in events],
+            "id string, device_id bigint, created timestamp, type_id bigint, location_address string, "
+            "location_latitude decimal(11,7), location_longitude decimal(11,7), value string")
+
+    stored = rows(("old", 1, 1), ("at", 1, 5), ("newer", 1, 6), ("newer", 1, 6), ("other", 2, 1))
+    frames = spark.createDataFrame([(1, dt.datetime(2023, 3, 5))], "device_id bigint, ts timestamp")
+    once = store.rebuild_events(rows(("new", 1, 2)), frames, stored)
+    assert sorted(r.id for r in once.collect()) == ["new", "newer", "other"]
+    assert sorted(store.rebuild_events(rows(("new", 1, 2)), frames, once).collect()) == sorted(once.collect())
+
+
 def test_versioned_table_switches_atomically(spark, scratch_dir):
     table = os.path.join(scratch_dir, "t")
     assert current_version_path(spark, table) is None
