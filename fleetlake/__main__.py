@@ -46,6 +46,7 @@ JOBS = {
     "stream_fuel_theft_job": streams.stream_fuel_theft_job,
     "stream_throttle_job": streams.stream_throttle_job,
     "stream_late_frames": streams.stream_late_frames,
+    "stream_fleet_status_job": streams.stream_fleet_status_job,
     "undecodable_messages": streams.undecodable_messages,
 }
 

@@ -1,111 +1,102 @@
-"""Per-vehicle state step of the streaming fuel-theft rule.
-
-Spark groups each micro-batch by vehicle and calls :func:`fuel_step` once per
-vehicle with that vehicle's readings of the batch and its stored state
-(``applyInPandasWithState``, no timeout: a vehicle parked overnight keeps
-its baseline).  The step walks the readings in stream order -- record
-timestamp, then partition, then offset -- and for each one:
-
-1. skips it when its value is byte-identical to one already seen recently
-   (a record read twice, or a message produced twice);
-2. drops it as *late* when the vehicle already reported a later device time
-   in an earlier record, and records that;
-3. otherwise applies the fuel rule: the baseline is the newest stored
-   reading at least five minutes older; a drop of five points or more from
-   it raises an alert; the baseline and everything older are evicted and
-   the reading is stored.
-
-The stored readings never span more than five minutes of device time (all
-older ones are evicted by the next baseline), so state stays small for
-every vehicle.  For time-ordered readings this walk gives exactly the
-alerts of the batch rule in :mod:`fleetlake.operators.events`.
+"""The fuel-theft rule over micro-batches.
+
+Between batches every vehicle carries its readings of the last five minutes
+before its newest one.  A baseline older than that has been used up, so the
+batch rule (:func:`fleetlake.operators.events.fuel_theft_detections`) over
+the carry and the new readings finds the alerts of the whole history.
+
+A reading is *late* when an earlier record holds a later reading of its
+vehicle.  Late readings raise no alert and are reported once per value: the
+values of all readings are kept, by day of the reading, because a value may
+be produced again at any later time.  Repeated values that are not late need
+no care, as they can never fire.
+
+A batch publishes its carry, with its number, after everything else is
+written.  A replayed batch finds either the carry it started from or its own
+number, and so gives the same rows or none.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType,
-                               StructField, StructType)
-
-from fleetlake.operators.events import FUEL_DROP, FUEL_WINDOW_SECONDS
-
-MICROS = 1_000_000
-
-# Python workers run this module's functions; shipping them by value means
-# executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# How long (in device time behind the newest reading) value fingerprints are
-# kept to recognise repeated records.
-DUPLICATE_MEMORY_SECONDS = 48 * 3600
-
-READING_COLUMNS = ["device_id", "id", "t", "fuel_level", "address", "latitude", "longitude",
-                   "timestamp_us", "partition", "offset", "value_hash"]
-
-OUTPUT_SCHEMA = StructType([
-    StructField("kind", StringType()),
-    StructField("device_id", LongType()),
-    StructField("id", LongType()),
-    StructField("t", LongType()),
-    StructField("fuel_level", IntegerType()),
-    StructField("address", StringType()),
-    StructField("latitude", DoubleType()),
-    StructField("longitude", DoubleType()),
-    StructField("partition", IntegerType()),
-    StructField("offset", LongType()),
-    StructField("newest_t", LongType()),
-])
-
-STATE_SCHEMA = StructType([
-    StructField("newest_t", LongType()),
-    StructField("stored_t", ArrayType(LongType())),
-    StructField("stored_level", ArrayType(IntegerType())),
-    StructField("seen_hash", ArrayType(LongType())),
-    StructField("seen_t", ArrayType(LongType())),
-])
-
-
-def fuel_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    readings = pd.concat(list(batches), ignore_index=True)
-    readings = readings.sort_values(["timestamp_us", "partition", "offset"], kind="mergesort")
-
-    if state.exists:
-        newest_t, stored_t, stored_level, seen_hash, seen_t = state.get
-        stored = list(zip(list(stored_t), list(stored_level)))
-        seen = dict(zip(list(seen_hash), list(seen_t)))
-    else:
-        newest_t, stored, seen = None, [], {}
-
-    window = FUEL_WINDOW_SECONDS * MICROS
-    out = []
-    for r in readings.itertuples(index=False):
-        t = int(r.t)
-        if r.value_hash in seen:
-            continue
-        seen[r.value_hash] = t
-        if newest_t is not None and t < newest_t:
-            out.append(("late", r.device_id, r.id, t, r.fuel_level, r.address, r.latitude,
-                        r.longitude, r.partition, r.offset, newest_t))
-            continue
-        base = None
-        for i in range(len(stored) - 1, -1, -1):
-            if stored[i][0] <= t - window:
-                base = i
-                break
-        if base is not None:
-            if stored[base][1] - int(r.fuel_level) >= FUEL_DROP:
-                out.append(("event", r.device_id, r.id, t, r.fuel_level, r.address, r.latitude,
-                            r.longitude, r.partition, r.offset, newest_t))
-            stored = stored[base + 1:]
-        stored.append((t, int(r.fuel_level)))
-        newest_t = t if newest_t is None else max(newest_t, t)
-
-    horizon = newest_t - DUPLICATE_MEMORY_SECONDS * MICROS if newest_t is not None else None
-    seen = {h: ts for h, ts in seen.items() if horizon is None or ts >= horizon}
-    state.update((newest_t, [s[0] for s in stored], [s[1] for s in stored],
-                  list(seen.keys()), list(seen.values())))
-    yield pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
+import json
+import os
+import uuid
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from fleetlake.functions.parsing import utc_date
+from fleetlake.operators.chunks import DEFAULT_CHUNK_SECONDS, chunk_of
+from fleetlake.operators.events import FUEL_WINDOW_SECONDS, fuel_theft_detections
+from fleetlake.sources.versioned import read_marker, write_marker
+
+READING_SCHEMA = ("device_id bigint, id bigint, ts timestamp, fuel_level int, address string, "
+                  "latitude double, longitude double")
+VALUE_SCHEMA = "value_hash string, batch bigint, day date"
+# Name of the file that holds the last finished batch and the folder of its carry.
+CARRY_MARKER = "_CARRY"
+
+
+def split_late(readings: DataFrame, carry: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(readings in time, late readings), both with ``newest_ts`` of the vehicle's earlier records.
+
+    Readings are walked in stream order within (vehicle, hour of the record);
+    earlier hours and the carry arrive as one time per vehicle and hour.
+    """
+    slotted = readings.withColumn("slot", chunk_of(F.col("timestamp"), DEFAULT_CHUNK_SECONDS))
+    newest = (slotted.select("device_id", "slot", "ts")
+              .unionByName(carry.select("device_id", F.lit(-2 ** 62).cast("bigint").alias("slot"), "ts"))
+              .groupBy("device_id", "slot").agg(F.max("ts").alias("ts")))
+    by_slot = Window.partitionBy("device_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    before = newest.select("device_id", "slot", F.max("ts").over(by_slot).alias("slot_newest"))
+    in_slot = (Window.partitionBy("device_id", "slot").orderBy("timestamp", "partition", "offset")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    marked = (slotted.join(before, ["device_id", "slot"])
+              .withColumn("newest_ts", F.greatest("slot_newest", F.max("ts").over(in_slot)))
+              .drop("slot", "slot_newest"))
+    late = F.coalesce(F.col("ts") < F.col("newest_ts"), F.lit(False))
+    return marked.where(~late), marked.where(late)
+
+
+def next_carry(readings: DataFrame) -> DataFrame:
+    """The readings that later ones may still be compared with."""
+    newest = readings.groupBy("device_id").agg(F.max("ts").alias("newest"))
+    window = F.make_dt_interval(secs=F.lit(FUEL_WINDOW_SECONDS))
+    return readings.join(newest, "device_id").where(F.col("ts") > F.col("newest") - window).drop("newest").distinct()
+
+
+def fuel_batch(readings: DataFrame, batch_id: int, state_dir: str, write) -> None:
+    """Judge one micro-batch of readings and keep what later batches need under ``state_dir``.
+
+    ``write`` receives the readings that fire and the late ones, and must
+    store them so that writing them again adds nothing.
+    """
+    spark = readings.sparkSession
+    published = json.loads(read_marker(spark, state_dir, CARRY_MARKER) or "null")
+    if published and published["batch"] >= batch_id:
+        return
+    carry = (spark.read.schema(READING_SCHEMA).parquet(os.path.join(state_dir, published["carry"])) if published
+             else spark.createDataFrame([], READING_SCHEMA))
+    position = F.struct("timestamp", "partition", "offset")
+    once = readings.groupBy("value_hash").agg(
+        F.min_by(F.struct(*[c for c in readings.columns if c != "value_hash"]), position).alias("r"))
+    once = once.select("value_hash", "r.*").persist()
+    in_time, late = split_late(once, carry)
+    columns = carry.columns
+    known = in_time.select(*columns, F.lit(False).alias("carried")).unionByName(
+        carry.withColumn("carried", F.lit(True))).persist()
+
+    values_dir = os.path.join(state_dir, "values")
+    days = [r.day for r in late.select(utc_date(F.col("ts")).alias("day")).distinct().collect()]
+    if published and days:
+        earlier = (spark.read.schema(VALUE_SCHEMA).parquet(values_dir)
+                   .where(F.col("day").isin(days) & (F.col("batch") < batch_id)))
+        late = late.join(earlier, "value_hash", "left_anti")
+    write(fuel_theft_detections(known).where(~F.col("carried")).select(*columns), late)
+    (once.select("value_hash", F.lit(batch_id).cast("bigint").alias("batch"), utc_date(F.col("ts")).alias("day"))
+     .write.mode("append").partitionBy("day").parquet(values_dir))
+    folder = f"carry-{batch_id}-{uuid.uuid4().hex}"
+    next_carry(known.drop("carried")).write.parquet(os.path.join(state_dir, folder))
+    write_marker(spark, state_dir, CARRY_MARKER, json.dumps({"batch": batch_id, "carry": folder}))
+    known.unpersist()
+    once.unpersist()

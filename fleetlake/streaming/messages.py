@@ -66,7 +66,7 @@ def message_stream(spark: SparkSession, source: str, path: str | None = None,
 def decode_messages(records: DataFrame) -> DataFrame:
     """Records with ``text`` (decoded value), ``frame``, ``decodable`` and ``value_hash``."""
     text = F.when(F.col("value").isNotNull(), utf8_text(F.col("value")))
-    parsed = records.select(*RECORD_KEYS, "timestamp", text.alias("text"), F.xxhash64("value").alias("value_hash")).select(
+    parsed = records.select(*RECORD_KEYS, "timestamp", text.alias("text"), F.sha2("value", 256).alias("value_hash")).select(
         "*", parse_frame(F.col("text")).alias("parsed"), sole_object(F.col("text")).alias("object"))
     return parsed.select(
         *RECORD_KEYS, "timestamp", "text",

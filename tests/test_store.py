@@ -1,6 +1,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from fleetlake.operators import store
 from fleetlake.plans import incremental
 from fleetlake.sources.versioned import current_version_path, read_versioned, write_versioned
@@ -52,19 +54,39 @@ def test_versioned_table_switches_atomically(spark, scratch_dir):
     assert os.path.exists(first) and current_version_path(spark, table) != first
 
 
-def test_journey_across_two_loads_is_one_row_and_resume_is_a_no_op(spark, scratch_dir):
-    # Frames of one journey reach the platform on two server days.
+def two_day_frames():
+    """Frames of one journey that reach the platform on two server days, and one that comes too late."""
     rows = []
     for i in range(6):
         stamp = f"2023-03-01T23:5{i}:00Z"
-        server = f"2023-03-0{1 if i < 3 else 2}T00:0{i}:00.000Z" if i >= 3 else \
-            stamp.replace("Z", ".100Z")
+        server = stamp.replace("Z", ".100Z") if i < 3 else f"2023-03-02T00:0{i}:00.000Z"
         rows.append(frame(i + 1, 0, ts=stamp, server=server, odometer=100 + 10 * i))
     rows.append(frame(99, 0, ts="2023-03-01T23:49:00Z", server="2023-03-02T00:09:00.000Z"))
-    tel = telemetry(spark, rows)
+    return rows
+
+
+def test_journey_across_two_loads_is_one_row_and_resume_is_a_no_op(spark, scratch_dir):
+    tel = telemetry(spark, two_day_frames())
     out = incremental.journeys_incremental_run(spark, tel, scratch_dir).collect()
     assert len(out) == 1 and out[0].distance == 50
-    dropped = read_versioned(spark, os.path.join(scratch_dir, "dropped_frames")).collect()
-    assert [r.id for r in dropped] == [99]
+    assert [r.id for r in incremental.dropped_frames(spark, scratch_dir).collect()] == [99]
     again = incremental.journeys_incremental_run(spark, tel, scratch_dir).collect()
     assert again == out
+
+
+def test_a_later_day_is_loaded_into_an_existing_store_after_a_stop(spark, scratch_dir, monkeypatch):
+    rows = two_day_frames()
+    assert incremental.journeys_incremental_run(spark, telemetry(spark, rows[:3]), scratch_dir).first().distance == 20
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "write_marker", stop)  # everything is written but not published
+        with pytest.raises(InterruptedError):
+            incremental.journeys_incremental_run(spark, telemetry(spark, rows), scratch_dir)
+    assert incremental.stored_journeys(spark, scratch_dir).first().distance == 20
+    third = frame(50, 0, ts="2023-03-03T10:00:00Z", device="2")
+    out = incremental.journeys_incremental_run(spark, telemetry(spark, [*rows, third]), scratch_dir).collect()
+    assert sorted((r.device_id, r.distance) for r in out) == [(2, 0), (1100000000000000001, 50)]
+    assert [r.id for r in incremental.dropped_frames(spark, scratch_dir).collect()] == [99]
