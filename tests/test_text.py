@@ -83,15 +83,20 @@ def test_batch_load_twice_adds_nothing(spark, sf001, scratch_dir):
 
     from fleetlake.plans import jobs
     from fleetlake.sources.tables import read_table
+    from fleetlake.sources.versioned import read_versioned
     model = jobs.fitted_route_model(spark, sf001, None)
     lines = read_table(spark, sf001, "telemetry_lines")
     first = text_jobs.batch_load(lines, model, scratch_dir).count()
-    sizes = {t: spark.read.parquet(os.path.join(scratch_dir, t)).count()
-             for t in ["journeys", "events", "quarantine"]}
+
+    def rows():
+        tables = {t: spark.read.parquet(os.path.join(scratch_dir, t)) for t in ["events", "quarantine"]}
+        tables["journeys"] = read_versioned(spark, os.path.join(scratch_dir, "journeys"))
+        return {t: df.count() for t, df in tables.items()}
+
+    sizes = rows()
     second = text_jobs.batch_load(lines, model, scratch_dir).count()
-    again = {t: spark.read.parquet(os.path.join(scratch_dir, t)).count() for t in sizes}
-    assert first == second and sizes == again and sizes["quarantine"] > 0
-    stored = spark.read.parquet(os.path.join(scratch_dir, "journeys"))
+    assert first == second and sizes == rows() and sizes["quarantine"] > 0
+    stored = read_versioned(spark, os.path.join(scratch_dir, "journeys"))
     assert stored.where("start_location_address IS NULL").count() == 0
 
 
@@ -119,3 +124,11 @@ def test_only_one_whole_object_of_the_declared_types_is_a_frame(spark, line, is_
     from fleetlake.sources.dumps import decode_lines
     row = decode_lines(spark.createDataFrame([(1, bytearray(line.encode()))], "n int, line binary"), ["n"]).first()
     assert row.decodable == is_frame
+
+
+def test_long_integers_are_integers(spark):
+    lines = spark.createDataFrame([('{"a": 12345678901234567890, "b": 13424.0, "c": 5}',)], "value string")
+    types, cached = text_jobs.json_leaf_types(lines)
+    assert {r.path: r.type for r in types.collect()} == {"a": "bigint", "b": "double", "c": "bigint"}
+    for df in cached:
+        df.unpersist()
