@@ -98,20 +98,24 @@ def fit_curve(evidence: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tu
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame,
-                   max_documents: int = MAX_DOCUMENTS) -> Callable[[Column], Column]:
+                   max_documents: int = MAX_DOCUMENTS, unlearned: float | None = None) -> Callable[[Column], Column]:
     """Learn from labelled documents; returns a column function from text to score.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); null labels are skipped,
     and a document with both labels counts as toxic.  Null and empty texts get
     the score of no evidence.  Without examples of both classes every text
-    scores 0.5 or, with one class only, that class's label.
+    scores ``unlearned``; by default 0.5 or, with one class only, that class's
+    label.
     """
+    def constant(classes: list[int]) -> Callable[[Column], Column]:
+        score = unlearned if unlearned is not None else float(classes[0]) if classes else 0.5
+        return lambda text: F.lit(score)
+
     labelled = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(
         F.max("toxic").cast("int").alias("toxic"))
     share = {row.toxic: row["count"] for row in labelled.groupBy("toxic").count().collect()}
     if len(share) < 2:
-        constant = float(next(iter(share), 0.5))
-        return lambda text: F.lit(constant)
+        return constant(list(share))
     order = F.xxhash64("doc_id")
     sample = [labelled.where(F.col("toxic") == c).orderBy(order, "doc_id").limit(max_documents) for c in (0, 1)]
     examples = documents.where("text is not null").select("doc_id", "text").join(
@@ -122,6 +126,9 @@ def toxicity_model(documents: DataFrame, labels: DataFrame,
                .groupBy("letters", "toxic").agg(F.sum("n").alias("n")).toPandas())
     counts = np.zeros((2, SYMBOLS ** ORDER), np.int64)
     counts[counted["toxic"], counted["letters"]] = counted["n"]
+    learned = np.flatnonzero(counts.any(axis=1))
+    if len(learned) < 2:  # the labelled documents of a class are missing here
+        return constant(learned.tolist())
     ratios = documents.sparkSession.sparkContext.broadcast(log_ratios(*counts))
     evidence = per_text(lambda text: evidence_of(ratios.value, text), "double", pa.float64())
     seen = examples.where(held_back).select("toxic", evidence("text").alias("evidence")).toPandas()
@@ -148,8 +155,12 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``documents`` whose text scores below 0.5; all columns are kept."""
-    score = toxicity_model(documents, labels)
+    """``documents`` whose text scores below 0.5; all columns are kept.
+
+    Without examples of both classes nothing can be told apart, and every
+    document stays.
+    """
+    score = toxicity_model(documents, labels, unlearned=0.0)
     return documents.where(score(F.col("text")) < 0.5)
 
 

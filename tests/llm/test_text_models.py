@@ -62,6 +62,14 @@ def test_toxicity_is_recognised_on_unseen_documents(spark):
     assert toxicity.toxicity_scores(documents, labels.limit(0)).where("score = 0.5").count() == 601
 
 
+def test_documents_stay_without_examples_of_both_classes(spark):
+    documents = spark.createDataFrame([(i, f"text number {i}") for i in range(20)] + [(20, None)], "doc_id bigint, text string")
+    toxic, absent = [(i, 1) for i in range(20)], [(i, 0) for i in range(100, 120)]
+    for labels in ([], toxic, toxic + absent):
+        kept = toxicity.without_toxic(documents, spark.createDataFrame(labels, "doc_id bigint, toxic int"))
+        assert kept.count() == 21
+
+
 def test_network_prefers_word_order_of_the_corpus(spark):
     order = "the cat sat on a mat and the dog ran to an old red barn".split()
     documents = spark.createDataFrame([(i, " ".join(order * 40)) for i in range(60)] + [(98, " "), (99, None)],
