@@ -2,8 +2,7 @@
 
 A small network sees the two words on each side of a masked word and predicts
 it.  It is trained in numpy: every partition of the corpus trains a copy on
-every 16th word of its documents, and the copies are averaged, for a few
-rounds.  A document's score is its pseudo-likelihood: the log-probabilities of
+all words of its documents, and the copies are averaged, for a few rounds.  A document's score is its pseudo-likelihood: the log-probabilities of
 all its words, each predicted from both sides, summed and also divided by
 their number.
 
@@ -29,11 +28,11 @@ VOCABULARY = 16_384
 CLASSES = 64
 OWN_CLASS = 44
 HIDDEN = 16
-STRIDE = 16
 ROUNDS = 2
 OFFSETS = (-2, -1, 1, 2)
 _FLUSH_WORDS = 1 << 18
 _POSITIONS = 1 << 15
+_STEP = 512
 
 
 @dataclass
@@ -115,14 +114,15 @@ class WindowNetwork:
         """One step of gradient descent on the given places."""
         inputs, output, bias = self.weights
         hidden, logits = self._forward(around)
-        error = np.exp(logits - logits.max(axis=1, keepdims=True))
-        error /= error.sum(axis=1, keepdims=True)
+        error = np.exp(logits, out=logits)
+        error /= (error @ np.ones(CLASSES, np.float32))[:, None]
         error[np.arange(len(target)), target] -= 1
-        back = (error @ output.T) * (1 - hidden * hidden) * np.float32(rate)
+        back = ((error @ output.T) * (1 - hidden * hidden) * np.float32(rate * 0.1)).ravel()
         output -= np.float32(rate / len(target)) * (hidden.T @ error)
         bias -= np.float32(rate / len(target)) * error.sum(axis=0)
         for place in range(len(OFFSETS)):
-            np.subtract.at(inputs[place], around[place], back * np.float32(0.1))
+            cells = around[place].astype(np.int64)[:, None] * HIDDEN + np.arange(HIDDEN)
+            np.subtract.at(inputs[place].reshape(-1), cells.ravel(), back)  # numpy is fastest on flat arrays here
 
 
 def _numbers(text: str, number: dict[bytes, int]) -> np.ndarray:
@@ -141,24 +141,25 @@ def train_network(documents: DataFrame, vocabulary: Vocabulary, rounds: int = RO
 
         def learn(batches: Iterator[pa.RecordBatch], start=start, rate=0.5 / (turn + 1)) -> Iterator[pa.RecordBatch]:
             own = WindowNetwork(0, [w.copy() for w in start.value])
-            around, target, waiting, seen = [], [], 0, 0
+            texts, waiting, seen = [], 0, 0
 
-            def step() -> None:
-                own.train(np.concatenate(around, axis=1), word_class[np.concatenate(target)], rate)
-                around.clear(), target.clear()
+            def learn_all() -> None:
+                joined = np.concatenate([*texts, np.zeros(2, np.int32)])
+                places = np.flatnonzero(joined)
+                for first in range(0, len(places), _STEP):
+                    at = places[first:first + _STEP]
+                    own.train(np.stack([joined[at + offset] for offset in OFFSETS]), word_class[joined[at]], rate)
 
             for batch in batches:
                 for text in values(batch.column(0)):
                     numbers = _numbers(text or "", shared.value)
-                    at = np.arange(0, len(numbers), STRIDE)
-                    around.append(own.windows(numbers, at))
-                    target.append(numbers[at])
-                    waiting, seen = waiting + len(at), seen + len(at)
-                    if waiting >= 512:
-                        step()
-                        waiting = 0
+                    texts.append(np.pad(numbers, (2, 0)))
+                    waiting, seen = waiting + len(numbers), seen + len(numbers)
+                    if waiting >= _POSITIONS:
+                        learn_all()
+                        texts, waiting = [], 0
             if waiting:
-                step()
+                learn_all()
             packed = np.concatenate([w.ravel() for w in own.weights]) * np.float32(seen)
             yield pa.RecordBatch.from_arrays([pa.array([packed.tobytes()], pa.binary()), pa.array([seen])], ["w", "n"])
 

@@ -83,6 +83,15 @@ def test_network_prefers_word_order_of_the_corpus(spark):
     assert scores[98].n_words == 0 and scores[99].score is None and scores[0].score < 0
 
 
+def test_network_learns_from_every_place(spark):
+    line = "a b c d e f g h i j k l m n o p"
+    documents = spark.createDataFrame([(i, " ".join([line] * 400)) for i in range(8)], "doc_id bigint, text string")
+    vocabulary = lm_scoring.corpus_vocabulary(documents)
+    network = lm_scoring.train_network(documents, vocabulary)
+    n_words, total = lm_scoring.text_score(" ".join([line] * 10), vocabulary, network)
+    assert total / n_words > -1  # a guess among 16 words has -2.8
+
+
 def test_forest_tells_secrets_from_other_codes():
     findings = secret_scan.made_up_findings(3000)
     forest = secret_scan.secret_forest(findings[:2400])
