@@ -1,10 +1,11 @@
 """Licences of files, from their own statements or the nearest directory above.
 
 Every line that speaks of a licence or copyright is compared with licence
-templates by the cosine of their TF-IDF vectors.  Term weights come from all
-such lines of the corpus.  A file whose best line reaches ``min_cosine`` has
-that licence.  Other files inherit from the nearest directory above them that
-has a licence file.
+templates by the cosine of their TF-IDF vectors.  Of the line, the stretch that
+fits a template best counts, so the words around a notice do not matter.  Term
+weights come from the templates, so a notice is judged alike in every corpus.
+A file whose best line reaches ``min_cosine`` has that licence.  Other files
+inherit from the nearest directory above them that has a licence file.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from math import log
+from math import log, sqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,19 +22,19 @@ from pyspark.sql import functions as F
 from fleetlake.llm.common import land, values, words
 
 MIN_COSINE = 0.5
-# Usual notices by SPDX licence identifier.
+# What notices call each licence, by SPDX licence identifier.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-2-Clause": "Licensed under the BSD 2-Clause Simplified License",
-    "BSD-3-Clause": "Licensed under the BSD 3-Clause New or Revised License",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-2.0": "Licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "Subject to the terms of the Mozilla Public License, version 2.0",
+    "Apache-2.0": "Apache License, Version 2.0",
+    "BSD-2-Clause": "BSD 2-Clause License",
+    "BSD-3-Clause": "BSD 3-Clause License",
+    "CC-BY-4.0": "CC BY 4.0",
+    "CC-BY-NC-4.0": "CC BY-NC 4.0",
+    "CC-BY-SA-4.0": "CC BY-SA 4.0",
+    "GPL-2.0": "GNU General Public License, version 2",
+    "GPL-3.0": "GNU General Public License, version 3",
+    "LGPL-3.0": "GNU Lesser General Public License, version 3",
+    "MIT": "MIT License",
+    "MPL-2.0": "Mozilla Public License, version 2.0",
 }
 _KEYWORD = re.compile(r"licen[sc]e|copyright", re.IGNORECASE)
 _LICENCE_FILE = r"(?i)^(licen[sc]e|copying)(\.\w+)?$"
@@ -49,17 +50,58 @@ def statement_lines(text: str) -> Iterator[tuple[int, str]]:
         yield start, text[start:end]
 
 
-def statements(files: DataFrame) -> DataFrame:
-    """``path``, ``start`` and ``terms`` (distinct words) of each line about a licence."""
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(path, start, sorted({w.decode("utf-8", "replace") for w in words(line)}))
-                    for path, text in zip(*map(values, batch.columns), strict=True) for start, line in statement_lines(text or "")]
-            path, start, terms = zip(*rows, strict=True) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(path, pa.string()), pa.array(start, pa.int32()),
-                                              pa.array(terms, pa.list_(pa.string()))], ["path", "start", "terms"])
-
-    return files.select("path", "text").mapInArrow(find, "path string, start int, terms array<string>")
+def _terms(text: str) -> list[bytes]:
+    """Words in order; all forms of "license" are one term."""
+    return [b"license" if word.startswith((b"license", b"licence")) else word for word in words(text)]
+
+
+class Notices:
+    """Templates with squared term weights: the rarer among the templates, the heavier."""
+
+    def __init__(self, templates: dict[str, str], min_cosine: float):
+        self._min_cosine = min_cosine
+        terms = {name: set(_terms(text)) for name, text in sorted(templates.items())}
+        of_term = Counter(term for own in terms.values() for term in own)
+        self._square = {term: (log((1 + len(terms)) / (1 + n)) + 1) ** 2 for term, n in of_term.items()}
+        self._unknown = (log(1 + len(terms)) + 1) ** 2
+        self._templates = []
+        for name, own in terms.items():
+            heaviest = max((self._square[term] for term in own), default=0.0)
+            # Without the terms that set a template apart, "general public" alone would pass for a licence.
+            needed = {term for term in own if self._square[term] == heaviest or term == b"license"}
+            self._templates.append((name, own, needed, sum(self._square[term] for term in own)))
+
+    def best(self, line: str) -> tuple[float, str] | None:
+        """Cosine and name of the template that a stretch of the line fits best, if any fits well enough."""
+        found = _terms(line)
+        present, best = set(found), None
+        for name, own, needed, whole in self._templates:
+            if own and needed <= present:
+                cosine = self._best_stretch(found, own, needed, whole)
+                if cosine >= self._min_cosine and (best is None or cosine > best[0] + 1e-9):
+                    best = cosine, name
+        return best
+
+    def _best_stretch(self, found: list[bytes], own: set[bytes], needed: set[bytes], whole: float) -> float:
+        best, longest = 0.0, whole / max(self._min_cosine, 0.1) ** 2  # beyond it no stretch fits well enough
+        for start, first in enumerate(found):
+            if first not in own:
+                continue
+            seen, shared, square = set(), 0.0, 0.0
+            for at in range(start, len(found)):
+                term = found[at]
+                if term in seen:
+                    continue
+                seen.add(term)
+                weight = self._square.get(term, self._unknown)
+                square += weight
+                if square > longest:
+                    break
+                if term in own:
+                    shared += weight
+                    if needed <= seen:
+                        best = max(best, shared / sqrt(square * whole))
+        return best
 
 
 def own_licences(files: DataFrame, templates: dict[str, str], min_cosine: float) -> DataFrame:
@@ -67,26 +109,20 @@ def own_licences(files: DataFrame, templates: dict[str, str], min_cosine: float)
 
     Of equally good matches the first licence by name is taken.
     """
-    lines = land(statements(files), "statements")
-    terms = {name: {w.decode() for w in words(text)} for name, text in templates.items()}
-    known = sorted(set().union(*terms.values()))
-    # Frequencies are needed for the templates' terms only, a small fixed set.
-    of_term = dict(lines.select(F.explode("terms").alias("term")).where(F.col("term").isin(known))
-                   .groupBy("term").count().toLocalIterator())
-    total = lines.count()
-    weight = {term: log((1 + total) / (1 + of_term.get(term, 0))) + 1 for term in known}
-    unknown = F.lit(float(log(1 + total) + 1) ** 2)
-    squares = F.create_map(*[F.lit(x) for term in known for x in (term, weight[term] ** 2)])
-    square = F.aggregate("terms", F.lit(0.0), lambda s, t: s + F.coalesce(squares[t], F.lit(0.0)))
-    # Words that no template has weigh in once, however many there are, so that surrounding prose does not hide a notice.
-    others = F.when(F.size(F.array_except("terms", F.lit(known))) > 0, unknown).otherwise(F.lit(0.0))
-    matches = [F.struct(
-        (F.aggregate(F.array_intersect("terms", F.lit(sorted(own))), F.lit(0.0), lambda s, t: s + squares[t])
-         / F.sqrt(F.col("square") * F.lit(sum(weight[t] ** 2 for t in own)))).alias("cosine"),
-        F.lit(-i).alias("order"), F.lit(name).alias("licence")) for i, (name, own) in enumerate(sorted(terms.items()))]
-    best = lines.withColumn("square", square + others).withColumn("best", F.array_max(F.array(*matches)))
-    return (best.where(F.col("best.cosine") >= min_cosine).groupBy("path").agg(F.max("best").alias("best"))
-            .select("path", "best.licence", "best.cosine"))
+    notices = Notices(templates, min_cosine)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(path, name, cosine) for path, text in zip(*map(values, batch.columns), strict=True)
+                    for _, line in statement_lines(text or "") for cosine, name in filter(None, [notices.best(line)])]
+            path, name, cosine = zip(*rows, strict=True) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(path, pa.string()), pa.array(name, pa.string()),
+                                              pa.array(cosine, pa.float64())], ["path", "licence", "cosine"])
+
+    stated = files.select("path", "text").mapInArrow(find, "path string, licence string, cosine double")
+    best = stated.groupBy("path", "licence").agg(F.max("cosine").alias("cosine")).groupBy("path").agg(
+        F.min(F.struct((-F.round("cosine", 9)).alias("order"), "licence", "cosine")).alias("best"))
+    return best.select("path", "best.licence", "best.cosine")
 
 
 def licences(files: DataFrame, templates: dict[str, str] = TEMPLATES, min_cosine: float = MIN_COSINE) -> DataFrame:

@@ -48,3 +48,17 @@ def test_licences_are_stated_or_inherited(spark):
     got = {r.path: (r.licence, r.from_directory) for r in licences(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert got == {"a/LICENSE": ("MIT", None), "a/b/c/x.py": ("MIT", "a"), "a/b/own.py": ("Apache-2.0", None),
                    "z/y.py": (None, None), "ab/x.py": (None, None), None: (None, None), "top.py": (None, None)}
+
+
+def test_a_notice_is_found_in_corpora_of_any_size(spark):
+    # Notices made up for the test.
+    notices = {"mit": "Copyright 2024 Jane Doe. Released under the MIT License.",
+               "apache": "// Licensed under the Apache Software License, Version 2.0; see there for the terms",
+               "gpl": "You may copy it under the terms of the GNU General Public License, version 3, or leave it.",
+               "none": "A licence to fish is sold to the general public, released under the terms of version 3 of the rules."}
+    want = {"mit": "MIT", "apache": "Apache-2.0", "gpl": "GPL-3.0", "none": None}
+    for others in (0, 20_000):
+        rows = [*notices.items(), *((f"other/{i}", f"Copyright of number {i}, all rights reserved") for i in range(others))]
+        files = spark.createDataFrame(rows, "path string, text string")
+        got = licences(files).where("path not like 'other/%'").collect()
+        assert {r.path: r.licence for r in got} == want
