@@ -125,18 +125,20 @@ def own_licences(files: DataFrame, templates: dict[str, str], min_cosine: float)
     return best.select("path", "best.licence", "best.cosine")
 
 
-def licences(files: DataFrame, templates: dict[str, str] = TEMPLATES, min_cosine: float = MIN_COSINE) -> DataFrame:
+def licences(files: DataFrame, templates: dict[str, str] = TEMPLATES, min_cosine: float = MIN_COSINE,
+             keep: tuple[str, ...] = ()) -> DataFrame:
     """The licence of every file: ``path``, ``licence``, ``cosine``, ``from_directory``.
 
     ``files`` needs ``path`` (parts joined by ``/``) and ``text``; other
-    columns are ignored.  ``cosine`` is set where the file states its licence
+    columns are ignored, except those in ``keep``, which come first in the
+    result.  ``cosine`` is set where the file states its licence
     itself, ``from_directory`` where it inherits it.  Files without either,
     or without a path, have a null licence.  Repeated paths stay repeated.
     """
     own = land(own_licences(files.where("path is not null"), templates, min_cosine), "licences")
     directory, name = F.regexp_extract("path", r"^(.*)/[^/]*$", 1), F.regexp_extract("path", r"([^/]*)$", 1)
     roots = own.where(name.rlike(_LICENCE_FILE)).groupBy(directory.alias("above")).agg(F.min("licence").alias("inherited"))
-    placed = files.select("path").withColumn("directory", directory)
+    placed = files.select(*keep, "path").withColumn("directory", directory)
     # Each directory is looked up once, however many files it has.
     parts = F.split("directory", "/")
     above = placed.select("directory").distinct().select("directory", F.explode(F.transform(
@@ -144,5 +146,5 @@ def licences(files: DataFrame, templates: dict[str, str] = TEMPLATES, min_cosine
     nearest = above.join(roots, "above").groupBy("directory").agg(
         F.max(F.struct(F.length("above").alias("depth"), "above", "inherited")).alias("nearest"))
     return (placed.join(own, "path", "left").join(nearest, "directory", "left").select(
-        "path", F.coalesce("licence", "nearest.inherited").alias("licence"), "cosine",
+        *keep, "path", F.coalesce("licence", "nearest.inherited").alias("licence"), "cosine",
         F.when(F.col("licence").isNull(), F.col("nearest.above")).alias("from_directory")))
