@@ -4,8 +4,12 @@ Every line that speaks of a licence or copyright is compared with licence
 templates by the cosine of their TF-IDF vectors.  Of the line, the stretch that
 fits a template best counts, so the words around a notice do not matter.  Term
 weights come from the templates, so a notice is judged alike in every corpus.
-A file whose best line reaches ``min_cosine`` has that licence.  Other files
-inherit from the nearest directory above them that has a licence file.
+A file whose best line reaches ``min_cosine`` has that licence.
+
+Whole licence files, and the comments that open other files, are first compared
+with full licence texts; one that fits decides, whatever single lines say.
+Files without any statement inherit from the nearest directory above them that
+has a licence file.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from math import log, sqrt
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,6 +43,10 @@ TEMPLATES = {
 }
 _KEYWORD = re.compile(r"licen[sc]e|copyright", re.IGNORECASE)
 _LICENCE_FILE = r"(?i)^(licen[sc]e|copying)(\.\w+)?$"
+_IS_LICENCE_FILE = re.compile(_LICENCE_FILE)
+_COMMENT = re.compile(r"\s*(?:(?:#|//|/\*|\*|--|;|%|<!--).*)?(?:\n|$)")
+_TEXTS = Path(__file__).with_name("licence_texts")
+MIN_TEXT_COSINE = 0.9
 
 
 def statement_lines(text: str) -> Iterator[tuple[int, str]]:
@@ -104,24 +113,70 @@ class Notices:
         return best
 
 
+def opening_comment(text: str) -> str:
+    """The comment lines that a source file starts with."""
+    end = 0
+    while end < len(text) and (line := _COMMENT.match(text, end)):
+        end = line.end()
+    return text[:end]
+
+
+class LicenceTexts:
+    """Full licence texts as TF-IDF vectors of word pairs."""
+
+    def __init__(self, texts: dict[str, str]):
+        counts = {name: self._pairs(text) for name, text in sorted(texts.items())}
+        of_pair = Counter(pair for own in counts.values() for pair in own)
+        self._weight = {pair: log((1 + len(counts)) / (1 + n)) + 1 for pair, n in of_pair.items()}
+        self._vectors = {name: self._vector(own) for name, own in counts.items()}
+
+    @staticmethod
+    def _pairs(text: str) -> Counter[tuple[bytes, bytes]]:
+        found = _terms(text)
+        return Counter(zip(found, found[1:]))
+
+    def _vector(self, counts: Counter) -> dict[tuple[bytes, bytes], float]:
+        """Of unit length; pairs that no licence has weigh 1 each."""
+        weighted = {pair: n * self._weight.get(pair, 1.0) for pair, n in counts.items()}
+        length = sqrt(sum(w * w for w in weighted.values())) or 1.0
+        return {pair: w / length for pair, w in weighted.items()}
+
+    def best(self, text: str) -> tuple[float, str] | None:
+        """Cosine and name of the licence whose text this is, if it is one."""
+        vector = self._vector(self._pairs(text))
+        cosine, name = max((sum(w * vector.get(pair, 0.0) for pair, w in own.items()), name) for name, own in self._vectors.items())
+        return (cosine, name) if cosine >= MIN_TEXT_COSINE else None
+
+
 def own_licences(files: DataFrame, templates: dict[str, str], min_cosine: float) -> DataFrame:
     """``path``, ``licence`` and ``cosine`` of the files that state a licence themselves.
 
-    Of equally good matches the first licence by name is taken.
+    A full licence text goes before notices.  Of equally good matches the first
+    licence by name is taken.
     """
     notices = Notices(templates, min_cosine)
+    texts = LicenceTexts({file.stem: file.read_text() for file in _TEXTS.glob("*.txt")})
+
+    def stated_in(path: str, text: str) -> list[tuple[str, str, float, bool]]:
+        if not _KEYWORD.search(text):
+            return []
+        whole = text if _IS_LICENCE_FILE.match(path.rpartition("/")[2]) else opening_comment(text)
+        if _KEYWORD.search(whole) and (found := texts.best(whole)):
+            return [(path, found[1], found[0], True)]
+        return [(path, name, cosine, False) for _, line in statement_lines(text)
+                for cosine, name in filter(None, [notices.best(line)])]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(path, name, cosine) for path, text in zip(*map(values, batch.columns), strict=True)
-                    for _, line in statement_lines(text or "") for cosine, name in filter(None, [notices.best(line)])]
-            path, name, cosine = zip(*rows, strict=True) if rows else ((), (), ())
+            rows = [row for path, text in zip(*map(values, batch.columns), strict=True) for row in stated_in(path, text or "")]
+            path, name, cosine, full = zip(*rows, strict=True) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(path, pa.string()), pa.array(name, pa.string()),
-                                              pa.array(cosine, pa.float64())], ["path", "licence", "cosine"])
+                                              pa.array(cosine, pa.float64()), pa.array(full, pa.bool_())],
+                                             ["path", "licence", "cosine", "full"])
 
-    stated = files.select("path", "text").mapInArrow(find, "path string, licence string, cosine double")
-    best = stated.groupBy("path", "licence").agg(F.max("cosine").alias("cosine")).groupBy("path").agg(
-        F.min(F.struct((-F.round("cosine", 9)).alias("order"), "licence", "cosine")).alias("best"))
+    stated = files.select("path", "text").mapInArrow(find, "path string, licence string, cosine double, full boolean")
+    best = stated.groupBy("path").agg(F.min(F.struct(
+        (~F.col("full")).alias("notice"), (-F.round("cosine", 9)).alias("order"), "licence", "cosine")).alias("best"))
     return best.select("path", "best.licence", "best.cosine")
 
 

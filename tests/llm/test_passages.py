@@ -1,7 +1,9 @@
 """Repeated passages, benchmark passages and licences."""
 
 import random
+from pathlib import Path
 
+from fleetlake.llm import license_scan
 from fleetlake.llm.decontamination import contaminated, edit_distance_within, without_benchmark
 from fleetlake.llm.license_scan import licences
 from fleetlake.llm.substring_dedup import repeated_spans, without_spans
@@ -62,3 +64,14 @@ def test_a_notice_is_found_in_corpora_of_any_size(spark):
         files = spark.createDataFrame(rows, "path string, text string")
         got = licences(files).where("path not like 'other/%'").collect()
         assert {r.path: r.licence for r in got} == want
+
+
+def test_full_licence_texts_are_told_apart(spark):
+    texts = {file.stem: file.read_text() for file in Path(license_scan.__file__).with_name("licence_texts").glob("*.txt")}
+    rows = [(f"{name}/LICENSE", text.replace("<year>", "2024").replace("<copyright holder>", "Jane Doe")) for name, text in texts.items()]
+    rows += [(f"{name}/code.c", "int x;") for name in texts]
+    header = "".join(f"// {line}\n" for line in texts["BSD-3-Clause"].splitlines())
+    rows += [("header.c", header + "\nint x;\n")]
+    got = {r.path: r.licence for r in licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert len(texts) == 10
+    assert got == {path: path.split("/")[0] for path, _ in rows[:-1]} | {"header.c": "BSD-3-Clause"}
