@@ -1,6 +1,7 @@
 """Secrets in texts: candidates by pattern, false positives removed by a random forest.
 
-A candidate is an unbroken run of at least 12 key characters with a digit.
+A candidate is an unbroken run of at least 12 key characters with a digit, or
+any value that is given to a credential word, as in ``password = "..."``.
 The forest sees its length, its letters (variety, and how often neighbouring
 characters change kind), how much of it is spelled by words of the text around
 it, the words before it, and the path of its document.  It is trained from labelled
@@ -31,6 +32,8 @@ _AROUND = 400
 # Words that introduce credentials, words that introduce other codes, and path parts of generated or sample files.
 CREDENTIAL_WORDS = {"token", "secret", "password", "passwd", "pwd", "key", "apikey", "auth", "bearer", "credential", "private"}
 OTHER_WORDS = {"commit", "checksum", "sha", "md", "digest", "hash", "uuid", "revision", "version", "id", "file", "page", "build"}
+_CREDENTIAL = re.compile(r"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?i:%s)[\"'`]?[ \t]*:?$" % "|".join(sorted(CREDENTIAL_WORDS)))
+_VALUE = re.compile(r"""[:=](?![=])[ \t]*(?=(?:"([^"\n]+)"|'([^'\n]+)'|`([^`\n]+)`|([^\s"'`]*[^\s"'`.,;:)\]}])))""")
 SAMPLE_PATHS = {"test", "tests", "example", "examples", "docs", "lock", "fixtures"}
 TREES = 40
 DEPTH = 8
@@ -57,7 +60,8 @@ def features(text: str, start: int, end: int, path: str) -> list[float]:
     near = set(_WORD.findall(before)) | set(re.findall(r"[a-z]+", before)[-3:])
     return [
         float(size), -sum(n / size * log2(n / size) for n in Counter(found).values()),
-        sum(a != b for a, b in zip(kinds, kinds[1:])) / (size - 1), kinds.count("0") / size, kinds.count("A") / size,
+        sum(a != b for a, b in zip(kinds, kinds[1:])) / max(size - 1, 1), kinds.count("0") / size, kinds.count("A") / size,
+        kinds.count("-") / size, float(any(c in "<>{}()[]" for c in found)),
         float(all(c in "0123456789abcdefABCDEF" for c in found)),
         sum(len(word) for word in _WORD.findall(found.lower()) if word in around or len(word) > 5) / size,
         float(bool(near & CREDENTIAL_WORDS)), float(bool(near & OTHER_WORDS)),
@@ -128,12 +132,19 @@ def made_up_findings(count: int = 3000) -> list[Finding]:
         secret = bool(i % 2)
         if secret:
             code = letters(str(rng.choice([hexadecimal, mixed, mixed + "+/"])), size - 1) + letters("0123456789", 1)
+            if i % 8 == 1:  # a password: a word with digits and marks
+                code = prose[0].title()[int(rng.integers(2)):] + prose[1] + letters("0123456789", int(rng.integers(1, 5)))
+                code = code[-int(rng.integers(7, 15)):] + letters("!#%&*?+-_.", int(rng.integers(0, 3))) + letters("!?*#", 1)
             lead = f"{rng.choice(names)}{rng.choice([' = ', '=', ': '])}{rng.choice(['', chr(34), chr(39)])}"
         else:
             code = [letters("0123456789", int(rng.integers(12, 20))), letters(hexadecimal, size),
                     "-".join(letters(hexadecimal, n) for n in (8, 4, 4, 4, 12)), "-".join([*prose[:3], letters("0123456789", 4)]),
                     "2" + letters("0123456789", 3) + "-01-02T10-20-30", f"{prose[0]}_{prose[1]}_{prose[2]}_{i}"][i // 2 % 6]
             lead = str(rng.choice([f"{rng.choice(others)} ", f"{rng.choice(others)}: ", ""]))
+            if i % 8 == 0:  # what credential words are given in code and prose that hides or only describes them
+                code = [prose[0], f"<{prose[0]}>", f"${{{prose[0].upper()}}}", f"{prose[0]}.{prose[1]}({prose[2]})",
+                        f"{prose[0]}_{prose[1]}", prose[0].title()][i // 8 % 6]
+                lead = f"{rng.choice(names)}{rng.choice([' = ', '=', ': '])}"
         if rng.random() < 0.15:
             lead, code = lead.upper(), code.upper()
         before = " ".join(prose[:8]) + " " + lead
@@ -149,14 +160,29 @@ def secret_forest(findings: Iterable[Finding]) -> Forest:
     return Forest(np.array([features(f.text, f.start, f.end, f.path) for f in taken]), np.array([f.secret for f in taken]))
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Places of all candidates, in order; they may overlap."""
+    places = {m.span() for m in _CANDIDATE.finditer(text)}
+    for m in _VALUE.finditer(text):
+        if _CREDENTIAL.search(text[max(0, m.start() - _NEAR):m.start()]):
+            places.add(m.span(m.lastindex))
+    return sorted(places)
+
+
 def secrets_in(forest: Forest, text: str, path: str) -> list[dict]:
-    """Start, end and probability of every secret in a text, in order."""
-    places = [m.span() for m in _CANDIDATE.finditer(text)]
+    """Start, end and probability of every secret in a text, in order; overlapping ones are joined."""
+    places = candidates(text)
     if not places:
         return []
     chances = forest.probability(np.array([features(text, start, end, path) for start, end in places]))
-    return [{"start": start, "end": end, "probability": float(p)}
-            for (start, end), p in zip(places, chances, strict=True) if p >= 0.5]
+    found: list[dict] = []
+    for (start, end), p in zip(places, chances.tolist(), strict=True):
+        if p >= 0.5 and found and start < found[-1]["end"]:
+            found[-1]["end"] = max(end, found[-1]["end"])
+            found[-1]["probability"] = max(p, found[-1]["probability"])
+        elif p >= 0.5:
+            found.append({"start": start, "end": end, "probability": p})
+    return found
 
 
 def secrets(documents: DataFrame, path: str = "source", findings: Iterable[Finding] | None = None) -> DataFrame:

@@ -105,3 +105,13 @@ def test_secrets_are_redacted_and_nothing_else(spark):
     documents = spark.createDataFrame(rows, "doc_id bigint, text string, source string, n_chars bigint")
     got = {r.doc_id: r.text for r in secret_scan.without_secrets(documents).collect()}
     assert got == {1: 'use token = "<secret>" now', 2: None, 3: "card 4068516892505468 here", 4: ""}
+
+
+def test_short_passwords_are_found_after_credential_words():
+    forest = secret_scan.secret_forest(secret_scan.made_up_findings())
+    # Passwords made up for the test.
+    for text, secret in [('login with password = "hunter2!" today', "hunter2!"), ("db_password: s3cr3t#9\nhost: a", "s3cr3t#9"),
+                         ('{"user": "ann", "password": "Blue7?sky"}', "Blue7?sky"), ("the password: required for all users", None),
+                         ("password = <password>", None), ("monkey: tree42!", None)]:
+        found = [text[s["start"]:s["end"]] for s in secret_scan.secrets_in(forest, text, "src/main")]
+        assert found == ([secret] if secret else []), text
