@@ -36,7 +36,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # A run of blanks with the characters after it; control characters that Python alone calls blank count as characters.
 RUNS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 _SPLIT = regex.compile(SPLIT_PATTERN)
-_CACHED = 1 << 18
+_CACHED = 3 << 16
 _CACHED_CHARS = 64
 _NEVER = 1 << 40
 _NONE, _START = -2, -1

@@ -1,7 +1,8 @@
 """Which tokens of two tokenizers stand for the same bytes of a text.
 
 Both tokenizers cut a text into byte ranges.  For each token start, an as-of
-merge keyed by document finds the token of the other side that covers it.
+merge, keyed by the document and the place in it, finds the token of the other
+side that covers it.
 Both directions together give all overlapping pairs.  Where two overlapping
 tokens end together, a *group* ends: the shortest stretch that both sides cover
 with whole tokens.
@@ -29,7 +30,7 @@ from fleetlake.llm.common import land, table, values
 from fleetlake.llm.prefix_bpe import PrefixBpe, read_tokenizer
 
 PIECES_FILE = "piece_bpe_32k.model"
-_TOKENS_AT_ONCE = 1 << 18
+_TOKENS_AT_ONCE = 1 << 16
 _ALIGNED = ("doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes")
 
 
@@ -71,19 +72,20 @@ class TokenizerPair:
         return np.frombuffer(self._bpe.encode(whole), "<i4"), np.array(pieces, np.int32)
 
 
-def covering(tokens: pd.DataFrame, others: pd.DataFrame) -> np.ndarray:
-    """For each token the row number of the other side's token that covers its start.
+def covering(tokens: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each token the number of the other side's token that covers its start.
 
-    Rows are tokens with ``document`` and ``start``.  Starts rise over all
-    documents, and both sides cover the same bytes of each document.
+    Tokens are given by their starts, which rise over all documents, so a start
+    is also the key of its document: both sides cover the same bytes of each.
     """
-    return pd.merge_asof(tokens, others.assign(row=np.arange(len(others))), on="start", by="document")["row"].to_numpy()
+    return pd.merge_asof(pd.DataFrame({"start": tokens}), pd.DataFrame({"start": others, "row": np.arange(len(others), dtype=np.int32)}),
+                         on="start")["row"].to_numpy()
 
 
-def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of tokens that share bytes, as row numbers of both sides: one of the two starts inside the other."""
+def overlaps(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of tokens that share bytes, as numbers of both sides: one of the two starts inside the other."""
     of_a, of_b = covering(a, b), covering(b, a)
-    later = np.flatnonzero(a["start"].to_numpy()[of_b] != b["start"].to_numpy())  # equal starts are found from both sides
+    later = np.flatnonzero(a[of_b] != b)  # equal starts are found from both sides
     return np.concatenate((np.arange(len(a)), of_b[later])), np.concatenate((of_a, later))
 
 
@@ -92,9 +94,7 @@ def _aligned(pair: TokenizerPair, documents: list[tuple[int | None, np.ndarray,
     bounds = [np.cumsum([0, *(len(document[side]) for document in documents)]) for side in (1, 2)]
     ids = [np.concatenate([document[side] for document in documents]) for side in (1, 2)]
     ends = [np.cumsum(sizes[numbers]) for sizes, numbers in zip(pair.sizes, ids)]
-    tokens = [pd.DataFrame({"document": np.repeat(np.arange(len(documents)), np.diff(bound)),
-                            "start": np.concatenate(([0], end))[:-1]}) for bound, end in zip(bounds, ends)]
-    found = overlaps(*tokens)
+    found = overlaps(*(end - sizes[numbers] for sizes, numbers, end in zip(pair.sizes, ids, ends)))
     together = ends[0][found[0]] == ends[1][found[1]]
 
     def lists(bound: np.ndarray, numbers: np.ndarray) -> pa.ListArray:

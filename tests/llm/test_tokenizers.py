@@ -106,12 +106,10 @@ def test_alignment_equals_borders_that_both_sides_share(spark, spec, pair):
     assert ta.alignment_summary(ta.align_documents(docs.limit(0), pair)).count() == 0
 
 
-def test_overlaps_hold_every_pair_that_shares_bytes(pair):
-    import pandas as pd
+def test_overlaps_hold_every_pair_that_shares_bytes():
     rng = random.Random(2)
     cuts = [sorted({0, *rng.sample(range(1, 60), 25)}) for _ in range(2)]
-    sides = [pd.DataFrame({"document": 0, "start": cut}) for cut in cuts]
     ends = [[*cut[1:], 60] for cut in cuts]
     want = {(i, j) for i, s in enumerate(cuts[0]) for j, t in enumerate(cuts[1]) if max(s, t) < min(ends[0][i], ends[1][j])}
-    found = list(zip(*(side.tolist() for side in ta.overlaps(*sides))))
+    found = list(zip(*(side.tolist() for side in ta.overlaps(*map(np.array, cuts)))))
     assert len(found) == len(want) and set(found) == want
