@@ -94,13 +94,18 @@ def fuel_readings(telemetry: DataFrame) -> DataFrame:
             .where(F.col("fuel_level").isNotNull()))
 
 
-_READING_ORDER = ["t", "id", "fuel_level", "address", "latitude", "longitude"]
+# Order of a vehicle's readings of one instant.
+READING_TIES = ("id", "fuel_level", "address", "latitude", "longitude")
 
 
 def fuel_theft_detections(readings: DataFrame, drop: int = FUEL_DROP,
                           window_seconds: int = FUEL_WINDOW_SECONDS,
-                          chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """Readings that fire the fuel rule (columns of :func:`fuel_readings`)."""
+                          chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+                          ties: tuple[str, ...] = READING_TIES) -> DataFrame:
+    """Readings that fire the fuel rule (columns of :func:`fuel_readings`).
+
+    ``ties`` names the columns that order readings of one instant.
+    """
     if chunk_seconds < window_seconds:
         raise ValueError("chunk_seconds must be at least window_seconds")
     span = F.lit(window_seconds * MICROS)
@@ -120,7 +125,8 @@ def fuel_theft_detections(readings: DataFrame, drop: int = FUEL_DROP,
     # Anchor (role 2): the latest reading at least five minutes before the
     # chunk starts -- the previous chunk's latest settled reading if any,
     # else the latest reading of any chunk before that.
-    key = F.struct("t", "id", "fuel_level")
+    names = list(dict.fromkeys(["t", *ties, "fuel_level"]))
+    key = F.struct(*names)
     summary = r.groupBy("device_id", "chunk").agg(
         F.max_by(key, key).alias("last"),
         F.max_by(key, F.when(settled, key)).alias("settled"),
@@ -132,11 +138,10 @@ def fuel_theft_detections(readings: DataFrame, drop: int = FUEL_DROP,
     )
     anchors = (summary.select("device_id", "chunk", anchor.alias("a"))
                .where(F.col("a").isNotNull())
-               .select("device_id", "chunk", "a.t", "a.id", "a.fuel_level",
-                       F.lit(2).alias("role")))
+               .select("device_id", "chunk", *[f"a.{name}" for name in names], F.lit(2).alias("role")))
 
     rows = own_and_halo.unionByName(anchors, allowMissingColumns=True)
-    w = Window.partitionBy("device_id", "chunk").orderBy(*_READING_ORDER)
+    w = Window.partitionBy("device_id", "chunk").orderBy("t", *ties)
     by_time = (Window.partitionBy("device_id", "chunk").orderBy("t")
                .rangeBetween(Window.unboundedPreceding, -window_seconds * MICROS))
     judged = (rows

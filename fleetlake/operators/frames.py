@@ -19,7 +19,7 @@ def frame_columns(telemetry: DataFrame, *extra: str) -> DataFrame:
     Known leaf names: ignition, located, latitude, longitude, address,
     odometer, fuel_used, fuel_level, throttle, received, tenant_id,
     device_text, timestamp_text, altitude, speed, course, fingerprint (of
-    the whole frame).
+    the whole frame).  Other names are columns that are kept as they are.
     """
     leaves = {
         "ignition": F.col("ignition.status"),
@@ -45,7 +45,7 @@ def frame_columns(telemetry: DataFrame, *extra: str) -> DataFrame:
         device_id(F.col("attributes.deviceId")).alias("device_id"),
         device_time(F.col("timestamp")).alias("ts"),
     ]
-    cols += [leaves[name].alias(name) for name in extra]
+    cols += [leaves.get(name, F.col(name)).alias(name) for name in extra]
     return telemetry.select(*cols)
 
 

@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators import events as ev
-from fleetlake.operators import frames_table, quality, reports, routes, store
+from fleetlake.operators import (alert_context, frames_table, meetings, percentiles, places, quality, reports, routes,
+                                 store)
+from fleetlake.operators import similar_tracks as tracks_alike
 from fleetlake.operators import journeys as jr
 from fleetlake.operators.chunks import session_chunk_seconds
 from fleetlake.operators.journey_steps import frame_steps, journey_tracks as tracks
@@ -243,3 +245,42 @@ def journey_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The driven track of every journey and its length by GPS."""
     telemetry = _telemetry(spark, tables_dir)
     return tracks(jr.journey_frames(telemetry), chunk_seconds_for(telemetry))
+
+
+# -- places, tracks and meetings ---------------------------------------------------
+
+def recurring_vehicle_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes that a vehicle drives repeatedly but that have no known label."""
+    return places.recurring_routes(read_table(spark, tables_dir, JOURNEY_RECORDS))
+
+
+def parking_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places where the journeys of the fleet regularly end."""
+    return places.parking_places(_journeys(_telemetry(spark, tables_dir)))
+
+
+def vehicle_meetings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of vehicles that met apart from all others, per day."""
+    return meetings.vehicle_meetings(usable_frames(_telemetry(spark, tables_dir), "latitude", "longitude"))
+
+
+def similar_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every journey the journey of another vehicle that took most nearly the same way."""
+    telemetry = _telemetry(spark, tables_dir)
+    return tracks_alike.similar_tracks(tracks_alike.journey_cells(jr.journey_frames(telemetry), chunk_seconds_for(telemetry)))
+
+
+def alerts_with_latest_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored alerts with what their vehicle last reported at that moment."""
+    telemetry = _telemetry(spark, tables_dir)
+    return alert_context.alerts_with_latest_frame(
+        read_table(spark, tables_dir, EVENT_RECORDS), usable_frames(telemetry, *alert_context.FRAME_VALUES), chunk_seconds_for(telemetry))
+
+
+def delay_speed_percentiles(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store daily sketches of delay and speed per fleet; return percentiles per day and over all days."""
+    store_dir = os.path.join(output_folder(spark, "delay_speed_percentiles", output_dir), "sketches")
+    frames = usable_frames(_telemetry(spark, tables_dir), "received", "speed", "tenant_id")
+    percentiles.daily_sketches(frames).write.mode("errorifexists").parquet(store_dir)
+    daily = spark.read.parquet(store_dir)
+    return percentiles.percentiles(daily.unionByName(percentiles.whole_history(daily)))

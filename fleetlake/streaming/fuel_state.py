@@ -5,11 +5,10 @@ before its newest one.  A baseline older than that has been used up, so the
 batch rule (:func:`fleetlake.operators.events.fuel_theft_detections`) over
 the carry and the new readings finds the alerts of the whole history.
 
-A reading is *late* when an earlier record holds a later reading of its
-vehicle.  Late readings raise no alert and are reported once per value: the
-values of all readings are kept, by day of the reading, because a value may
-be produced again at any later time.  Repeated values that are not late need
-no care, as they can never fire.
+Readings of one instant stay in stream order.  Only the first of them can
+fire, so no later record takes an alert back.  Late readings (see
+:mod:`fleetlake.streaming.ordering`) raise no alert and are reported once per
+value.
 
 A batch publishes its carry, with its number, after everything else is
 written.  A replayed batch finds either the carry it started from or its own
@@ -22,42 +21,20 @@ import json
 import os
 import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.parsing import utc_date
-from fleetlake.operators.chunks import DEFAULT_CHUNK_SECONDS, chunk_of
 from fleetlake.operators.events import FUEL_WINDOW_SECONDS, fuel_theft_detections
 from fleetlake.sources.versioned import read_marker, write_marker
+from fleetlake.streaming.ordering import (POSITION, first_of_each_value, remember_values, split_late, values_folder,
+                                          without_known_values)
 
-READING_SCHEMA = ("device_id bigint, id bigint, ts timestamp, fuel_level int, address string, "
-                  "latitude double, longitude double")
-VALUE_SCHEMA = "value_hash string, batch bigint, day date"
+READING_SCHEMA = ("device_id bigint, id bigint, ts timestamp, fuel_level int, address string, latitude double, "
+                  "longitude double, timestamp timestamp, partition int, offset bigint")
 # Name of the file that holds the last finished batch and the folder of its carry.
 CARRY_MARKER = "_CARRY"
 
 
-def split_late(readings: DataFrame, carry: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(readings in time, late readings), both with ``newest_ts`` of the vehicle's earlier records.
-
-    Readings are walked in stream order within (vehicle, hour of the record);
-    earlier hours and the carry arrive as one time per vehicle and hour.
-    """
-    slotted = readings.withColumn("slot", chunk_of(F.col("timestamp"), DEFAULT_CHUNK_SECONDS))
-    newest = (slotted.select("device_id", "slot", "ts")
-              .unionByName(carry.select("device_id", F.lit(-2 ** 62).cast("bigint").alias("slot"), "ts"))
-              .groupBy("device_id", "slot").agg(F.max("ts").alias("ts")))
-    by_slot = Window.partitionBy("device_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    before = newest.select("device_id", "slot", F.max("ts").over(by_slot).alias("slot_newest"))
-    in_slot = (Window.partitionBy("device_id", "slot").orderBy("timestamp", "partition", "offset")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    marked = (slotted.join(before, ["device_id", "slot"])
-              .withColumn("newest_ts", F.greatest("slot_newest", F.max("ts").over(in_slot)))
-              .drop("slot", "slot_newest"))
-    late = F.coalesce(F.col("ts") < F.col("newest_ts"), F.lit(False))
-    return marked.where(~late), marked.where(late)
-
-
 def next_carry(readings: DataFrame) -> DataFrame:
     """The readings that later ones may still be compared with."""
     newest = readings.groupBy("device_id").agg(F.max("ts").alias("newest"))
@@ -77,24 +54,15 @@ def fuel_batch(readings: DataFrame, batch_id: int, state_dir: str, write) -> Non
         return
     carry = (spark.read.schema(READING_SCHEMA).parquet(os.path.join(state_dir, published["carry"])) if published
              else spark.createDataFrame([], READING_SCHEMA))
-    position = F.struct("timestamp", "partition", "offset")
-    once = readings.groupBy("value_hash").agg(
-        F.min_by(F.struct(*[c for c in readings.columns if c != "value_hash"]), position).alias("r"))
-    once = once.select("value_hash", "r.*").persist()
-    in_time, late = split_late(once, carry)
+    once = first_of_each_value(readings).persist()
+    in_time, late = split_late(once, carry, "ts")
     columns = carry.columns
     known = in_time.select(*columns, F.lit(False).alias("carried")).unionByName(
         carry.withColumn("carried", F.lit(True))).persist()
 
-    values_dir = os.path.join(state_dir, "values")
-    days = [r.day for r in late.select(utc_date(F.col("ts")).alias("day")).distinct().collect()]
-    if published and days:
-        earlier = (spark.read.schema(VALUE_SCHEMA).parquet(values_dir)
-                   .where(F.col("day").isin(days) & (F.col("batch") < batch_id)))
-        late = late.join(earlier, "value_hash", "left_anti")
-    write(fuel_theft_detections(known).where(~F.col("carried")).select(*columns), late)
-    (once.select("value_hash", F.lit(batch_id).cast("bigint").alias("batch"), utc_date(F.col("ts")).alias("day"))
-     .write.mode("append").partitionBy("day").parquet(values_dir))
+    late = without_known_values(late, batch_id, values_folder(state_dir), first=not published)
+    write(fuel_theft_detections(known, ties=POSITION).where(~F.col("carried")).select(*columns), late)
+    remember_values(once, batch_id, values_folder(state_dir))
     folder = f"carry-{batch_id}-{uuid.uuid4().hex}"
     next_carry(known.drop("carried")).write.parquet(os.path.join(state_dir, folder))
     write_marker(spark, state_dir, CARRY_MARKER, json.dumps({"batch": batch_id, "carry": folder}))

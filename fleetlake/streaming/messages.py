@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
-from fleetlake.sources.dumps import is_frame, parse_frame, sole_object, utf8_text
-from fleetlake.schemas import CORRUPT_COLUMN
+from fleetlake.sources.dumps import parsed_frames, utf8_text
 from fleetlake.sources.paths import is_file
 from fleetlake.sources.tables import utc_timestamps
 
@@ -66,14 +65,7 @@ def message_stream(spark: SparkSession, source: str, path: str | None = None,
 def decode_messages(records: DataFrame) -> DataFrame:
     """Records with ``text`` (decoded value), ``frame``, ``decodable`` and ``value_hash``."""
     text = F.when(F.col("value").isNotNull(), utf8_text(F.col("value")))
-    parsed = records.select(*RECORD_KEYS, "timestamp", text.alias("text"), F.sha2("value", 256).alias("value_hash")).select(
-        "*", parse_frame(F.col("text")).alias("parsed"), sole_object(F.col("text")).alias("object"))
-    return parsed.select(
-        *RECORD_KEYS, "timestamp", "text",
-        F.col("parsed").dropFields(CORRUPT_COLUMN).alias("frame"),
-        is_frame("parsed", "object").alias("decodable"),
-        "value_hash",
-    )
+    return parsed_frames(records.select(*RECORD_KEYS, "timestamp", text.alias("text"), F.sha2("value", 256).alias("value_hash")))
 
 
 def undecodable(decoded: DataFrame) -> DataFrame:

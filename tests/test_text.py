@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.repair import repair_bytes_text
 from fleetlake.plans import text_jobs
+from fleetlake.plans.incremental import JOURNEY_SCHEMA
 from fleetlake.sources.dumps import decode_lines, frames_of, quarantined_lines
 
 
@@ -67,9 +68,9 @@ def brute_force_leaves(objects):
 
 
 def test_infer_json_schema_matches_a_walk_of_the_objects(spark, tmp_path, monkeypatch):
-    objects = [{"a": 1, "b": {"c": True, "d": 1.5}, "s": "x"}, {"a": 2.5, "b": {"c": False}},
+    objects = [{"twice": 2}, {"a": 1, "b": {"c": True, "d": 1.5}, "s": "x"}, {"a": 2.5, "b": {"c": False}},
                {"s": 5, "n": None, "sensors": {"k1": {"status": True}}}]
-    lines = [json.dumps(o).encode() for o in objects] + [b"not json", b"", b"[1]"]
+    lines = [json.dumps(o).encode() for o in objects] + [b"not json", b"", b"[1]", b'{"twice": 1, "twice": 2}']
     table = tmp_path / "tables"
     table.mkdir()
     lines_df(spark, lines).write.parquet(str(table / "telemetry_lines.parquet"))
@@ -83,20 +84,20 @@ def test_batch_load_twice_adds_nothing(spark, sf001, scratch_dir):
 
     from fleetlake.plans import jobs
     from fleetlake.sources.tables import read_table
-    from fleetlake.sources.versioned import read_versioned
+    from fleetlake.sources.daily import read_days
     model = jobs.fitted_route_model(spark, sf001, None)
     lines = read_table(spark, sf001, "telemetry_lines")
     first = text_jobs.batch_load(lines, model, scratch_dir).count()
 
     def rows():
         tables = {t: spark.read.parquet(os.path.join(scratch_dir, t)) for t in ["events", "quarantine"]}
-        tables["journeys"] = read_versioned(spark, os.path.join(scratch_dir, "journeys"))
+        tables["journeys"] = read_days(spark, os.path.join(scratch_dir, "journeys"), JOURNEY_SCHEMA)
         return {t: df.count() for t, df in tables.items()}
 
     sizes = rows()
     second = text_jobs.batch_load(lines, model, scratch_dir).count()
     assert first == second and sizes == rows() and sizes["quarantine"] > 0
-    stored = read_versioned(spark, os.path.join(scratch_dir, "journeys"))
+    stored = read_days(spark, os.path.join(scratch_dir, "journeys"), JOURNEY_SCHEMA)
     assert stored.where("start_location_address IS NULL").count() == 0
 
 
@@ -119,7 +120,8 @@ def test_json_files_strict_and_permissive(spark, tmp_path):
 
 @pytest.mark.parametrize("line,is_frame", [
     ('{"id": 1}', True), ('{"id": 1, "version": null}', True), ('{"id": 1} rest', False), ('{"id": 1}{"id": 2}', False),
-    ("{'id': 1}", False), ('{"attributes": {"deviceId": 123}}', False), ('{"gnss": {"altitude": "NaN"}}', False), ("[1]", False)])
+    ("{'id': 1}", False), ('{"attributes": {"deviceId": 123}}', False), ('{"gnss": {"altitude": "NaN"}}', False), ("[1]", False), ('{"id": 1, "id": 2, "x": {"a": 1, "a": 2}}', True),
+    ('{"id": 1},{"id": 2}', False)])
 def test_only_one_whole_object_of_the_declared_types_is_a_frame(spark, line, is_frame):
     from fleetlake.sources.dumps import decode_lines
     row = decode_lines(spark.createDataFrame([(1, bytearray(line.encode()))], "n int, line binary"), ["n"]).first()
@@ -128,7 +130,28 @@ def test_only_one_whole_object_of_the_declared_types_is_a_frame(spark, line, is_
 
 def test_long_integers_are_integers(spark):
     lines = spark.createDataFrame([('{"a": 12345678901234567890, "b": 13424.0, "c": 5}',)], "value string")
-    types, cached = text_jobs.json_leaf_types(lines)
+    types = text_jobs.json_leaf_types(lines)
     assert {r.path: r.type for r in types.collect()} == {"a": "bigint", "b": "double", "c": "bigint"}
-    for df in cached:
-        df.unpersist()
+
+
+def test_a_second_dump_adds_all_its_distinct_alerts_and_leaves_other_days_alone(spark, sf001, scratch_dir):
+    import os
+
+    from fleetlake.plans import jobs
+    from fleetlake.sources.versioned import read_marker
+    model = jobs.fitted_route_model(spark, sf001, None)
+
+    def line(day, version):  # made-up frames that share id, vehicle and time
+        return json.dumps({"id": 1, "version": version, "timestamp": f"2023-03-0{day}T10:00:00Z", "attributes": {"deviceId": str(day)},
+                           "can": {"vehicle": {"pedals": {"throttle": {"level": 30}}}}, "ignition": {"status": True},
+                           "gnss": {"address": "a", "coordinate": {"lat": 40.0, "lng": -3.0}}}).encode()
+
+    def stored_days():
+        return json.loads(read_marker(spark, os.path.join(scratch_dir, "journeys"), "_DAYS"))
+
+    text_jobs.batch_load(lines_df(spark, [line(1, "x"), line(2, "x")]), model, scratch_dir)
+    before = stored_days()
+    text_jobs.batch_load(lines_df(spark, [line(2, "x"), line(2, "y"), line(2, "y")]), model, scratch_dir)
+    events = spark.read.parquet(os.path.join(scratch_dir, "events"))
+    assert sorted(r.created.day for r in events.collect()) == [1, 2, 2]
+    assert stored_days()["2023-03-01"] == before["2023-03-01"] and stored_days()["2023-03-02"] != before["2023-03-02"]
