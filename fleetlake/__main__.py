@@ -25,6 +25,14 @@ JOBS = {
     "journey_tracks": jobs.journey_tracks,
     "event_store_rebuild": jobs.event_store_rebuild,
     "split_counts": jobs.split_counts,
+    "recurring_vehicle_routes": jobs.recurring_vehicle_routes,
+    "parking_places": jobs.parking_places,
+    "vehicle_meetings": jobs.vehicle_meetings,
+    "similar_tracks": jobs.similar_tracks,
+    "alerts_with_latest_frame": jobs.alerts_with_latest_frame,
+    "delay_speed_percentiles": jobs.delay_speed_percentiles,
+    "stream_fleet_activity_job": streams.stream_fleet_activity_job,
+    "stream_journeys_job": streams.stream_journeys_job,
     "throttle_events": jobs.throttle_events,
     "fuel_theft_batch": jobs.fuel_theft_batch,
     "quarantine_bad_frames": jobs.quarantine_bad_frames,

@@ -2,10 +2,12 @@
 
 import pytest
 
-from fleetlake.operators import frames_table, quality, reports, routes, store
+from fleetlake.operators import alert_context, frames_table, meetings, quality, reports, routes, store
 from fleetlake.operators import events as ev
 from fleetlake.operators import journeys as jr
+from fleetlake.operators.frames import usable_frames
 from fleetlake.plans import incremental, jobs
+from fleetlake.sources.tables import read_table
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
 
 CASES = {
@@ -24,6 +26,8 @@ CASES = {
     "counter_resets": (jobs.counter_resets, quality.COUNTER_RESETS_SQL),
     "daily_device_report": (jobs.daily_device_report, reports.DAILY_DEVICE_REPORT_SQL),
     "journey_event_counts": (jobs.journey_event_counts, reports.JOURNEY_EVENT_COUNTS_SQL),
+    "alerts_with_latest_frame": (jobs.alerts_with_latest_frame, alert_context.ALERTS_WITH_LATEST_FRAME_SQL),
+    "vehicle_meetings": (jobs.vehicle_meetings, meetings.VEHICLE_MEETINGS_SQL),
     "route_label_summary": (jobs.route_label_summary, reports.ROUTE_LABEL_SUMMARY_SQL),
 }
 
@@ -52,7 +56,7 @@ def test_incremental_loads_match_reference_sql(spark, data_root, scratch_dir):
     assert got == want, diff(got, want)
 
 
-@pytest.mark.parametrize("name", ["journeys", "fuel_theft_batch", "counter_resets"])
+@pytest.mark.parametrize("name", ["journeys", "fuel_theft_batch", "counter_resets", "alerts_with_latest_frame"])
 def test_short_chunks_give_the_same_rows(spark, sf001, name):
     from fleetlake.operators.chunks import CHUNK_SECONDS_CONF
     job, sql = CASES[name]
@@ -76,3 +80,24 @@ def test_days_are_utc_whatever_the_session_zone(spark, sf001, name):
         spark.conf.set("spark.sql.session.timeZone", zone)
     want = rows_of_sql(duck(sf001), sql)
     assert got == want, diff(got, want)
+
+
+def test_percentiles_are_within_one_percent_of_the_ranks(spark, sf001, scratch_dir):
+    rows = jobs.delay_speed_percentiles(spark, sf001, output_dir=scratch_dir).collect()
+    telemetry = read_table(spark, sf001, "telemetry")
+    values = {}
+    for r in usable_frames(telemetry, "tenant_id", "received", "speed").collect():
+        for day in (r.ts.date(), None):
+            delays, speeds, frames = values.setdefault((r.tenant_id, day), ([], [], []))
+            frames.append(1)
+            delays += [] if r.received is None else [(r.received - r.ts).total_seconds()]
+            speeds += [] if r.speed is None else [r.speed]
+    assert len(rows) == len(values)
+    for r in rows:
+        delays, speeds, frames = values[r.tenant_id, r.day]
+        assert r.frames == len(frames)
+        for own, share, value in ((delays, 0.5, r.delay_p50), (delays, 0.95, r.delay_p95), (speeds, 0.5, r.speed_p50), (speeds, 0.95, r.speed_p95)):
+            assert (value is None) == (not own)
+            if own:
+                assert sum(v <= value for v in own) >= (share - 0.01) * len(own) - 1
+                assert sum(v >= value for v in own) >= (0.99 - share) * len(own) - 1

@@ -90,3 +90,12 @@ def test_a_later_day_is_loaded_into_an_existing_store_after_a_stop(spark, scratc
     out = incremental.journeys_incremental_run(spark, telemetry(spark, [*rows, third]), scratch_dir).collect()
     assert sorted((r.device_id, r.distance) for r in out) == [(2, 0), (1100000000000000001, 50)]
     assert [r.id for r in incremental.dropped_frames(spark, scratch_dir).collect()] == [99]
+
+
+def test_rows_that_arrive_after_their_day_was_loaded_extend_the_journey(spark, scratch_dir):
+    rows = [frame(i + 1, i, odometer=100 + 10 * i) for i in range(4)]
+    assert incremental.journeys_incremental_run(spark, telemetry(spark, rows[:2]), scratch_dir).first().distance == 10
+    grown = telemetry(spark, [rows[3], *rows[:2], frame(9, 0, second=30, odometer=0)])
+    assert incremental.journeys_incremental_run(spark, grown, scratch_dir).first().distance == 30
+    assert [(r.id, r.load) for r in incremental.dropped_frames(spark, scratch_dir).collect()] == [(9, "2023-03-01")]
+    assert incremental.journeys_incremental_run(spark, grown, scratch_dir).first().distance == 30
