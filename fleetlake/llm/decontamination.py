@@ -8,8 +8,9 @@ smallest edit distance between the item and any part of the text around the
 piece, computed with Myers' bit-parallel recurrence: one column of the
 distance table per character, held in two integers.
 
-Items and texts are compared as lower-case words joined by single blanks, so
-case, punctuation and layout do not count as edits.
+Items and texts are compared as lower-case words with single blanks between
+and around them, so case, punctuation and layout do not count as edits, and an
+item is not found inside a word.
 """
 
 from __future__ import annotations
@@ -24,13 +25,16 @@ from pyspark.sql import functions as F
 from fleetlake.llm.common import table, values, words
 
 EDIT_SHARE = 0.05
+# Benchmarks are sent to every task, so their texts may have this many bytes at most.
+MAX_BENCHMARK_BYTES = 64 << 20
 _MATCHES = "array<struct<item_id: bigint, distance: int, first_word: int>>"
 _MATCHES_ARROW = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32()), ("first_word", pa.int32())]))
 
 
 def normalised(text: str) -> str:
-    """Words joined by single blanks, one character per UTF-8 byte."""
-    return b" ".join(words(text)).decode("latin-1")
+    """Words with single blanks between and around them, one character per UTF-8 byte; empty without words."""
+    found = words(text)
+    return b" ".join([b"", *found, b""]).decode("latin-1") if found else ""
 
 
 def edit_distance_within(item: str, text: str) -> int:
@@ -59,7 +63,7 @@ class PassageFinder:
     """
 
     def __init__(self, items: list[tuple[int | None, str]], edit_share: float = EDIT_SHARE):
-        self._items = [(item_id, text, int(len(text) * edit_share)) for item_id, text in items if text]
+        self._items = [(item_id, text, int((len(text) - 2) * edit_share)) for item_id, text in items if text]
         self._automaton = None
 
     def __getstate__(self):
@@ -106,8 +110,12 @@ def benchmark_finder(benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> Pa
     """A finder for the items of ``benchmark`` (``item_id``, ``text``).
 
     The items are collected: test sets are small, fixed collections that do
-    not grow with the corpus.
+    not grow with the corpus.  One that is larger than ``MAX_BENCHMARK_BYTES``
+    is refused; its parts can be searched for one after the other.
     """
+    size = benchmark.select("text").distinct().agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    if size > MAX_BENCHMARK_BYTES:
+        raise ValueError(f"the benchmark has {size} bytes of text; search for at most {MAX_BENCHMARK_BYTES} at a time")
     rows = benchmark.select("item_id", "text").distinct().orderBy("item_id", "text").toLocalIterator()
     return PassageFinder([(row.item_id, normalised(row.text or "")) for row in rows], edit_share)
 

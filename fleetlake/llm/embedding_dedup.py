@@ -94,8 +94,9 @@ def near_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
 
     ``embeddings`` needs ``vec_id``, ``embedding`` and ``label``; other columns
     are ignored.  Rows without label or vec_id, and vectors that are null,
-    zero, of unusual length or hold null or non-finite numbers, link with
-    nothing.  Repeated rows stay repeated and count as one vector.
+    zero or hold null or non-finite numbers, link with nothing.  Vectors of
+    different lengths do not link either.  Repeated rows stay repeated and count
+    as one vector.
     ``component_id`` is the smallest vec_id that links lead to, and the vector
     with that id is the one to keep.
     """
@@ -110,27 +111,34 @@ def near_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
                         F.lit(True).alias("kept"))
     if usual is None:
         return alone
-    compared = distinct.where(F.size("embedding") == usual["size"])
-    sample = compared.select("embedding").orderBy("vector").limit(SAMPLE).toArrow()["embedding"].combine_chunks()
+    sample = distinct.where(F.size("embedding") == usual["size"]).select("embedding").orderBy("vector").limit(SAMPLE).toArrow()["embedding"].combine_chunks()
     centres = spherical_centres(unit_rows(sample), max(1, int(usual["count"] ** 0.5 / 4)))
+    compared = distinct.withColumn("size", F.size("embedding"))
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
-                row, cell, is_home = visited_cells(unit_rows(part.column("embedding")), centres, min_cosine)
-                yield pa.RecordBatch.from_arrays([*part.take(pa.array(row)).columns, pa.array(cell), pa.array(is_home)],
-                                                 [*part.schema.names, "cell", "is_home"])
-
-    visiting = land(compared.select("first_id", "copies", "label", "embedding").mapInArrow(
-        visits, "first_id bigint, copies bigint, label int, embedding array<float>, cell bigint, is_home boolean"), "cells")
-    tiles = visiting.groupBy("label", "cell").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    tiled = visiting.join(tiles, ["label", "cell"]).withColumn("tile", F.pmod(F.xxhash64("first_id"), "tiles").cast("int"))
+                some = batch.slice(at, 1024)
+                sizes = some.column("size").to_numpy()
+                for size in np.unique(sizes):
+                    part = some.filter(pa.array(sizes == size))
+                    vectors = unit_rows(part.column("embedding"))
+                    # Zeros at the end change no cosine, so vectors of every length have their place among the centres.
+                    longer = max(size, centres.shape[1])
+                    row, cell, is_home = visited_cells(*(np.pad(x, ((0, 0), (0, longer - x.shape[1]))) for x in (vectors, centres)), min_cosine)
+                    yield pa.RecordBatch.from_arrays([*part.take(pa.array(row)).columns, pa.array(cell), pa.array(is_home)],
+                                                     [*part.schema.names, "cell", "is_home"])
+
+    visiting = land(compared.select("first_id", "copies", "label", "size", "embedding").mapInArrow(
+        visits, "first_id bigint, copies bigint, label int, size int, embedding array<float>, cell bigint, is_home boolean"), "cells")
+    place = ["label", "size", "cell"]  # only vectors of one length are compared
+    tiles = visiting.groupBy(*place).agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
+    tiled = visiting.join(tiles, place).withColumn("tile", F.pmod(F.xxhash64("first_id"), "tiles").cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    columns = ["label", "cell", "first_id", "copies", "embedding"]
+    columns = [*place, "first_id", "copies", "embedding"]
     members = tiled.select(*columns, F.lit(False).alias("is_home"), F.col("tile").alias("a"), every.alias("b"))
     homes = tiled.where("is_home").select(*columns, "is_home", every.alias("a"), F.col("tile").alias("b"))
-    links = land(members.unionByName(homes).groupBy("label", "cell", "a", "b").applyInArrow(
+    links = land(members.unionByName(homes).groupBy(*place, "a", "b").applyInArrow(
         _compare(min_cosine), "id bigint, links bigint, joined bigint"), "links")
     groups = connected_components(links.select(F.col("id").alias("a"), F.col("joined").alias("b")))
     of_vector = (distinct.join(links.groupBy("id").agg(F.sum("links").alias("links")), F.col("first_id") == F.col("id"), "left")

@@ -17,8 +17,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from importlib import resources
 from math import log, sqrt
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,10 +42,10 @@ TEMPLATES = {
     "MPL-2.0": "Mozilla Public License, version 2.0",
 }
 _KEYWORD = re.compile(r"licen[sc]e|copyright", re.IGNORECASE)
-_LICENCE_FILE = r"(?i)^(licen[sc]e|copying)(\.\w+)?$"
+_LICENCE_FILE = r"(?i)^(un)?(licen[sc]e|copying)([-.]\w+)*$"
 _IS_LICENCE_FILE = re.compile(_LICENCE_FILE)
+_BLOCK_COMMENT = re.compile(r"\s*(?:/\*.*?\*/|<!--.*?-->|\"{3}.*?\"{3}|'{3}.*?'{3})", re.DOTALL)
 _COMMENT = re.compile(r"\s*(?:(?:#|//|/\*|\*|--|;|%|<!--).*)?(?:\n|$)")
-_TEXTS = Path(__file__).with_name("licence_texts")
 MIN_TEXT_COSINE = 0.9
 
 
@@ -114,10 +114,10 @@ class Notices:
 
 
 def opening_comment(text: str) -> str:
-    """The comment lines that a source file starts with."""
+    """The comments that a source file starts with: lines, blocks and docstrings."""
     end = 0
-    while end < len(text) and (line := _COMMENT.match(text, end)):
-        end = line.end()
+    while end < len(text) and (part := _BLOCK_COMMENT.match(text, end) or _COMMENT.match(text, end)):
+        end = part.end()
     return text[:end]
 
 
@@ -148,6 +148,12 @@ class LicenceTexts:
         return (cosine, name) if cosine >= MIN_TEXT_COSINE else None
 
 
+def licence_texts() -> dict[str, str]:
+    """The full texts that come with this package, also from a zip file, by licence identifier."""
+    folder = resources.files(__package__) / "licence_texts"
+    return {file.name.removesuffix(".txt"): file.read_text() for file in folder.iterdir() if file.name.endswith(".txt")}
+
+
 def own_licences(files: DataFrame, templates: dict[str, str], min_cosine: float) -> DataFrame:
     """``path``, ``licence`` and ``cosine`` of the files that state a licence themselves.
 
@@ -155,7 +161,7 @@ def own_licences(files: DataFrame, templates: dict[str, str], min_cosine: float)
     licence by name is taken.
     """
     notices = Notices(templates, min_cosine)
-    texts = LicenceTexts({file.stem: file.read_text() for file in _TEXTS.glob("*.txt")})
+    texts = LicenceTexts(licence_texts())
 
     def stated_in(path: str, text: str) -> list[tuple[str, str, float, bool]]:
         if not _KEYWORD.search(text):

@@ -1,7 +1,8 @@
 """Secrets in texts: candidates by pattern, false positives removed by a random forest.
 
-A candidate is an unbroken run of at least 12 key characters with a digit, or
-any value that is given to a credential word, as in ``password = "..."``.
+A candidate is an unbroken run of at least 12 key characters with a digit, any
+value that is given to a credential word, as in ``password = "..."``, or the
+password in a web address.
 The forest sees its length, its letters (variety, and how often neighbouring
 characters change kind), how much of it is spelled by words of the text around
 it, the words before it, and the path of its document.  It is trained from labelled
@@ -14,8 +15,9 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from itertools import islice
+from heapq import nsmallest
 from math import log2
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,9 @@ CREDENTIAL_WORDS = {"token", "secret", "password", "passwd", "pwd", "key", "apik
 OTHER_WORDS = {"commit", "checksum", "sha", "md", "digest", "hash", "uuid", "revision", "version", "id", "file", "page", "build"}
 _CREDENTIAL = re.compile(r"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?i:%s)[\"'`]?[ \t]*:?$" % "|".join(sorted(CREDENTIAL_WORDS)))
 _VALUE = re.compile(r"""[:=](?![=])[ \t]*(?=(?:"([^"\n]+)"|'([^'\n]+)'|`([^`\n]+)`|([^\s"'`]*[^\s"'`.,;:)\]}])))""")
+_IN_ADDRESS = re.compile(r"://[^\s:/@]+:([^\s@/]+)@")
+# How the tokens of widely used services begin.
+TOKEN_PREFIXES = ("AKIA", "AIza", "ghp_", "gho_", "github_pat_", "glpat-", "sk_live_", "xoxb-", "xoxp-")
 SAMPLE_PATHS = {"test", "tests", "example", "examples", "docs", "lock", "fixtures"}
 TREES = 40
 DEPTH = 8
@@ -65,6 +70,8 @@ def features(text: str, start: int, end: int, path: str) -> list[float]:
         float(all(c in "0123456789abcdefABCDEF" for c in found)),
         sum(len(word) for word in _WORD.findall(found.lower()) if word in around or len(word) > 5) / size,
         float(bool(near & CREDENTIAL_WORDS)), float(bool(near & OTHER_WORDS)),
+        float(found.startswith(TOKEN_PREFIXES)), float(bool(re.search(r"://[^\s:/@]+:$", before))), found.count(" ") / size,
+        float(bool(near & set(_WORD.findall(found.lower())) & CREDENTIAL_WORDS)),
         float(bool(re.search(r"[:=]\s*[\"'`]?$", before))), float(bool(set(_WORD.findall(path.lower())) & SAMPLE_PATHS))]
 
 
@@ -136,6 +143,13 @@ def made_up_findings(count: int = 3000) -> list[Finding]:
                 code = prose[0].title()[int(rng.integers(2)):] + prose[1] + letters("0123456789", int(rng.integers(1, 5)))
                 code = code[-int(rng.integers(7, 15)):] + letters("!#%&*?+-_.", int(rng.integers(0, 3))) + letters("!?*#", 1)
             lead = f"{rng.choice(names)}{rng.choice([' = ', '=', ': '])}{rng.choice(['', chr(34), chr(39)])}"
+            if i % 16 == 3:  # a token whose beginning names its service, anywhere
+                code = str(rng.choice(TOKEN_PREFIXES)) + letters(mixed, 30) + "7"
+                lead = str(rng.choice(["", f"{rng.choice(others)} ", lead]))
+            elif i % 16 == 5:  # a password in a web address
+                lead, code = f"{prose[4]}://{prose[5]}:", code[:int(rng.integers(6, 20))].replace("/", "x")
+            elif i % 16 == 7:  # a quoted passphrase
+                lead, code = f"{rng.choice(names)} = {chr(34)}", " ".join(prose[:int(rng.integers(3, 6))])
         else:
             code = [letters("0123456789", int(rng.integers(12, 20))), letters(hexadecimal, size),
                     "-".join(letters(hexadecimal, n) for n in (8, 4, 4, 4, 12)), "-".join([*prose[:3], letters("0123456789", 4)]),
@@ -143,7 +157,8 @@ def made_up_findings(count: int = 3000) -> list[Finding]:
             lead = str(rng.choice([f"{rng.choice(others)} ", f"{rng.choice(others)}: ", ""]))
             if i % 8 == 0:  # what credential words are given in code and prose that hides or only describes them
                 code = [prose[0], f"<{prose[0]}>", f"${{{prose[0].upper()}}}", f"{prose[0]}.{prose[1]}({prose[2]})",
-                        f"{prose[0]}_{prose[1]}", prose[0].title()][i // 8 % 6]
+                        f"{prose[0]}_{prose[1]}", prose[0].title(),
+                        f"{prose[0]}_{prose[1]}_{rng.choice(names)}_{i % 10}"][i // 8 % 7]
                 lead = f"{rng.choice(names)}{rng.choice([' = ', '=', ': '])}"
         if rng.random() < 0.15:
             lead, code = lead.upper(), code.upper()
@@ -154,15 +169,16 @@ def made_up_findings(count: int = 3000) -> list[Finding]:
     return findings
 
 
-def secret_forest(findings: Iterable[Finding]) -> Forest:
-    """Forest trained from labelled findings, of which the first ``MAX_FINDINGS`` count."""
-    taken = list(islice(findings, MAX_FINDINGS))
+def secret_forest(findings: Iterable[Finding], max_findings: int = MAX_FINDINGS) -> Forest:
+    """Forest trained from labelled findings; of more than ``max_findings`` a sample counts, drawn by checksum in any order."""
+    taken = nsmallest(max_findings, findings, key=lambda f: (crc32(f"{f.start} {f.text}".encode()), f.start, f.text))
     return Forest(np.array([features(f.text, f.start, f.end, f.path) for f in taken]), np.array([f.secret for f in taken]))
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
     """Places of all candidates, in order; they may overlap."""
     places = {m.span() for m in _CANDIDATE.finditer(text)}
+    places |= {m.span(1) for m in _IN_ADDRESS.finditer(text)}
     for m in _VALUE.finditer(text):
         if _CREDENTIAL.search(text[max(0, m.start() - _NEAR):m.start()]):
             places.add(m.span(m.lastindex))
@@ -203,7 +219,7 @@ def secrets(documents: DataFrame, path: str = "source", findings: Iterable[Findi
 
 
 def without_secrets(documents: DataFrame, path: str = "source", findings: Iterable[Finding] | None = None) -> DataFrame:
-    """``documents`` with every secret in ``text`` replaced by ``<secret>``, and ``n_chars`` counted anew.
+    """``documents`` with every secret in ``text`` replaced by ``<secret>``, and ``n_chars``, if there, counted anew.
 
     All rows and columns are kept; null texts stay null.
     """
@@ -222,6 +238,8 @@ def without_secrets(documents: DataFrame, path: str = "source", findings: Iterab
 
     # Called nondeterministic so that Spark redacts once, though the result is used twice.
     redacted = documents.withColumn("text", redact.asNondeterministic()("text", F.col(path).cast("string")))
+    if "n_chars" not in documents.columns:
+        return redacted
     return redacted.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
 
 

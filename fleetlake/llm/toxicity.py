@@ -104,11 +104,11 @@ def toxicity_model(documents: DataFrame, labels: DataFrame,
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); null labels are skipped,
     and a document with both labels counts as toxic.  Null and empty texts get
     the score of no evidence.  Without examples of both classes every text
-    scores ``unlearned``; by default 0.5 or, with one class only, that class's
+    scores ``unlearned``; by default 0 or, with one class only, that class's
     label.
     """
     def constant(classes: list[int]) -> Callable[[Column], Column]:
-        score = unlearned if unlearned is not None else float(classes[0]) if classes else 0.5
+        score = unlearned if unlearned is not None else float(classes[0]) if classes else 0.0
         return lambda text: F.lit(score)
 
     labelled = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(
@@ -147,7 +147,10 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 from a score of 0.5) of every document row."""
+    """``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 from a score of 0.5) of every document row.
+
+    Repeated rows stay repeated and get the same score each.
+    """
     score = toxicity_model(documents, labels.where(~is_held_out(F.col("doc_id"))))
     return (documents.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"),
                              score(F.col("text")).alias("score"))

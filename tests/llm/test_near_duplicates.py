@@ -71,12 +71,13 @@ def test_near_vectors_match_all_cosines(spark, copies):
     vectors = [(base[i % 30] + rng.standard_normal(8) * 0.08).astype(np.float32).tolist() for i in range(150)]
     rows = [(i, v, i % 30 % 2) for i, v in enumerate(vectors)]
     rows += [(1000 + i, vectors[0], 0) for i in range(copies)]
+    short = [(3000, [1.0, 2.0], 0), (3001, [1.01, 2.0], 0), (3002, [2.0, -1.0], 0), (3003, [1.0, 2.0] + [0.0] * 6, 0), (3004, [1.0, 2.0] + [0.0] * 9, 0)]
     odd = [(2000, None, 0), (2001, [0.0] * 8, 0), (2002, [float("nan")] * 8, 0), (2003, vectors[0], None), (2004, [None] * 8, 0)]
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(
-        spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<float>, label int")).collect()}
+        spark.createDataFrame(rows + short + odd, "vec_id bigint, embedding array<float>, label int")).collect()}
     unit = {i: np.array(v, float) / np.linalg.norm(np.array(v, float)) for i, v, _ in rows}
     label = {i: g for i, _, g in rows}
     linked = {(a, b) for a in unit for b in unit if a != b and label[a] == label[b] and unit[a] @ unit[b] >= 0.98}
     group = groups_of(list(unit), lambda a, b: (a, b) in linked)
     assert got == {i: (sum(a == i for a, _ in linked), group[i], group[i] == i) for i in unit} | {
-        i: (0, i, True) for i, _, _ in odd}
+        i: (0, i, True) for i, _, _ in odd + short} | {3000: (1, 3000, True), 3001: (1, 3000, False)}

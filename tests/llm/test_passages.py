@@ -1,8 +1,12 @@
 """Repeated passages, benchmark passages and licences."""
 
 import random
+import subprocess
+import sys
+import zipfile
 from pathlib import Path
 
+import fleetlake
 from fleetlake.llm import license_scan
 from fleetlake.llm.decontamination import contaminated, edit_distance_within, without_benchmark
 from fleetlake.llm.license_scan import licences
@@ -33,6 +37,12 @@ def test_edited_benchmark_items_are_found(spark):
     assert contaminated(documents, benchmark.limit(0)).count() == 0
 
 
+def test_items_are_not_found_inside_words(spark):
+    documents = spark.createDataFrame([(1, "The party starts."), (2, "Modern art, of course."), (3, "art"), (4, "")], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, "Art")], "item_id bigint, text string")
+    assert sorted((r.doc_id, r.first_word) for r in contaminated(documents, benchmark).collect()) == [(2, 1), (3, 0)]
+
+
 def test_repeats_are_removed_after_their_first_place(spark):
     passage = "This passage has more than eight words and appears in several places. Short one. It then goes on for another eight words or so."
     rows = [(1, f"First text. {passage}"), (2, f"Other words. {passage}\nShort one."), (3, "Short one."), (4, None), (5, "")]
@@ -67,11 +77,23 @@ def test_a_notice_is_found_in_corpora_of_any_size(spark):
 
 
 def test_full_licence_texts_are_told_apart(spark):
-    texts = {file.stem: file.read_text() for file in Path(license_scan.__file__).with_name("licence_texts").glob("*.txt")}
+    texts = license_scan.licence_texts()
     rows = [(f"{name}/LICENSE", text.replace("<year>", "2024").replace("<copyright holder>", "Jane Doe")) for name, text in texts.items()]
     rows += [(f"{name}/code.c", "int x;") for name in texts]
     header = "".join(f"// {line}\n" for line in texts["BSD-3-Clause"].splitlines())
-    rows += [("header.c", header + "\nint x;\n")]
+    rows += [("header.c", header + "\nint x;\n"), ("block.c", f"/*\n{texts['BSD-3-Clause']}*/\nint x;\n"),
+             ("doc/x.py", f'#!/usr/bin/python\n"""{texts["MIT"]}"""\nx = 1\n'), ("two/LICENSE-MIT", "MIT License"), ("two/x.c", "int x;")]
     got = {r.path: r.licence for r in licences(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert len(texts) == 10
-    assert got == {path: path.split("/")[0] for path, _ in rows[:-1]} | {"header.c": "BSD-3-Clause"}
+    assert got == {path: path.split("/")[0] for path, _ in rows[:-5]} | {
+        "header.c": "BSD-3-Clause", "block.c": "BSD-3-Clause", "doc/x.py": "MIT", "two/LICENSE-MIT": "MIT", "two/x.c": "MIT"}
+
+
+def test_licence_texts_are_found_in_a_zip(tmp_path):
+    package = Path(fleetlake.__file__).parent
+    with zipfile.ZipFile(tmp_path / "fleetlake.zip", "w") as archive:
+        for file in package.rglob("*.*"):
+            archive.write(file, file.relative_to(package.parent))
+    code = "from fleetlake.llm import license_scan as s; print(s.__file__, len(s.licence_texts()))"
+    out = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env={"PYTHONPATH": str(tmp_path / "fleetlake.zip")}, capture_output=True, text=True)
+    assert "fleetlake.zip" in out.stdout and out.stdout.split()[-1] == "10", out.stderr

@@ -59,7 +59,7 @@ def test_toxicity_is_recognised_on_unseen_documents(spark):
     unseen = [r for r in got if r.held_out and r.doc_id < 600]
     assert len(got) == 601 and len(unseen) > 80
     assert all(r.predicted == (r.doc_id % 3 == 0) for r in unseen)
-    assert toxicity.toxicity_scores(documents, labels.limit(0)).where("score = 0.5").count() == 601
+    assert toxicity.toxicity_scores(documents, labels.limit(0)).where("score = 0 and predicted = 0").count() == 601
 
 
 def test_documents_stay_without_examples_of_both_classes(spark):
@@ -99,11 +99,19 @@ def test_forest_tells_secrets_from_other_codes():
     assert np.mean(right) > 0.95
 
 
+def test_sorted_findings_train_on_both_classes():
+    findings = sorted(secret_scan.made_up_findings(3000), key=lambda f: f.secret)
+    forest = secret_scan.secret_forest(findings, max_findings=1000)
+    right = [(len(secret_scan.secrets_in(forest, f.text, f.path)) > 0) == f.secret for f in findings[::7]]
+    assert np.mean(right) > 0.9
+
+
 def test_secrets_are_redacted_and_nothing_else(spark):
     key = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"  # made up for the test
     rows = [(1, f'use token = "{key}" now', "a", 0), (2, None, "a", 0), (3, "card 4068516892505468 here", None, 0), (4, "", "a", 0)]
     documents = spark.createDataFrame(rows, "doc_id bigint, text string, source string, n_chars bigint")
     got = {r.doc_id: r.text for r in secret_scan.without_secrets(documents).collect()}
+    assert secret_scan.without_secrets(documents.drop("n_chars")).columns == ["doc_id", "text", "source"]
     assert got == {1: 'use token = "<secret>" now', 2: None, 3: "card 4068516892505468 here", 4: ""}
 
 
@@ -112,6 +120,8 @@ def test_short_passwords_are_found_after_credential_words():
     # Passwords made up for the test.
     for text, secret in [('login with password = "hunter2!" today', "hunter2!"), ("db_password: s3cr3t#9\nhost: a", "s3cr3t#9"),
                          ('{"user": "ann", "password": "Blue7?sky"}', "Blue7?sky"), ("the password: required for all users", None),
-                         ("password = <password>", None), ("monkey: tree42!", None)]:
+                         ("clone with ghp_x8Kd02mLq9ZtR4vB7nYc1WfH6sJp3EaU5gTo and go", "ghp_x8Kd02mLq9ZtR4vB7nYc1WfH6sJp3EaU5gTo"),
+                         ("db = postgres://ann:tr33h0use!@db.example/x", "tr33h0use!"), ('password = "correct horse battery staple"', "correct horse battery staple"),
+                         ("token: next_page_token_2", None), ("password = <password>", None), ("monkey: tree42!", None)]:
         found = [text[s["start"]:s["end"]] for s in secret_scan.secrets_in(forest, text, "src/main")]
         assert found == ([secret] if secret else []), text
