@@ -2,13 +2,18 @@
 
 A small network sees the two words on each side of a masked word and predicts
 it.  It is trained in numpy: every partition of the corpus trains a copy on
-all words of its documents, and the copies are averaged, for a few rounds.  A document's score is its pseudo-likelihood: the log-probabilities of
-all its words, each predicted from both sides, summed and also divided by
-their number.
-
-The network predicts one of 64 word classes: the most frequent words have a
-class each, and the others share classes by frequency.  Within a class, words
-are as likely as their counts in the whole corpus say.
+all words of its documents, and the copies are averaged, for a few rounds.  A
+document's score is its pseudo-likelihood: the log-probabilities of all its
+words, each predicted from both sides, summed and also divided by their number.
+
+A word is predicted in steps.  The first step chooses among 64 classes: the most
+frequent words have a class each, and the others share classes by frequency.
+Each further step chooses one of 16 parts of what is left, until one word
+remains.  All steps depend on the words around, so two rare words of one class
+differ by how well they fit their place.
+
+Every word that occurs at least ``MIN_COUNT`` times in the corpus is known.  The
+rarer ones count as one word that is as likely as the mean of them.
 """
 
 from __future__ import annotations
@@ -24,9 +29,10 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.common import land, table, values, words
 
-VOCABULARY = 16_384
+MIN_COUNT = 20
 CLASSES = 64
 OWN_CLASS = 44
+PARTS = 16
 HIDDEN = 16
 ROUNDS = 2
 OFFSETS = (-2, -1, 1, 2)
@@ -37,11 +43,21 @@ _STEP = 512
 
 @dataclass
 class Vocabulary:
-    """Word numbers (0: none, 1: any word not listed), and each number's class and log share of it."""
+    """Word numbers (0: none, 1: any rare word), and how each number is predicted.
+
+    ``word_class`` is the first choice.  ``node`` and ``part`` have a column for
+    each further choice: the network's node that makes it (-1: none is left) and
+    the part chosen.  ``log_share`` is the rest: what a rare word is of all.
+    ``class_count`` and ``part_count`` count the words below each choice.
+    """
 
     number: dict[bytes, int]
     word_class: np.ndarray
+    node: np.ndarray
+    part: np.ndarray
     log_share: np.ndarray
+    class_count: np.ndarray
+    part_count: np.ndarray
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,33 +76,65 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield counted()
 
 
-def corpus_vocabulary(documents: DataFrame, size: int = VOCABULARY) -> Vocabulary:
-    """The most frequent words of all documents, with the counts of the rest as a whole."""
+def corpus_vocabulary(documents: DataFrame, min_count: int = MIN_COUNT) -> Vocabulary:
+    """The words that all documents together hold at least ``min_count`` times, with the rest as one word."""
     counts = land(documents.select("text").mapInArrow(_count_words, "word binary, n bigint")
                   .groupBy("word").agg(F.sum("n").alias("n")), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(size).collect()
-    listed = np.array([row.n for row in top], float)
-    unlisted = max(total - listed.sum(), 1.0)
-    n = np.concatenate(([0.0, unlisted], listed))
-    word_class = np.full(len(n), CLASSES - 1)
-    bands = CLASSES - 1 - OWN_CLASS
+    known = counts.where(F.col("n") >= min_count).orderBy(F.desc("n"), "word").toArrow()
+    listed = known["n"].to_numpy().astype(float)
+    n = np.concatenate(([0.0, max(total - listed.sum(), 1.0)], listed))
     rank = np.arange(len(listed))
-    word_class[2:] = np.where(rank < OWN_CLASS, rank, OWN_CLASS + np.minimum(
-        np.log2(np.maximum(rank / OWN_CLASS, 1)) / np.log2(max(size / OWN_CLASS, 2)) * bands, bands - 1).astype(int))
-    share = n / np.maximum(np.bincount(word_class, n, CLASSES)[word_class], 1)
-    share[1] /= max(distinct - len(listed), 1)  # an unlisted word is as likely as the mean of them
-    return Vocabulary({bytes(row.word): i + 2 for i, row in enumerate(top)}, word_class, np.log(np.maximum(share, 1e-12)))
+    bands = CLASSES - 1 - OWN_CLASS
+    band = np.log(np.maximum(rank / OWN_CLASS, 1)) / np.log(max(len(listed) / OWN_CLASS, 2)) * bands
+    word_class = np.concatenate(([CLASSES - 1] * 2, np.where(
+        rank < OWN_CLASS, rank, OWN_CLASS + np.minimum(band, bands - 1).astype(int))))
+    node, part, part_count = _choices(word_class, n)
+    log_share = np.zeros(len(n))
+    log_share[1] = -np.log(max(distinct - len(listed), 1))
+    return Vocabulary({word: i + 2 for i, word in enumerate(known["word"].to_pylist())}, word_class, node, part, log_share,
+                      np.bincount(word_class, n, CLASSES), part_count)
+
+
+def _choices(word_class: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Nodes and parts that lead from each word's class to the word, and the count below each part."""
+    first = np.searchsorted(word_class[2:], word_class) + 2  # the words of a class are neighbours
+    place = np.where(word_class == CLASSES - 1, 0, np.arange(len(n)) - first)
+    size = np.bincount(word_class)[word_class]
+    columns, nodes = [], 0
+    reach = 1
+    while (size > reach).any():
+        open_words = size > reach
+        group = np.stack((word_class, place // (reach * PARTS)))
+        _, numbers = np.unique(group[:, open_words], axis=1, return_inverse=True)
+        node = np.full(len(n), -1)
+        node[open_words] = nodes + numbers.ravel()
+        columns.append((node, place // reach % PARTS))
+        nodes, reach = node.max() + 1, reach * PARTS
+    if not columns:
+        return np.full((len(n), 0), -1), np.zeros((len(n), 0), int), np.zeros((0, PARTS))
+    node, part = (np.stack(column, axis=1) for column in zip(*columns))
+    below = np.zeros((nodes, PARTS))
+    np.add.at(below, (node[node >= 0], part[node >= 0]), np.repeat(n[:, None], node.shape[1], axis=1)[node >= 0])
+    return node, part, below
 
 
 class WindowNetwork:
-    """Weights: an input row per word for each place in the window, and an output layer over classes."""
+    """Weights: an input row per word, an output layer over classes, and one over parts for each further choice.
+
+    Fixed signs tell the places of the window apart.  Untrained, the network
+    predicts words by their counts.
+    """
 
-    def __init__(self, words_known: int, weights: list[np.ndarray] | None = None):
+    def __init__(self, vocabulary: Vocabulary, weights: list[np.ndarray] | None = None):
         rng = np.random.default_rng(7)
+        self._vocabulary = vocabulary
+        self._signs = rng.choice([-1, 1], (len(OFFSETS), HIDDEN)).astype(np.float32)
+        nodes = len(vocabulary.part_count)
         self.weights = weights or [
-            (rng.standard_normal((len(OFFSETS), words_known, HIDDEN)) * 0.1).astype(np.float32),
-            (rng.standard_normal((HIDDEN, CLASSES)) * 0.1).astype(np.float32), np.zeros(CLASSES, np.float32)]
+            (rng.standard_normal((len(vocabulary.word_class), HIDDEN)) * 0.1).astype(np.float32),
+            (rng.standard_normal((HIDDEN, CLASSES)) * 0.1).astype(np.float32), _log_counts(vocabulary.class_count),
+            np.zeros((nodes, PARTS, HIDDEN), np.float32), _log_counts(vocabulary.part_count)]
 
     @staticmethod
     def windows(numbers: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -94,35 +142,72 @@ class WindowNetwork:
         padded = np.pad(numbers, 2)
         return np.stack([padded[at + 2 + offset] for offset in OFFSETS])
 
-    def _forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        inputs, output, bias = self.weights
-        hidden = inputs[0][around[0]]
+    def _hidden(self, around: np.ndarray) -> np.ndarray:
+        inputs = self.weights[0]
+        hidden = inputs[around[0]] * self._signs[0]
         for place in range(1, len(OFFSETS)):
-            hidden += inputs[place][around[place]]
-        np.tanh(hidden, out=hidden)
-        logits = hidden @ output
-        logits += bias
-        return hidden, logits
+            hidden += inputs[around[place]] * self._signs[place]
+        return np.tanh(hidden, out=hidden)
+
+    def _further(self, hidden: np.ndarray, target: np.ndarray):
+        """For each choice after the class: the rows that make it, their nodes and parts, and the weights of all parts."""
+        *_, layers, biases = self.weights
+        for column in range(self._vocabulary.node.shape[1]):
+            node = self._vocabulary.node[target, column]
+            rows = np.flatnonzero(node >= 0)
+            if len(rows):
+                node = node[rows]
+                layer = layers[node]
+                logits = np.matmul(layer, hidden[rows][:, :, None])[:, :, 0] + biases[node]
+                yield rows, node, self._vocabulary.part[target[rows], column], layer, logits
 
     def log_probability(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Log-probability of each target class."""
-        _, logits = self._forward(around)
-        chosen = logits[np.arange(len(target)), target]
-        return chosen - np.log(np.exp(logits, out=logits).sum(axis=1))
+        """Log-probability of each target word."""
+        hidden = self._hidden(around)
+        found = _log_chosen(hidden @ self.weights[1] + self.weights[2], self._vocabulary.word_class[target])
+        for rows, _, part, _, logits in self._further(hidden, target):
+            found[rows] += _log_chosen(logits, part)
+        return found + self._vocabulary.log_share[target]
 
     def train(self, around: np.ndarray, target: np.ndarray, rate: float) -> None:
         """One step of gradient descent on the given places."""
-        inputs, output, bias = self.weights
-        hidden, logits = self._forward(around)
-        error = np.exp(logits, out=logits)
-        error /= (error @ np.ones(CLASSES, np.float32))[:, None]
-        error[np.arange(len(target)), target] -= 1
-        back = ((error @ output.T) * (1 - hidden * hidden) * np.float32(rate * 0.1)).ravel()
+        inputs, output, bias, layers, biases = self.weights
+        hidden = self._hidden(around)
+        error = _error(hidden @ output + bias, self._vocabulary.word_class[target])
+        back = error @ output.T
+        for rows, node, part, layer, logits in self._further(hidden, target):
+            wrong = _error(logits, part)
+            back[rows] += np.matmul(wrong[:, None, :], layer)[:, 0]
+            order = np.argsort(node, kind="stable")
+            starts = np.flatnonzero(np.diff(node[order], prepend=-1))
+            # A node that few places meet moves by less than their mean.
+            pace = np.float32(rate) / (np.diff(starts, append=len(order)) + 8).astype(np.float32)
+            wrong = wrong[order]
+            layers[node[order][starts]] -= np.add.reduceat(wrong[:, :, None] * hidden[rows[order]][:, None, :], starts) * pace[:, None, None]
+            biases[node[order][starts]] -= np.add.reduceat(wrong, starts) * pace[:, None]
         output -= np.float32(rate / len(target)) * (hidden.T @ error)
         bias -= np.float32(rate / len(target)) * error.sum(axis=0)
-        for place in range(len(OFFSETS)):
-            cells = around[place].astype(np.int64)[:, None] * HIDDEN + np.arange(HIDDEN)
-            np.subtract.at(inputs[place].reshape(-1), cells.ravel(), back)  # numpy is fastest on flat arrays here
+        back *= (1 - hidden * hidden) * np.float32(rate * 0.1)
+        cells = around.astype(np.int64)[:, :, None] * HIDDEN + np.arange(HIDDEN)
+        np.subtract.at(inputs.reshape(-1), cells.ravel(), (back * self._signs[:, None]).ravel())  # numpy is fastest on flat arrays here
+
+
+def _log_counts(counts: np.ndarray) -> np.ndarray:
+    return np.log(np.maximum(counts, 1e-6)).astype(np.float32)
+
+
+def _log_chosen(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    logits -= logits.max(axis=1, keepdims=True)
+    return logits[np.arange(len(chosen)), chosen] - np.log(np.exp(logits).sum(axis=1))
+
+
+def _error(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """What the probabilities are too high by."""
+    logits -= logits.max(axis=1, keepdims=True)
+    error = np.exp(logits, out=logits)
+    error /= error.sum(axis=1, keepdims=True)
+    error[np.arange(len(chosen)), chosen] -= 1
+    return error
 
 
 def _numbers(text: str, number: dict[bytes, int]) -> np.ndarray:
@@ -133,14 +218,13 @@ def _numbers(text: str, number: dict[bytes, int]) -> np.ndarray:
 def train_network(documents: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> WindowNetwork:
     """Average the networks that the partitions train, starting each round from the last average."""
     context = documents.sparkSession.sparkContext
-    shared = context.broadcast(vocabulary.number)
-    word_class = vocabulary.word_class
-    network = WindowNetwork(len(word_class))
+    shared = context.broadcast(vocabulary)
+    network = WindowNetwork(vocabulary)
     for turn in range(rounds):
         start = context.broadcast(network.weights)
 
         def learn(batches: Iterator[pa.RecordBatch], start=start, rate=0.5 / (turn + 1)) -> Iterator[pa.RecordBatch]:
-            own = WindowNetwork(0, [w.copy() for w in start.value])
+            own = WindowNetwork(shared.value, [w.copy() for w in start.value])
             texts, waiting, seen = [], 0, 0
 
             def learn_all() -> None:
@@ -148,11 +232,11 @@ def train_network(documents: DataFrame, vocabulary: Vocabulary, rounds: int = RO
                 places = np.flatnonzero(joined)
                 for first in range(0, len(places), _STEP):
                     at = places[first:first + _STEP]
-                    own.train(np.stack([joined[at + offset] for offset in OFFSETS]), word_class[joined[at]], rate)
+                    own.train(np.stack([joined[at + offset] for offset in OFFSETS]), joined[at], rate)
 
             for batch in batches:
                 for text in values(batch.column(0)):
-                    numbers = _numbers(text or "", shared.value)
+                    numbers = _numbers(text or "", shared.value.number)
                     texts.append(np.pad(numbers, (2, 0)))
                     waiting, seen = waiting + len(numbers), seen + len(numbers)
                     if waiting >= _POSITIONS:
@@ -175,17 +259,17 @@ def train_network(documents: DataFrame, vocabulary: Vocabulary, rounds: int = RO
         for w in network.weights:
             weights.append(flat[at:at + w.size].reshape(w.shape))
             at += w.size
-        network = WindowNetwork(0, weights)
+        network = WindowNetwork(vocabulary, weights)
     return network
 
 
 def text_score(text: str, vocabulary: Vocabulary, network: WindowNetwork) -> tuple[int, float]:
     """Number of words and sum of their log-probabilities."""
     numbers = _numbers(text, vocabulary.number)
-    total = float(vocabulary.log_share[numbers].sum())
+    total = 0.0
     for first in range(0, len(numbers), _POSITIONS):
         at = np.arange(first, min(first + _POSITIONS, len(numbers)))
-        total += float(network.log_probability(network.windows(numbers, at), vocabulary.word_class[numbers[at]]).sum())
+        total += float(network.log_probability(network.windows(numbers, at), numbers[at]).sum(dtype=float))
     return len(numbers), total
 
 
@@ -198,14 +282,13 @@ def pseudo_likelihood(documents: DataFrame) -> DataFrame:
     vocabulary = corpus_vocabulary(documents)
     network = train_network(documents, vocabulary)
     context = documents.sparkSession.sparkContext
-    number = context.broadcast(vocabulary.number)
-    weights = context.broadcast([vocabulary.word_class, vocabulary.log_share, *network.weights])
+    trained = context.broadcast((vocabulary, network.weights))
 
     @F.arrow_udf("struct<n_words: bigint, log_probability: double>")
     def score(column: pa.Array) -> pa.Array:
-        word_class, log_share, *layers = weights.value
-        known, trained = Vocabulary(number.value, word_class, log_share), WindowNetwork(0, layers)
-        scored = [text_score(text or "", known, trained) for text in values(column)]
+        known, weights = trained.value
+        network = WindowNetwork(known, weights)
+        scored = [text_score(text or "", known, network) for text in values(column)]
         return pa.StructArray.from_arrays([pa.array([n for n, _ in scored], pa.int64()),
                                            pa.array([p for _, p in scored], pa.float64())], ["n_words", "log_probability"])
 

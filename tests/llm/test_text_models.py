@@ -125,3 +125,35 @@ def test_short_passwords_are_found_after_credential_words():
                          ("token: next_page_token_2", None), ("password = <password>", None), ("monkey: tree42!", None)]:
         found = [text[s["start"]:s["end"]] for s in secret_scan.secrets_in(forest, text, "src/main")]
         assert found == ([secret] if secret else []), text
+
+
+def test_probabilities_of_all_words_sum_to_one_in_every_context(spark):
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{int(n)}" for n in rng.zipf(1.3, 400) if n < 3000) for _ in range(40)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    vocabulary = lm_scoring.corpus_vocabulary(documents, min_count=1)
+    network = lm_scoring.train_network(documents, vocabulary)
+    known = np.arange(2, len(vocabulary.word_class))
+    assert len(known) > 500
+    for around in ([2, 3, 4, 5], [0, 0, 90, 400]):
+        logs = network.log_probability(np.repeat(np.array(around)[:, None], len(known), axis=1), known)
+        assert 0.97 < np.exp(logs).sum() <= 1.001  # the rest belongs to rare words
+
+
+def test_rare_words_of_one_class_differ_by_context(spark):
+    # Made-up text in which each of some rare words only follows its own lead.
+    rng = np.random.default_rng(2)
+    parts = []
+    for _ in range(12_000):
+        pair = int(rng.integers(12))
+        parts += [f"common{i}" for i in rng.integers(0, 60, 6)] + [f"lead{pair}", f"tail{pair}"]
+        parts += [f"filler{i}" for i in rng.integers(0, 300, 1)]
+    documents = spark.createDataFrame([(i, " ".join(parts[i:i + 9000])) for i in range(0, len(parts), 9000)], "doc_id bigint, text string")
+    vocabulary = lm_scoring.corpus_vocabulary(documents)
+    network = lm_scoring.train_network(documents, vocabulary, rounds=4)
+    of_class = {}
+    for i in range(12):
+        of_class.setdefault(int(vocabulary.word_class[vocabulary.number[f"tail{i}".encode()]]), []).append(i)
+    a, b = max(of_class.values(), key=len)[:2]  # two that share a class
+    score = lambda lead, tail: lm_scoring.text_score(f"common1 lead{lead} tail{tail} common2", vocabulary, network)[1]
+    assert score(a, a) > score(a, b) and score(b, b) > score(b, a)
