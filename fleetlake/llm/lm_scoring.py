@@ -8,7 +8,7 @@ words, each predicted from both sides, summed and also divided by their number.
 
 A word is predicted in steps.  The first step chooses among 64 classes: the most
 frequent words have a class each, and the others share classes by frequency.
-Each further step chooses one of 16 parts of what is left, until one word
+Each further step chooses one half of the words that are left, until one
 remains.  All steps depend on the words around, so two rare words of one class
 differ by how well they fit their place.
 
@@ -32,32 +32,33 @@ from fleetlake.llm.common import land, table, values, words
 MIN_COUNT = 20
 CLASSES = 64
 OWN_CLASS = 44
-PARTS = 16
 HIDDEN = 16
 ROUNDS = 2
 OFFSETS = (-2, -1, 1, 2)
 _FLUSH_WORDS = 1 << 18
 _POSITIONS = 1 << 15
-_STEP = 512
+_STEP = 1024
 
 
 @dataclass
 class Vocabulary:
     """Word numbers (0: none, 1: any rare word), and how each number is predicted.
 
-    ``word_class`` is the first choice.  ``node`` and ``part`` have a column for
-    each further choice: the network's node that makes it (-1: none is left) and
-    the part chosen.  ``log_share`` is the rest: what a rare word is of all.
-    ``class_count`` and ``part_count`` count the words below each choice.
+    ``word_class`` is the first choice.  The further choices of word ``w`` are
+    ``node[first[w]:first[w + 1]]``, the network's nodes that make them, and
+    ``upper``, whether they lead to the upper half.  ``log_share`` is the rest:
+    what a rare word is of all.  ``class_count`` counts the words of a class, and
+    ``odds`` compares the counts of a node's halves.
     """
 
     number: dict[bytes, int]
     word_class: np.ndarray
+    first: np.ndarray
     node: np.ndarray
-    part: np.ndarray
+    upper: np.ndarray
     log_share: np.ndarray
     class_count: np.ndarray
-    part_count: np.ndarray
+    odds: np.ndarray
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,38 +90,31 @@ def corpus_vocabulary(documents: DataFrame, min_count: int = MIN_COUNT) -> Vocab
     band = np.log(np.maximum(rank / OWN_CLASS, 1)) / np.log(max(len(listed) / OWN_CLASS, 2)) * bands
     word_class = np.concatenate(([CLASSES - 1] * 2, np.where(
         rank < OWN_CLASS, rank, OWN_CLASS + np.minimum(band, bands - 1).astype(int))))
-    node, part, part_count = _choices(word_class, n)
     log_share = np.zeros(len(n))
     log_share[1] = -np.log(max(distinct - len(listed), 1))
-    return Vocabulary({word: i + 2 for i, word in enumerate(known["word"].to_pylist())}, word_class, node, part, log_share,
-                      np.bincount(word_class, n, CLASSES), part_count)
-
-
-def _choices(word_class: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Nodes and parts that lead from each word's class to the word, and the count below each part."""
-    first = np.searchsorted(word_class[2:], word_class) + 2  # the words of a class are neighbours
-    place = np.where(word_class == CLASSES - 1, 0, np.arange(len(n)) - first)
-    size = np.bincount(word_class)[word_class]
-    columns, nodes = [], 0
-    reach = 1
-    while (size > reach).any():
-        open_words = size > reach
-        group = np.stack((word_class, place // (reach * PARTS)))
-        _, numbers = np.unique(group[:, open_words], axis=1, return_inverse=True)
-        node = np.full(len(n), -1)
-        node[open_words] = nodes + numbers.ravel()
-        columns.append((node, place // reach % PARTS))
-        nodes, reach = node.max() + 1, reach * PARTS
-    if not columns:
-        return np.full((len(n), 0), -1), np.zeros((len(n), 0), int), np.zeros((0, PARTS))
-    node, part = (np.stack(column, axis=1) for column in zip(*columns))
-    below = np.zeros((nodes, PARTS))
-    np.add.at(below, (node[node >= 0], part[node >= 0]), np.repeat(n[:, None], node.shape[1], axis=1)[node >= 0])
-    return node, part, below
+    first, node, upper, odds = _choices(word_class, n)
+    return Vocabulary({word: i + 2 for i, word in enumerate(known["word"].to_pylist())}, word_class, first, node, upper, log_share,
+                      np.bincount(word_class, n, CLASSES), odds)
+
+
+def _choices(word_class: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The fields ``first``, ``node``, ``upper`` and ``odds`` of a vocabulary, from the class and count of each word."""
+    words_of = np.bincount(word_class, minlength=CLASSES)
+    words_of[CLASSES - 1] = 1  # rare words count as one
+    depth = np.ceil(np.log2(np.maximum(words_of, 1))).astype(int)[word_class]
+    place = np.arange(len(n)) - np.searchsorted(word_class[2:], word_class) - 2  # the words of a class are neighbours
+    first = np.concatenate(([0], np.cumsum(depth)))
+    word = np.repeat(np.arange(len(n)), depth)
+    left = first[word + 1] - np.arange(len(word))  # choices from here on
+    group = np.stack((word_class[word], left, place[word] >> left))
+    nodes, node = np.unique(group, axis=1, return_inverse=True)
+    node, upper = node.ravel(), (place[word] >> left - 1 & 1).astype(bool)
+    high, low = (np.bincount(node[side], n[word[side]], nodes.shape[1]) for side in (upper, ~upper))
+    return first, node, upper, _log_counts(high) - _log_counts(low)
 
 
 class WindowNetwork:
-    """Weights: an input row per word, an output layer over classes, and one over parts for each further choice.
+    """Weights: an input row per word, an output layer over classes, and one row for each further choice.
 
     Fixed signs tell the places of the window apart.  Untrained, the network
     predicts words by their counts.
@@ -130,11 +124,10 @@ class WindowNetwork:
         rng = np.random.default_rng(7)
         self._vocabulary = vocabulary
         self._signs = rng.choice([-1, 1], (len(OFFSETS), HIDDEN)).astype(np.float32)
-        nodes = len(vocabulary.part_count)
         self.weights = weights or [
             (rng.standard_normal((len(vocabulary.word_class), HIDDEN)) * 0.1).astype(np.float32),
             (rng.standard_normal((HIDDEN, CLASSES)) * 0.1).astype(np.float32), _log_counts(vocabulary.class_count),
-            np.zeros((nodes, PARTS, HIDDEN), np.float32), _log_counts(vocabulary.part_count)]
+            np.zeros((len(vocabulary.odds), HIDDEN), np.float32), vocabulary.odds.copy()]
 
     @staticmethod
     def windows(numbers: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -149,65 +142,59 @@ class WindowNetwork:
             hidden += inputs[around[place]] * self._signs[place]
         return np.tanh(hidden, out=hidden)
 
-    def _further(self, hidden: np.ndarray, target: np.ndarray):
-        """For each choice after the class: the rows that make it, their nodes and parts, and the weights of all parts."""
-        *_, layers, biases = self.weights
-        for column in range(self._vocabulary.node.shape[1]):
-            node = self._vocabulary.node[target, column]
-            rows = np.flatnonzero(node >= 0)
-            if len(rows):
-                node = node[rows]
-                layer = layers[node]
-                logits = np.matmul(layer, hidden[rows][:, :, None])[:, :, 0] + biases[node]
-                yield rows, node, self._vocabulary.part[target[rows], column], layer, logits
+    def _further(self, hidden: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
+        """All choices after the class: their rows and nodes, the signed log-odds of what was chosen, and the signs."""
+        known = self._vocabulary
+        length = known.first[target + 1] - known.first[target]
+        rows = np.repeat(np.arange(len(target)), length)
+        choice = np.arange(len(rows)) + np.repeat(known.first[target] - np.cumsum(length) + length, length)
+        node, sign = known.node[choice], np.where(known.upper[choice], np.float32(1), np.float32(-1))
+        *_, layer, odds = self.weights
+        return rows, node, sign * (np.einsum("ch,ch->c", layer[node], hidden[rows]) + odds[node]), sign
 
     def log_probability(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Log-probability of each target word."""
         hidden = self._hidden(around)
-        found = _log_chosen(hidden @ self.weights[1] + self.weights[2], self._vocabulary.word_class[target])
-        for rows, _, part, _, logits in self._further(hidden, target):
-            found[rows] += _log_chosen(logits, part)
-        return found + self._vocabulary.log_share[target]
+        logits = hidden @ self.weights[1] + self.weights[2]
+        logits -= logits.max(axis=1, keepdims=True)
+        found = logits[np.arange(len(target)), self._vocabulary.word_class[target]] - np.log(np.exp(logits).sum(axis=1))
+        rows, _, chosen, _ = self._further(hidden, target)
+        return found - np.bincount(rows, np.logaddexp(0, -chosen), len(target)) + self._vocabulary.log_share[target]
 
     def train(self, around: np.ndarray, target: np.ndarray, rate: float) -> None:
         """One step of gradient descent on the given places."""
-        inputs, output, bias, layers, biases = self.weights
+        inputs, output, bias, layer, odds = self.weights
         hidden = self._hidden(around)
-        error = _error(hidden @ output + bias, self._vocabulary.word_class[target])
+        error = hidden @ output + bias
+        error -= error.max(axis=1, keepdims=True)
+        np.exp(error, out=error)
+        error /= error.sum(axis=1, keepdims=True)
+        error[np.arange(len(target)), self._vocabulary.word_class[target]] -= 1
         back = error @ output.T
-        for rows, node, part, layer, logits in self._further(hidden, target):
-            wrong = _error(logits, part)
-            back[rows] += np.matmul(wrong[:, None, :], layer)[:, 0]
-            order = np.argsort(node, kind="stable")
-            starts = np.flatnonzero(np.diff(node[order], prepend=-1))
+
+        rows, node, chosen, sign = self._further(hidden, target)
+        if len(rows):
+            wrong = -sign / (1 + np.exp(np.minimum(chosen, 30)))
+            starts = np.flatnonzero(np.diff(rows, prepend=-1))
+            back[rows[starts]] += np.add.reduceat(wrong[:, None] * layer[node], starts)
             # A node that few places meet moves by less than their mean.
-            pace = np.float32(rate) / (np.diff(starts, append=len(order)) + 8).astype(np.float32)
-            wrong = wrong[order]
-            layers[node[order][starts]] -= np.add.reduceat(wrong[:, :, None] * hidden[rows[order]][:, None, :], starts) * pace[:, None, None]
-            biases[node[order][starts]] -= np.add.reduceat(wrong, starts) * pace[:, None]
+            step = wrong * np.float32(rate) / (np.bincount(node, minlength=len(odds))[node] + 8).astype(np.float32)
+            np.subtract.at(layer.reshape(-1), _cells(node), (step[:, None] * hidden[rows]).ravel())
+            np.subtract.at(odds, node, step)
+
         output -= np.float32(rate / len(target)) * (hidden.T @ error)
         bias -= np.float32(rate / len(target)) * error.sum(axis=0)
         back *= (1 - hidden * hidden) * np.float32(rate * 0.1)
-        cells = around.astype(np.int64)[:, :, None] * HIDDEN + np.arange(HIDDEN)
-        np.subtract.at(inputs.reshape(-1), cells.ravel(), (back * self._signs[:, None]).ravel())  # numpy is fastest on flat arrays here
-
-
-def _log_counts(counts: np.ndarray) -> np.ndarray:
-    return np.log(np.maximum(counts, 1e-6)).astype(np.float32)
+        np.subtract.at(inputs.reshape(-1), _cells(around), (back * self._signs[:, None]).ravel())
 
 
-def _log_chosen(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits[np.arange(len(chosen)), chosen] - np.log(np.exp(logits).sum(axis=1))
+def _cells(rows: np.ndarray) -> np.ndarray:
+    """Places of whole rows in a flattened array of weights; numpy adds to flat arrays fastest."""
+    return (rows.astype(np.int64)[..., None] * HIDDEN + np.arange(HIDDEN)).ravel()
 
 
-def _error(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """What the probabilities are too high by."""
-    logits -= logits.max(axis=1, keepdims=True)
-    error = np.exp(logits, out=logits)
-    error /= error.sum(axis=1, keepdims=True)
-    error[np.arange(len(chosen)), chosen] -= 1
-    return error
+def _log_counts(counts: np.ndarray) -> np.ndarray:
+    return np.log(np.maximum(counts, 1e-6)).astype(np.float32)
 
 
 def _numbers(text: str, number: dict[bytes, int]) -> np.ndarray:

@@ -36,7 +36,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # A run of blanks with the characters after it; control characters that Python alone calls blank count as characters.
 RUNS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 _SPLIT = regex.compile(SPLIT_PATTERN)
-_CACHED = 3 << 16
+_CACHED = 1 << 17
 _CACHED_CHARS = 64
 _NEVER = 1 << 40
 _NONE, _START = -2, -1
@@ -105,7 +105,7 @@ class PrefixBpe:
     def __reduce__(self):
         return PrefixBpe, (self._spec, self._with_added)
 
-    @cached_property
+    @property
     def _file(self) -> dict:
         return json.loads(self._spec)
 
