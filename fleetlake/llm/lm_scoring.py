@@ -193,6 +193,13 @@ def _cells(rows: np.ndarray) -> np.ndarray:
     return (rows.astype(np.int64)[..., None] * HIDDEN + np.arange(HIDDEN)).ravel()
 
 
+def _own(weights: np.ndarray) -> np.ndarray:
+    """A copy to train.  It is made anew, since numpy adds to unpickled arrays and their copies several times slower."""
+    copy = np.empty(weights.shape, weights.dtype.type)
+    copy[...] = weights
+    return copy
+
+
 def _log_counts(counts: np.ndarray) -> np.ndarray:
     return np.log(np.maximum(counts, 1e-6)).astype(np.float32)
 
@@ -211,7 +218,7 @@ def train_network(documents: DataFrame, vocabulary: Vocabulary, rounds: int = RO
         start = context.broadcast(network.weights)
 
         def learn(batches: Iterator[pa.RecordBatch], start=start, rate=0.5 / (turn + 1)) -> Iterator[pa.RecordBatch]:
-            own = WindowNetwork(shared.value, [w.copy() for w in start.value])
+            own = WindowNetwork(shared.value, [_own(w) for w in start.value])
             texts, waiting, seen = [], 0, 0
 
             def learn_all() -> None:
