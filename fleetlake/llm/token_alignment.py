@@ -22,6 +22,7 @@ from hashlib import sha256
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -97,16 +98,17 @@ def _aligned(pair: TokenizerPair, documents: list[tuple[int | None, np.ndarray,
     found = overlaps(*(end - sizes[numbers] for sizes, numbers, end in zip(pair.sizes, ids, ends)))
     together = ends[0][found[0]] == ends[1][found[1]]
 
-    def lists(bound: np.ndarray, numbers: np.ndarray) -> pa.ListArray:
-        return pa.ListArray.from_arrays(pa.array(bound.astype(np.int32)), pa.array(numbers.astype(np.int32)))
+    def packed(bound: np.ndarray, numbers: np.ndarray) -> pa.Array:
+        numbers = numbers.astype("<i4")
+        return pa.array([numbers[start:end].tobytes() for start, end in zip(bound, bound[1:])], pa.binary())
 
     sizes = []
     for rows, bound in zip(found, bounds):
         last = np.zeros(bound[-1] + 1, bool)
         last[rows[together] + 1] = True
-        sizes.append(lists(np.cumsum(last)[bound], np.diff(np.flatnonzero(last), prepend=0)))
+        sizes.append(packed(np.cumsum(last)[bound], np.diff(np.flatnonzero(last), prepend=0)))
     return pa.RecordBatch.from_arrays([pa.array([document[0] for document in documents], pa.int64()),
-                                       *map(lists, bounds, ids), *sizes], list(_ALIGNED))
+                                       *map(packed, bounds, ids), *sizes], list(_ALIGNED))
 
 
 def align_documents(documents: DataFrame, pair: TokenizerPair) -> DataFrame:
@@ -114,7 +116,8 @@ def align_documents(documents: DataFrame, pair: TokenizerPair) -> DataFrame:
 
     Returns ``doc_id``; ``a_ids`` and ``b_ids``, the tokens of both sides in
     order; and ``a_sizes`` and ``b_sizes``, how many tokens of each side every
-    group has, in order.  Both sides encode a blank followed by the text.  Null
+    group has, in order.  All four are packed as little-endian 32-bit integers.
+    Both sides encode a blank followed by the text.  Null
     and empty texts have no tokens, and neither have texts that side b changes.
     Repeated rows stay repeated; other columns are ignored.
     """
@@ -134,11 +137,15 @@ def align_documents(documents: DataFrame, pair: TokenizerPair) -> DataFrame:
                 yield _aligned(pair, waiting)
 
     return documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id bigint, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>")
+        run, "doc_id bigint, a_ids binary, b_ids binary, a_sizes binary, b_sizes binary")
 
 
 def _flat(batch: pa.RecordBatch, name: str) -> np.ndarray:
-    return batch.column(name).flatten().to_numpy()
+    return np.frombuffer(b"".join(batch.column(name).to_pylist()), "<i4")
+
+
+def _lengths(batch: pa.RecordBatch, name: str) -> np.ndarray:
+    return pc.binary_length(batch.column(name)).to_numpy() // 4
 
 
 def _links(batch: pa.RecordBatch) -> np.ndarray:
@@ -175,7 +182,7 @@ def _group_texts(batch: pa.RecordBatch) -> Iterator[str]:
         mark[ends[side] - 1] = side + 1
         written[np.arange(len(ids[side])) + np.repeat(ahead, sizes[side])] = ids[side] * 3 + mark
     at = 0
-    for n in (np.array([len(x) for x in batch.column("a_ids")]) + np.array([len(x) for x in batch.column("b_ids")])).tolist():
+    for n in (_lengths(batch, "a_ids") + _lengths(batch, "b_ids")).tolist():
         yield "".join([f"{code // 3}{',|;'[code % 3]}" for code in written[at:at + n].tolist()])[:-1]
         at += n
 
@@ -197,7 +204,7 @@ def alignment_summary(aligned: DataFrame) -> DataFrame:
             for first in range(0, whole.num_rows, 256):
                 batch = whole.slice(first, 256)
                 place = np.searchsorted(known, _links(batch))
-                groups, a, b = (np.array([len(x) for x in batch.column(name)]) for name in ("a_sizes", "a_ids", "b_ids"))
+                groups, a, b = (_lengths(batch, name) for name in ("a_sizes", "a_ids", "b_ids"))
                 bounds = np.concatenate(([0], np.cumsum(groups)))
                 sums = [np.diff(np.concatenate(([0], np.cumsum(column[place])))[bounds]) for column in (best.astype(np.int64), n)]
                 digests = [sha256(text.encode()).hexdigest() if text else "" for text in _group_texts(batch)]

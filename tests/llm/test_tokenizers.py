@@ -90,8 +90,8 @@ def test_alignment_equals_borders_that_both_sides_share(spark, spec, pair):
     aligned = ta.align_documents(docs, pair)
     got = aligned.orderBy("doc_id").collect()
     for row, groups in zip(got, want, strict=True):
-        assert (row.a_ids, row.b_ids) == ([i for a, _ in groups for i in a], [i for _, b in groups for i in b])
-        assert (row.a_sizes, row.b_sizes) == ([len(a) for a, _ in groups], [len(b) for _, b in groups])
+        assert [np.frombuffer(packed, "<i4").tolist() for packed in row[1:]] == [
+            [i for a, _ in groups for i in a], [i for _, b in groups for i in b], [len(a) for a, _ in groups], [len(b) for _, b in groups]]
 
     links = [(a[-1], b[-1]) for groups in want for a, b in groups]
     count = {link: links.count(link) for link in set(links)}
