@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import pickle
 import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,16 @@ def land(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class ByValue:
+    """Wraps what is broadcast, so that workers need no installed copy of its class; they read the value itself."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
 def values(column: pa.Array) -> Iterator:
     """The values of an Arrow column as Python objects, a few at a time."""
     pa.default_memory_pool().release_unused()  # what earlier batches took; workers live long

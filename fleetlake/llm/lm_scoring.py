@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import land, table, values, words
+from fleetlake.llm.common import ByValue, land, table, values, words
 
 MIN_COUNT = 20
 CLASSES = 64
@@ -212,7 +212,7 @@ def _numbers(text: str, number: dict[bytes, int]) -> np.ndarray:
 def train_network(documents: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> WindowNetwork:
     """Average the networks that the partitions train, starting each round from the last average."""
     context = documents.sparkSession.sparkContext
-    shared = context.broadcast(vocabulary)
+    shared = context.broadcast(ByValue(vocabulary))
     network = WindowNetwork(vocabulary)
     for turn in range(rounds):
         start = context.broadcast(network.weights)
@@ -276,7 +276,7 @@ def pseudo_likelihood(documents: DataFrame) -> DataFrame:
     vocabulary = corpus_vocabulary(documents)
     network = train_network(documents, vocabulary)
     context = documents.sparkSession.sparkContext
-    trained = context.broadcast((vocabulary, network.weights))
+    trained = context.broadcast(ByValue((vocabulary, network.weights)))
 
     @F.arrow_udf("struct<n_words: bigint, log_probability: double>")
     def score(column: pa.Array) -> pa.Array:

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.byte_bpe import SPLIT_PATTERN
-from fleetlake.llm.common import per_text, table, values
+from fleetlake.llm.common import ByValue, per_text, table, values
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # A run of blanks with the characters after it; control characters that Python alone calls blank count as characters.
@@ -207,7 +207,7 @@ def encode_documents(documents: DataFrame, bpe: PrefixBpe) -> DataFrame:
     Needs ``doc_id`` and ``text``; other columns are ignored.  A null text
     counts as empty and has no tokens.  Repeated rows stay repeated.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(bpe)
+    shared = documents.sparkSession.sparkContext.broadcast(ByValue(bpe))
     encode = per_text(lambda text: shared.value.encode(text), "binary", pa.binary())
     # Called nondeterministic so that Spark encodes once, however often the ids are used.
     return documents.select("doc_id", encode.asNondeterministic()(F.col("text")).alias("token_ids"))
@@ -215,7 +215,7 @@ def encode_documents(documents: DataFrame, bpe: PrefixBpe) -> DataFrame:
 
 def decode_ids(spark: SparkSession, token_ids: Column, bpe: PrefixBpe) -> Column:
     """The text of packed ``token_ids``; null for null."""
-    shared = spark.sparkContext.broadcast(bpe)
+    shared = spark.sparkContext.broadcast(ByValue(bpe))
 
     @F.arrow_udf("string")
     def run(column: pa.Array) -> pa.Array:

@@ -27,7 +27,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import land, table, values
+from fleetlake.llm.common import ByValue, land, table, values
 from fleetlake.llm.prefix_bpe import PrefixBpe, read_tokenizer
 
 PIECES_FILE = "piece_bpe_32k.model"
@@ -121,7 +121,7 @@ def align_documents(documents: DataFrame, pair: TokenizerPair) -> DataFrame:
     and empty texts have no tokens, and neither have texts that side b changes.
     Repeated rows stay repeated; other columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(pair)
+    shared = documents.sparkSession.sparkContext.broadcast(ByValue(pair))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = shared.value
