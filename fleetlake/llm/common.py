@@ -33,6 +33,19 @@ def land(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_counted(rows: DataFrame, keyed: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join of ``rows`` with ``keyed``, which has one row per key and counts in ``n`` how many rows have it.
+
+    Both are read several times and should be landed.  A key with more than a
+    thousandth of all rows would fill one task.  There are fewer than a
+    thousand such keys, so these are broadcast, and only the others are
+    brought together by key.
+    """
+    many = F.col("n") * 1000 > rows.count()
+    frequent, others = F.broadcast(keyed.where(many).drop("n")), keyed.where(~many).drop("n")
+    return rows.join(frequent, keys).unionByName(rows.join(frequent, keys, "left_anti").join(others, keys))
+
+
 class ByValue:
     """Wraps what is broadcast, so that workers need no installed copy of its class; they read the value itself."""
 

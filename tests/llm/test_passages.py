@@ -6,6 +6,8 @@ import sys
 import zipfile
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 import fleetlake
 from fleetlake.llm import license_scan
 from fleetlake.llm.decontamination import contaminated, edit_distance_within, without_benchmark
@@ -45,13 +47,38 @@ def test_items_are_not_found_inside_words(spark):
 
 def test_repeats_are_removed_after_their_first_place(spark):
     passage = "This passage has more than eight words and appears in several places. Short one. It then goes on for another eight words or so."
-    rows = [(1, f"First text. {passage}"), (2, f"Other words. {passage}\nShort one."), (3, "Short one."), (4, None), (5, "")]
-    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
-    spans = repeated_spans(documents)
+    rows = [(1, f"First text. {passage}"), (2, f"Other words. {passage}\nShort one."), (3, "Short one."), (4, None), (5, ""), (None, passage),
+            (1, f"First text. {passage}")]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("word", F.lit("extra"))
+    spans = repeated_spans(documents, min_words=20)
     assert {(r.doc_id, r.first_doc_id) for r in spans.collect()} == {(2, 1)}
     got = {r.doc_id: r.text for r in without_spans(documents, spans).collect()}
-    assert got[1] == rows[0][1] and got[3] == "Short one." and got[4] is None and got[5] == ""
+    assert got[1] == rows[0][1] and got[3] == "Short one." and got[4] is None and got[5] == "" and got[None] == passage
     assert got[2].split() == "Other words. Short one.".split()
+    assert repeated_spans(documents).count() == 0 and repeated_spans(documents.limit(0)).count() == 0
+
+
+def test_passages_are_removed_to_their_ends(spark):
+    """Passages cut out anywhere, across sentences or within a long one, against comparing all words of two texts."""
+    rng = random.Random(5)
+
+    def text(n: int, stop: float) -> list[str]:
+        return [f"{''.join(rng.choices('abcdefgh', k=6))}{'.' * (rng.random() < stop)}" for _ in range(n)]
+
+    rows, want = [], {}
+    for i in range(0, 120, 2):
+        stop = rng.choice((0, 0.03, 0.1, 0.3))
+        first, other, n = text(150, stop), text(60, stop), rng.randint(51, 90)
+        start, at = rng.randint(0, 150 - n), rng.randint(0, 60)
+        rows += [(i, " ".join(first)), (i + 1, " ".join(other[:at] + first[start:start + n] + other[at:]))]
+        want[i + 1] = other
+    hot = " ".join(text(60, 0.1))
+    rows += [(i, f"{i}a {hot} {i}b") for i in range(1000, 1300)]
+    want |= {i: [f"{i}a", f"{i}b"] for i in range(1001, 1300)}
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in without_spans(documents, repeated_spans(documents)).collect()}
+    assert {i: got[i].split() for i in want} == want
+    assert {i: t for i, t in rows if i not in want} == {i: t for i, t in got.items() if i not in want}
 
 
 def test_licences_are_stated_or_inherited(spark):
