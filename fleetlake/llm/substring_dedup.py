@@ -38,9 +38,9 @@ REACH = (UNIT_WORDS + NEAR - 2) + (UNIT_WORDS - 1) + (NEAR - 1)
 _UNIT = re.compile(r"[^\n]+?(?:[.!?]+(?=\s)|(?=\n)|$)", re.ASCII)
 # The same words as common.words finds, each with the punctuation that follows it.
 _WORD = re.compile(r"([0-9A-Za-z\x80-\U0010ffff]+)[!-/:-@\[-`{-~]*")
-_CONTEXTS = "array<struct<word: int, before: boolean, n: bigint, words: array<string>, edges: array<int>>>"
-_CONTEXTS_ARROW = pa.list_(pa.struct([("word", pa.int32()), ("before", pa.bool_()), ("n", pa.int64()),
-                                      ("words", pa.list_(pa.string())), ("edges", pa.list_(pa.int32()))]))
+_CONTEXTS = "array<struct<word: int, before: boolean, n: bigint, own: boolean, words: string, edges: array<int>>>"
+_CONTEXTS_ARROW = pa.list_(pa.struct([("word", pa.int32()), ("before", pa.bool_()), ("n", pa.int64()), ("own", pa.bool_()),
+                                      ("words", pa.string()), ("edges", pa.list_(pa.int32()))]))
 
 
 def _digest(unit: bytes) -> int:
@@ -90,7 +90,10 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _contexts(text: pa.Array, places: pa.Array) -> pa.Array:
-    """The words before or after each place, nearest first, and where in the text a cut beyond 0, 1, 2... of them lies."""
+    """The words before or after each place, nearest first.
+
+    For places with ``own`` also where in the text a cut beyond 0, 1, 2... of these words lies.
+    """
     def around(text: str, places: list[dict]) -> list[dict]:
         found = [(m.start(), m.end(1), m.end()) for m in _WORD.finditer(text)]
         result = []
@@ -102,7 +105,7 @@ def _contexts(text: pa.Array, places: pa.Array) -> pa.Array:
             else:
                 near = found[at:at + REACH]
                 edges = [end for *_, end in found[at - 1:at] + near]
-            result.append(place | {"words": [text[a:b].lower() for a, b, _ in near], "edges": edges})
+            result.append(place | {"words": " ".join(text[a:b].lower() for a, b, _ in near), "edges": edges if place["own"] else None})
         return result
 
     return pa.array(map(around, values(text), values(places)), type=_CONTEXTS_ARROW)
@@ -137,19 +140,24 @@ def repeated_spans(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
         F.struct(F.lit(False).alias("before"), F.col("end_word").alias("word"), F.col("right.doc_id").alias("first_doc_id"),
                  F.col("right.end_word").alias("first_word")))).alias("e")).select("doc_id", "run", "e.*"), "passage-ends")
 
-    places = (ends.select("doc_id", "word", "before", F.lit(0).alias("n"))
-              .unionByName(ends.select(F.col("first_doc_id").alias("doc_id"), F.col("first_word").alias("word"), "before", F.lit(1).alias("n")))
-              .groupBy("doc_id", "word", "before").agg(F.sum("n").alias("n"))
-              .groupBy("doc_id").agg(F.collect_list(F.struct("word", "before", "n")).alias("places")))
+    places = (ends.select("doc_id", "word", "before", F.lit(0).alias("n"), F.lit(True).alias("own"))
+              .unionByName(ends.select(F.col("first_doc_id").alias("doc_id"), F.col("first_word").alias("word"), "before", F.lit(1).alias("n"),
+                                       F.lit(False).alias("own")))
+              .groupBy("doc_id", "word", "before").agg(F.sum("n").alias("n"), F.max("own").alias("own"))
+              .groupBy("doc_id").agg(F.collect_list(F.struct("word", "before", "n", "own")).alias("places")))
     contexts_of = F.arrow_udf(_contexts, _CONTEXTS)
     contexts = land(documents.join(places, "doc_id").select("doc_id", F.explode(contexts_of("text", "places")).alias("c"))
-                    .select("doc_id", "c.*").dropDuplicates(["doc_id", "word", "before"]), "contexts")
-    of_first = contexts.where("n > 0").select(F.col("doc_id").alias("first_doc_id"), F.col("word").alias("first_word"), "before", "n",
-                                              F.col("words").alias("first_words"))
-    same = F.array_position(F.zip_with("words", "first_words", lambda a, b: a.eqNullSafe(b)), False)
-    extended = (join_counted(ends, of_first, ["first_doc_id", "first_word", "before"])
-                .join(contexts.drop("n"), ["doc_id", "word", "before"])
-                .withColumn("more", F.when(same > 0, same - 1).otherwise(F.size("words")).cast("int"))
+                    .select("doc_id", "c.*"), "contexts")
+    first_place = ["first_doc_id", "first_word", "before"]
+    of_first = land(contexts.where("n > 0").select(
+        F.col("doc_id").alias("first_doc_id"), F.col("word").alias("first_word"), "before", "n", F.col("words").alias("first_words"))
+        .dropDuplicates(first_place), "first-contexts")
+    near, first_near = F.split("words", " "), F.split("first_words", " ")
+    # Without words around a place there is one empty word, which equals none.
+    differs = F.array_position(F.zip_with(near, first_near, lambda a, b: a.eqNullSafe(b) & (a != "")), False)
+    extended = (join_counted(ends, of_first, first_place)
+                .join(contexts.where("own").drop("n", "own"), ["doc_id", "word", "before"])
+                .withColumn("more", F.when(differs > 0, differs - 1).otherwise(F.size(near)).cast("int"))
                 .withColumn("edge", F.get("edges", F.col("more")))
                 .groupBy("doc_id", "run").agg(
                     F.min(F.when(F.col("before"), F.col("word") - F.col("more"))).alias("word"),
