@@ -28,10 +28,10 @@ import json
 import os
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,6 +51,8 @@ REG_PARAMS = [0.001, 0.01, 0.1]
 MAX_ITERS = [30, 20, 10]
 CONFIDENCE = 0.90
 SEED = 20230301
+# So many examples, each with all its copies, make one task of the training.
+EXAMPLES_PER_TASK = 2000
 
 _HASH_RANGE = 2_147_483_647
 
@@ -108,6 +110,17 @@ def _assembler(handle_invalid: str = "error") -> VectorAssembler:
                            handleInvalid=handle_invalid)
 
 
+def training_rows(examples: DataFrame, indexer: StringIndexerModel, seed: int = SEED) -> DataFrame:
+    """``features``, ``label_index`` and ``split`` of every copy of the examples.
+
+    Even a large table of examples can be a small file that one task reads, so
+    the examples are dealt out before they are copied.
+    """
+    spread = examples.repartition(examples.count() // EXAMPLES_PER_TASK + 1)
+    copies = split_copies(augment_routes(spread, seed=seed), seed=seed)
+    return _assembler().transform(indexer.transform(copies)).select("features", "label_index", "split")
+
+
 def train_route_model(route_examples: DataFrame, seed: int = SEED,
                       parallelism: int | None = None) -> TrainedRoutes:
     """Fit, tune and evaluate the route model on labelled examples.
@@ -119,10 +132,10 @@ def train_route_model(route_examples: DataFrame, seed: int = SEED,
     if parallelism is None:
         parallelism = max(1, min(len(REG_PARAMS) * len(MAX_ITERS),
                                  spark.sparkContext.defaultParallelism))
-    copies = split_copies(augment_routes(training_examples(route_examples), seed=seed), seed=seed)
+    examples = training_examples(route_examples)
     indexer = StringIndexer(inputCol="label", outputCol="label_index",
-                            stringOrderType="frequencyDesc").fit(copies)
-    indexed = indexer.transform(copies).persist()
+                            stringOrderType="frequencyDesc").fit(examples)
+    indexed = training_rows(examples, indexer, seed).persist()
     train = indexed.where(F.col("split") == "train")
     test = indexed.where(F.col("split") == "test")
 
@@ -131,21 +144,21 @@ def train_route_model(route_examples: DataFrame, seed: int = SEED,
     grid = (ParamGridBuilder().addGrid(lr.regParam, REG_PARAMS).addGrid(lr.maxIter, MAX_ITERS).build())
     f1 = MulticlassClassificationEvaluator(labelCol="label_index", predictionCol="prediction",
                                            metricName="f1")
-    cv = CrossValidator(estimator=Pipeline(stages=[_assembler(), lr]), estimatorParamMaps=grid,
-                        evaluator=f1, numFolds=FOLDS, seed=seed, parallelism=parallelism)
-    best = cv.fit(train).bestModel
-    fitted_lr = best.stages[-1]
+    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=f1, numFolds=FOLDS,
+                        seed=seed, parallelism=parallelism)
+    fitted_lr = cv.fit(train).bestModel
     model = PipelineModel(stages=[
         _assembler("keep"), fitted_lr,
         IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels),
     ])
 
-    scored = model.transform(test)
+    scored = fitted_lr.transform(test).select("prediction", "label_index").persist()
     values = {}
     for metric in ["f1", "weightedPrecision", "weightedRecall", "accuracy"]:
         values[metric] = MulticlassClassificationEvaluator(
             labelCol="label_index", predictionCol="prediction", metricName=metric).evaluate(scored)
     counts = {r["split"]: r["count"] for r in indexed.groupBy("split").count().collect()}
+    scored.unpersist()
     indexed.unpersist()
     values["train_rows"] = float(counts.get("train", 0))
     values["test_rows"] = float(counts.get("test", 0))

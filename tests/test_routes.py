@@ -4,6 +4,7 @@ import os
 import random
 
 import pytest
+from pyspark.ml.feature import StringIndexer
 
 from fleetlake.operators import routes
 from fleetlake.sources.tables import read_table
@@ -66,6 +67,15 @@ def journeys_at(spark, pairs):
     return spark.createDataFrame(rows, examples(spark).schema)
 
 
+def test_many_examples_of_one_file_are_trained_on_in_several_tasks(spark):
+    few = routes.training_examples(examples(spark))
+    indexer = StringIndexer(inputCol="label", outputCol="label_index").fit(few)
+    many = few.crossJoin(spark.range(60)).drop("id").withColumnRenamed("device_id", "id").coalesce(1)
+    rows = routes.training_rows(many, indexer)
+    assert rows.columns == ["features", "label_index", "split"]
+    assert rows.rdd.getNumPartitions() == many.count() // routes.EXAMPLES_PER_TASK + 1 == 3
+
+
 def test_labels_follow_the_laws_and_survive_a_reload(spark, trained, scratch_dir):
     near = lambda p, d: (p[0] + d, p[1] - d)
     pairs, expected = [], []
