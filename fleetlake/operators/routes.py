@@ -53,6 +53,8 @@ CONFIDENCE = 0.90
 SEED = 20230301
 # So many examples, each with all its copies, make one task of the training.
 EXAMPLES_PER_TASK = 2000
+# Blocks of rows that the training computes at once; with few features, small ones stay in the processor's cache.
+BLOCK_MB = 0.06
 
 _HASH_RANGE = 2_147_483_647
 
@@ -140,7 +142,7 @@ def train_route_model(route_examples: DataFrame, seed: int = SEED,
     test = indexed.where(F.col("split") == "test")
 
     lr = LogisticRegression(featuresCol="features", labelCol="label_index", family="multinomial",
-                            elasticNetParam=0.0, standardization=True)
+                            elasticNetParam=0.0, standardization=True, maxBlockSizeInMB=BLOCK_MB)
     grid = (ParamGridBuilder().addGrid(lr.regParam, REG_PARAMS).addGrid(lr.maxIter, MAX_ITERS).build())
     f1 = MulticlassClassificationEvaluator(labelCol="label_index", predictionCol="prediction",
                                            metricName="f1")
