@@ -99,3 +99,27 @@ def test_rows_that_arrive_after_their_day_was_loaded_extend_the_journey(spark, s
     assert incremental.journeys_incremental_run(spark, grown, scratch_dir).first().distance == 30
     assert [(r.id, r.load) for r in incremental.dropped_frames(spark, scratch_dir).collect()] == [(9, "2023-03-01")]
     assert incremental.journeys_incremental_run(spark, grown, scratch_dir).first().distance == 30
+
+
+def test_waiting_days_are_loaded_together_with_the_results_of_single_loads(spark, scratch_dir, monkeypatch):
+    rows = [frame(day, 0, ts=f"2023-03-{day:02d}T10:00:00Z", odometer=10 * day) for day in range(1, 4)]
+    # The first two frames are earlier than what the same vehicle sent on days of the same and of an earlier pass.
+    rows += [frame(90 + day + (device == "2") * 100, 0, ts=f"2023-03-{sent:02d}T09:00:00Z", server=f"2023-03-{day:02d}T12:00:00.000Z", device=device)
+             for day, sent, device in ((2, 1, rows[0]["attributes"]["deviceId"]), (3, 2, rows[0]["attributes"]["deviceId"]), (2, 1, "2"))]
+    published = []
+    write = incremental.write_marker
+    monkeypatch.setattr(incremental, "write_marker", lambda *args: (published.append(args), write(*args)))
+
+    def run(name):
+        out = incremental.journeys_incremental_run(spark, telemetry(spark, rows), os.path.join(scratch_dir, name))
+        late = incremental.dropped_frames(spark, os.path.join(scratch_dir, name))
+        return sorted(out.collect()), sorted((r.id, r.load) for r in late.collect())
+
+    monkeypatch.setattr(incremental, "DAYS_PER_PASS", 2)
+    together = run("together")
+    assert len(published) == 2
+    assert together[1] == [(92, "2023-03-02"), (93, "2023-03-03")]
+    assert sorted((r.device_id, r.distance) for r in together[0]) == [(2, 0), (1100000000000000001, 20)]
+    monkeypatch.setattr(incremental, "DAYS_PER_PASS", 1)
+    assert run("apart") == together
+    assert len(published) == 2 + 3
