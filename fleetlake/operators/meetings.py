@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.parsing import utc_date
@@ -15,11 +15,38 @@ REACH_MICROS = 300 * MICROS
 _CELL = ["slot", "row", "column"]
 
 
-def _spread(rows: DataFrame) -> DataFrame:
-    """Each row once for every cell around its own, itself included."""
-    for axis in _CELL:
-        rows = rows.withColumn(axis, around(axis))
-    return rows
+# Cells along each side of a block.
+_SIDE = 8
+
+
+def _block(cell: Column) -> Column:
+    return F.floor(cell / _SIDE).cast("bigint")
+
+
+def _quiet_cells(cells: DataFrame) -> DataFrame:
+    """Cells of at most two vehicles that have company, with one row for each cell with frames in and around them.
+
+    That cell is in the columns ``near_slot``, ``near_row`` and ``near_column``.
+
+    Blocks of cells are brought together with the cells at their borders, so a
+    cell is sent about twice, and not to each of the 27 cells around it.
+    """
+    blocks = [f"{axis}_block" for axis in _CELL]
+    for axis, block in zip(_CELL, blocks):
+        cells = cells.withColumn(block, F.explode(F.array_distinct(F.array(_block(F.col(axis) - 1), _block(F.col(axis) + 1)))))
+    met = cells.repartition(*blocks).withColumn("place", F.lit(0))
+    for axis, block in zip(_CELL, blocks):
+        met = (met.withColumn("from", F.col(axis)).withColumn(axis, around(axis)).where(_block(F.col(axis)) == F.col(block))
+               .withColumn("place", F.col("place") * 3 + (F.col("from") - F.col(axis) + 1).cast("int")))
+    # Each of the 27 places in and around a cell has a bit; the cell itself is the one in the middle.
+    quiet = (met.groupBy(*blocks, *_CELL).agg(
+        F.max(F.when(F.col("place") == 13, F.col("vehicles"))).alias("vehicles"), F.min("least").alias("least"),
+        F.max("greatest").alias("greatest"), F.bit_or(F.expr("shiftleft(1, place)")).alias("places"))
+        .where("vehicles <= 2 and least <> greatest"))
+    place = F.explode(F.filter(F.sequence(F.lit(0), F.lit(26)), lambda n: F.getbit("places", n) == 1))
+    steps = {axis: F.floor(F.col("place") / 3 ** (2 - k)) % 3 - 1 for k, axis in enumerate(_CELL)}
+    return quiet.select(*_CELL, place.alias("place")).select(
+        *_CELL, *[(F.col(axis) + step).cast("bigint").alias(f"near_{axis}") for axis, step in steps.items()])
 
 
 def vehicle_meetings(frames: DataFrame) -> DataFrame:
@@ -43,15 +70,11 @@ def vehicle_meetings(frames: DataFrame) -> DataFrame:
 
     vehicles = points.groupBy(*_CELL, "device_id").agg(F.count("*").alias("frames"))
     cells = vehicles.groupBy(*_CELL).agg(F.count("*").alias("vehicles"), F.min("device_id").alias("least"), F.max("device_id").alias("greatest"))
-    company = _spread(cells.select(*_CELL, "least", "greatest")).groupBy(*_CELL).agg(
-        F.min("least").alias("least"), F.max("greatest").alias("greatest")).where("least <> greatest").select(*_CELL)
-    quiet = cells.where("vehicles <= 2").join(company, _CELL).select(*_CELL)
-
-    asked = points.join(quiet, _CELL).select(
-        *_CELL, F.struct("device_id", "ts", "micros", "latitude", "longitude").alias("own"))
+    asked = points.join(_quiet_cells(cells), _CELL).select(
+        F.struct("device_id", "ts", "latitude", "longitude").alias("own"), *[F.col(f"near_{axis}").alias(axis) for axis in _CELL])
     own = F.col("own")
-    near = _spread(asked).join(points, _CELL).where(
-        (F.col("device_id") != own["device_id"]) & (F.abs(F.col("micros") - own["micros"]) <= REACH_MICROS)
+    near = asked.join(points, _CELL).where(
+        (F.col("device_id") != own["device_id"]) & (F.abs(F.col("micros") - F.unix_micros(own["ts"])) <= REACH_MICROS)
         & is_near(own["latitude"], own["longitude"], F.col("latitude"), F.col("longitude")))
     met = near.groupBy("own").agg(F.min("device_id").alias("other"), F.max("device_id").alias("last")).where("other = last")
     return met.groupBy(F.least("own.device_id", "other").alias("device_id_a"), F.greatest("own.device_id", "other").alias("device_id_b"),

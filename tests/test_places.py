@@ -114,3 +114,17 @@ def test_similar_tracks_equal_a_pairwise_version(spark):
 def test_micro_degrees_round_half_up(spark):
     row = spark.range(1).select(*[grid.micro_degrees(F.lit(x)) for x in (40.4168005, -3.7037905, 0.1, -0.0000004)]).first()
     assert tuple(row) == (40416801, -3703791, 100000, 0)
+
+
+def test_quiet_cells_meet_only_the_cells_with_frames_around_them(spark):
+    rng = random.Random(5)
+    found = {tuple(rng.randint(-9, 9) for _ in range(3)): sorted(rng.choices(range(4), k=rng.choice([1, 1, 2, 3]))) for _ in range(900)}
+    cells = [(*cell, len(set(of)), of[0], of[-1]) for cell, of in found.items()]
+    got = meetings._quiet_cells(spark.createDataFrame(
+        cells, "slot bigint, row bigint, column bigint, vehicles bigint, least bigint, greatest bigint"))
+    want = []
+    for cell, of in found.items():
+        near = [other for other in itertools.product(*[(x - 1, x, x + 1) for x in cell]) if other in found]
+        if len(set(of)) <= 2 and len({vehicle for other in near for vehicle in found[other]}) > 1:
+            want += [(*cell, *other) for other in near]
+    assert sorted(map(tuple, got.collect())) == sorted(want)
