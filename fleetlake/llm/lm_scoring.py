@@ -14,6 +14,12 @@ differ by how well they fit their place.
 
 Every word that occurs at least ``MIN_COUNT`` times in the corpus is known.  The
 rarer ones count as one word that is as likely as the mean of them.
+
+The network has a bounded size, however many words a corpus has.  Where more
+than ``LISTED`` words are known, only the most frequent ones have rows of their
+own.  Each of the others, rare ones included, is predicted by the bits of its
+hash, one choice after another.  These choices depend on the context too, and
+share a fixed number of nodes.
 """
 
 from __future__ import annotations
@@ -21,6 +27,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +37,7 @@ from pyspark.sql import functions as F
 from fleetlake.llm.common import ByValue, land, table, values, words
 
 MIN_COUNT = 20
+LISTED = 1 << 16
 CLASSES = 64
 OWN_CLASS = 44
 HIDDEN = 16
@@ -38,6 +46,9 @@ OFFSETS = (-2, -1, 1, 2)
 _FLUSH_WORDS = 1 << 18
 _POSITIONS = 1 << 15
 _STEP = 1024
+_HASHED_ROWS = 1 << 14
+_HASHED_NODES = 65_521
+_BLOCK = 1 << 16
 
 
 @dataclass
@@ -49,6 +60,9 @@ class Vocabulary:
     ``upper``, whether they lead to the upper half.  ``log_share`` is the rest:
     what a rare word is of all.  ``class_count`` counts the words of a class, and
     ``odds`` compares the counts of a node's halves.
+
+    With ``hash_bits``, words that are not listed are numbered after the listed
+    ones, by so many bits of their hash.  They belong to the class of rare words.
     """
 
     number: dict[bytes, int]
@@ -59,6 +73,39 @@ class Vocabulary:
     log_share: np.ndarray
     class_count: np.ndarray
     odds: np.ndarray
+    hash_bits: int = 0
+
+    def numbers(self, text: str) -> np.ndarray:
+        """The numbers of all words of a text."""
+        found, known = words(text), self.number.get
+        if not self.hash_bits:
+            return np.fromiter((known(word, 1) for word in found), np.int64, len(found))
+        start, unused = len(self.word_class), 32 - self.hash_bits
+        return np.fromiter((known(word) or start + (crc32(word) >> unused) for word in found), np.int64, len(found))
+
+    def listed(self, numbers: np.ndarray) -> np.ndarray:
+        """The same numbers, with 1 for hashed words."""
+        return np.where(numbers < len(self.word_class), numbers, 1) if self.hash_bits else numbers
+
+    def rows(self, numbers: np.ndarray) -> np.ndarray:
+        """The input row of each number."""
+        start = len(self.word_class)
+        return np.where(numbers < start, numbers, start + (numbers - start) % _HASHED_ROWS) if self.hash_bits else numbers
+
+    def choices(self, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All choices after the class: the place in ``target``, the node, and whether they lead to the upper half."""
+        listed = self.listed(target)
+        length = self.first[listed + 1] - self.first[listed]
+        rows = np.repeat(np.arange(len(target)), length)
+        choice = np.arange(len(rows)) + np.repeat(self.first[listed] - np.cumsum(length) + length, length)
+        node, upper = self.node[choice], self.upper[choice]
+        if not self.hash_bits:
+            return rows, node, upper
+        hashed = np.flatnonzero(target >= len(self.word_class))
+        code, left = target[hashed, None] - len(self.word_class), np.arange(self.hash_bits, 0, -1)
+        shared = len(self.odds) - _HASHED_NODES + ((1 << self.hash_bits - left) + (code >> left)) % _HASHED_NODES
+        return (np.concatenate((rows, np.repeat(hashed, self.hash_bits))), np.concatenate((node, shared.ravel())),
+                np.concatenate((upper, (code >> left - 1 & 1).astype(bool).ravel())))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,12 +124,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield counted()
 
 
-def corpus_vocabulary(documents: DataFrame, min_count: int = MIN_COUNT) -> Vocabulary:
-    """The words that all documents together hold at least ``min_count`` times, with the rest as one word."""
+def corpus_vocabulary(documents: DataFrame, min_count: int = MIN_COUNT, max_listed: int = LISTED) -> Vocabulary:
+    """The words that all documents together hold at least ``min_count`` times, with the rest as one word.
+
+    If these are more than ``max_listed``, the most frequent ones are listed and all others hashed.
+    """
     counts = land(documents.select("text").mapInArrow(_count_words, "word binary, n bigint")
                   .groupBy("word").agg(F.sum("n").alias("n")), "words")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    known = counts.where(F.col("n") >= min_count).orderBy(F.desc("n"), "word").toArrow()
+    total, distinct, frequent = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") >= min_count)).first()
+    known = counts.where(F.col("n") >= min_count).orderBy(F.desc("n"), "word").limit(max_listed).toArrow()
     listed = known["n"].to_numpy().astype(float)
     n = np.concatenate(([0.0, max(total - listed.sum(), 1.0)], listed))
     rank = np.arange(len(listed))
@@ -91,10 +141,15 @@ def corpus_vocabulary(documents: DataFrame, min_count: int = MIN_COUNT) -> Vocab
     word_class = np.concatenate(([CLASSES - 1] * 2, np.where(
         rank < OWN_CLASS, rank, OWN_CLASS + np.minimum(band, bands - 1).astype(int))))
     log_share = np.zeros(len(n))
-    log_share[1] = -np.log(max(distinct - len(listed), 1))
     first, node, upper, odds = _choices(word_class, n)
+    hash_bits = 0
+    if frequent > max_listed:
+        hash_bits = min(int(distinct - len(listed)).bit_length(), 32)  # a code for every word, on average
+        odds = np.concatenate((odds, np.zeros(_HASHED_NODES, np.float32)))
+    else:
+        log_share[1] = -np.log(max(distinct - len(listed), 1))
     return Vocabulary({word: i + 2 for i, word in enumerate(known["word"].to_pylist())}, word_class, first, node, upper, log_share,
-                      np.bincount(word_class, n, CLASSES), odds)
+                      np.bincount(word_class, n, CLASSES), odds, hash_bits)
 
 
 def _choices(word_class: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -125,7 +180,7 @@ class WindowNetwork:
         self._vocabulary = vocabulary
         self._signs = rng.choice([-1, 1], (len(OFFSETS), HIDDEN)).astype(np.float32)
         self.weights = weights or [
-            (rng.standard_normal((len(vocabulary.word_class), HIDDEN)) * 0.1).astype(np.float32),
+            (rng.standard_normal((len(vocabulary.word_class) + _HASHED_ROWS * bool(vocabulary.hash_bits), HIDDEN)) * 0.1).astype(np.float32),
             (rng.standard_normal((HIDDEN, CLASSES)) * 0.1).astype(np.float32), _log_counts(vocabulary.class_count),
             np.zeros((len(vocabulary.odds), HIDDEN), np.float32), vocabulary.odds.copy()]
 
@@ -135,62 +190,69 @@ class WindowNetwork:
         padded = np.pad(numbers, 2)
         return np.stack([padded[at + 2 + offset] for offset in OFFSETS])
 
-    def _hidden(self, around: np.ndarray) -> np.ndarray:
+    def _hidden(self, rows: np.ndarray) -> np.ndarray:
         inputs = self.weights[0]
-        hidden = inputs[around[0]] * self._signs[0]
+        hidden = inputs.take(rows[0], axis=0) * self._signs[0]
         for place in range(1, len(OFFSETS)):
-            hidden += inputs[around[place]] * self._signs[place]
+            hidden += inputs.take(rows[place], axis=0) * self._signs[place]
         return np.tanh(hidden, out=hidden)
 
-    def _further(self, hidden: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
-        """All choices after the class: their rows and nodes, the signed log-odds of what was chosen, and the signs."""
-        known = self._vocabulary
-        length = known.first[target + 1] - known.first[target]
-        rows = np.repeat(np.arange(len(target)), length)
-        choice = np.arange(len(rows)) + np.repeat(known.first[target] - np.cumsum(length) + length, length)
-        node, sign = known.node[choice], np.where(known.upper[choice], np.float32(1), np.float32(-1))
-        *_, layer, odds = self.weights
-        return rows, node, sign * (np.einsum("ch,ch->c", layer[node], hidden[rows]) + odds[node]), sign
-
     def log_probability(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Log-probability of each target word."""
-        hidden = self._hidden(around)
-        logits = hidden @ self.weights[1] + self.weights[2]
+        known = self._vocabulary
+        _, output, bias, layer, odds = self.weights
+        hidden = self._hidden(known.rows(around))
+        logits = hidden @ output + bias
         logits -= logits.max(axis=1, keepdims=True)
-        found = logits[np.arange(len(target)), self._vocabulary.word_class[target]] - np.log(np.exp(logits).sum(axis=1))
-        rows, _, chosen, _ = self._further(hidden, target)
-        return found - np.bincount(rows, np.logaddexp(0, -chosen), len(target)) + self._vocabulary.log_share[target]
+        listed = known.listed(target)
+        found = logits[np.arange(len(target)), known.word_class[listed]] - np.log(np.exp(logits, out=logits).sum(axis=1))
+        rows, node, upper = known.choices(target)
+        chosen = np.einsum("ch,ch->c", layer.take(node, axis=0), hidden.take(rows, axis=0)) + odds[node]
+        # The logarithm of 1 / (1 + exp(-x)), with x turned round for lower halves.
+        lost = np.log1p(np.exp(-np.abs(chosen))) + np.maximum(np.where(upper, -chosen, chosen), 0)
+        return found - np.bincount(rows, lost, len(target)) + known.log_share[listed]
 
     def train(self, around: np.ndarray, target: np.ndarray, rate: float) -> None:
         """One step of gradient descent on the given places."""
+        known = self._vocabulary
         inputs, output, bias, layer, odds = self.weights
+        around = known.rows(around)
         hidden = self._hidden(around)
         error = hidden @ output + bias
         error -= error.max(axis=1, keepdims=True)
         np.exp(error, out=error)
         error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(target)), self._vocabulary.word_class[target]] -= 1
+        error[np.arange(len(target)), known.word_class[known.listed(target)]] -= 1
         back = error @ output.T
 
-        rows, node, chosen, sign = self._further(hidden, target)
+        rows, node, upper = known.choices(target)
         if len(rows):
+            weights, seen = layer.take(node, axis=0), hidden.take(rows, axis=0)
+            sign = np.where(upper, np.float32(1), np.float32(-1))
+            chosen = sign * (np.einsum("ch,ch->c", weights, seen) + odds[node])
             wrong = -sign / (1 + np.exp(np.minimum(chosen, 30)))
             starts = np.flatnonzero(np.diff(rows, prepend=-1))
-            back[rows[starts]] += np.add.reduceat(wrong[:, None] * layer[node], starts)
+            weights *= wrong[:, None]
+            back[rows[starts]] += np.add.reduceat(weights, starts)
             # A node that few places meet moves by less than their mean.
             step = wrong * np.float32(rate) / (np.bincount(node, minlength=len(odds))[node] + 8).astype(np.float32)
-            np.subtract.at(layer.reshape(-1), _cells(node), (step[:, None] * hidden[rows]).ravel())
+            seen *= step[:, None]
+            _subtract_rows(layer, node, seen)
             np.subtract.at(odds, node, step)
 
         output -= np.float32(rate / len(target)) * (hidden.T @ error)
         bias -= np.float32(rate / len(target)) * error.sum(axis=0)
         back *= (1 - hidden * hidden) * np.float32(rate * 0.1)
-        np.subtract.at(inputs.reshape(-1), _cells(around), (back * self._signs[:, None]).ravel())
+        _subtract_rows(inputs, around.ravel(), (back * self._signs[:, None]).reshape(-1, HIDDEN))
 
 
-def _cells(rows: np.ndarray) -> np.ndarray:
-    """Places of whole rows in a flattened array of weights; numpy adds to flat arrays fastest."""
-    return (rows.astype(np.int64)[..., None] * HIDDEN + np.arange(HIDDEN)).ravel()
+def _subtract_rows(weights: np.ndarray, rows: np.ndarray, change: np.ndarray) -> None:
+    """Subtract each row of ``change`` from a row of ``weights``, which may occur repeatedly.
+
+    Numpy does this fastest in flat arrays, and with two neighbouring numbers taken as one complex number.
+    """
+    cells = rows[:, None] * (HIDDEN // 2) + np.arange(HIDDEN // 2)
+    np.subtract.at(weights.reshape(-1).view(np.complex64), cells.ravel(), change.reshape(-1).view(np.complex64))
 
 
 def _own(weights: np.ndarray) -> np.ndarray:
@@ -204,11 +266,6 @@ def _log_counts(counts: np.ndarray) -> np.ndarray:
     return np.log(np.maximum(counts, 1e-6)).astype(np.float32)
 
 
-def _numbers(text: str, number: dict[bytes, int]) -> np.ndarray:
-    found = words(text)
-    return np.fromiter((number.get(word, 1) for word in found), np.int32, len(found))
-
-
 def train_network(documents: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> WindowNetwork:
     """Average the networks that the partitions train, starting each round from the last average."""
     context = documents.sparkSession.sparkContext
@@ -222,7 +279,7 @@ def train_network(documents: DataFrame, vocabulary: Vocabulary, rounds: int = RO
             texts, waiting, seen = [], 0, 0
 
             def learn_all() -> None:
-                joined = np.concatenate([*texts, np.zeros(2, np.int32)])
+                joined = np.concatenate([*texts, np.zeros(2, np.int64)])
                 places = np.flatnonzero(joined)
                 for first in range(0, len(places), _STEP):
                     at = places[first:first + _STEP]
@@ -230,7 +287,7 @@ def train_network(documents: DataFrame, vocabulary: Vocabulary, rounds: int = RO
 
             for batch in batches:
                 for text in values(batch.column(0)):
-                    numbers = _numbers(text or "", shared.value.number)
+                    numbers = shared.value.numbers(text or "")
                     texts.append(np.pad(numbers, (2, 0)))
                     waiting, seen = waiting + len(numbers), seen + len(numbers)
                     if waiting >= _POSITIONS:
@@ -238,18 +295,19 @@ def train_network(documents: DataFrame, vocabulary: Vocabulary, rounds: int = RO
                         texts, waiting = [], 0
             if waiting:
                 learn_all()
-            packed = np.concatenate([w.ravel() for w in own.weights]) * np.float32(seen)
-            yield pa.RecordBatch.from_arrays([pa.array([packed.tobytes()], pa.binary()), pa.array([seen])], ["w", "n"])
-
-        def add(a: tuple[bytes, int], b: tuple[bytes, int]) -> tuple[bytes, int]:
-            return (np.frombuffer(a[0], np.float32) + np.frombuffer(b[0], np.float32)).tobytes(), a[1] + b[1]
-
-        learned = documents.select("text").mapInArrow(learn, "w binary, n bigint").rdd.map(lambda r: (bytes(r.w), r.n))
-        packed, seen = learned.treeAggregate(
-            (b"", 0), lambda a, b: b if not a[0] else add(a, b), lambda a, b: a if not b[0] else b if not a[0] else add(a, b))
-        if not seen:
+            # Blocks keep rows small.  The last number adds up to the words seen.
+            packed = np.concatenate([*(w.ravel() for w in own.weights), np.ones(1, np.float32)]) * np.float32(seen)
+            for block, first in enumerate(range(0, len(packed), _BLOCK)):
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([packed[first:first + _BLOCK].tobytes()], pa.binary())],
+                                                 ["block", "w"])
+
+        blocks = sum(w.size for w in network.weights) // _BLOCK + 1
+        learned = dict(documents.select("text").mapInArrow(learn, "block bigint, w binary").rdd
+                       .map(lambda r: (r.block, np.frombuffer(r.w, np.float32))).reduceByKey(np.add, blocks).collect())
+        if not learned or not learned[blocks - 1][-1]:
             break
-        flat, at, weights = np.frombuffer(packed, np.float32) / np.float32(seen), 0, []
+        flat = np.concatenate([learned[block] for block in range(blocks)])
+        flat, at, weights = flat / flat[-1], 0, []
         for w in network.weights:
             weights.append(flat[at:at + w.size].reshape(w.shape))
             at += w.size
@@ -259,7 +317,7 @@ def train_network(documents: DataFrame, vocabulary: Vocabulary, rounds: int = RO
 
 def text_score(text: str, vocabulary: Vocabulary, network: WindowNetwork) -> tuple[int, float]:
     """Number of words and sum of their log-probabilities."""
-    numbers = _numbers(text, vocabulary.number)
+    numbers = vocabulary.numbers(text)
     total = 0.0
     for first in range(0, len(numbers), _POSITIONS):
         at = np.arange(first, min(first + _POSITIONS, len(numbers)))

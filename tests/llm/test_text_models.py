@@ -157,3 +157,28 @@ def test_rare_words_of_one_class_differ_by_context(spark):
     a, b = max(of_class.values(), key=len)[:2]  # two that share a class
     score = lambda lead, tail: lm_scoring.text_score(f"common1 lead{lead} tail{tail} common2", vocabulary, network)[1]
     assert score(a, a) > score(a, b) and score(b, b) > score(b, a)
+
+
+def test_network_stays_bounded_and_tells_unlisted_words_apart(spark):
+    # Made-up text: after each lead comes its own tail, which is too rare to be listed.
+    rng = np.random.default_rng(5)
+    sizes = []
+    for kinds in (40, 400):
+        parts = []
+        for _ in range(16_000):
+            pair = int(rng.integers(kinds))
+            parts += [f"common{i}" for i in rng.integers(0, 20, 2)] + [f"lead{pair % 2}", f"tail{pair}"]
+        documents = spark.createDataFrame([(i, " ".join(parts[i:i + 8000])) for i in range(0, len(parts), 8000)], "doc_id bigint, text string")
+        vocabulary = lm_scoring.corpus_vocabulary(documents, max_listed=22)
+        network = lm_scoring.train_network(documents, vocabulary, rounds=4)
+        sizes.append([w.shape for w in network.weights])
+        tails = vocabulary.numbers(" ".join(f"tail{i}" for i in range(kinds)))
+        assert len(vocabulary.number) == 22 and len(set(tails)) > 0.6 * kinds
+        contexts = [vocabulary.numbers(f"common1 lead{i} common2 common3")[:, None] for i in (0, 1)]
+        logs = [network.log_probability(np.repeat(around, len(set(tails)), axis=1), np.unique(tails)) for around in contexts]
+        assert all(0.8 < np.exp(side).sum() <= 1.001 for side in logs)
+        if kinds == 40:
+            own = np.isin(np.unique(tails), tails[::2]) & ~np.isin(np.unique(tails), tails[1::2])
+            other = np.isin(np.unique(tails), tails[1::2]) & ~np.isin(np.unique(tails), tails[::2])
+            assert (logs[0] - logs[1])[own].mean() > (logs[0] - logs[1])[other].mean()
+    assert sizes[0] == sizes[1]
