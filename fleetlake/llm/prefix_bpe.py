@@ -127,6 +127,12 @@ class PrefixBpe:
         found |= {i: token.encode() for token, i in self._added.items()}
         return [found.get(i, b"") for i in range(max(found) + 1)]
 
+    @cached_property
+    def ranks(self) -> dict[bytes, int]:
+        """The ids of all tokens but the added ones, by their bytes; ids rise with the merge rules."""
+        added = set(self._added.values())
+        return {token: i for i, token in enumerate(self.token_bytes) if token and i not in added}
+
     @cached_property
     def _merges(self) -> Merges:
         model = self._file["model"]

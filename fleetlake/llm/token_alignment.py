@@ -24,9 +24,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlake.llm.byte_bpe import SPLIT_PATTERN
 from fleetlake.llm.common import ByValue, land, table, values
 from fleetlake.llm.prefix_bpe import PrefixBpe, read_tokenizer
 
@@ -48,6 +50,10 @@ class TokenizerPair:
     def _bpe(self) -> PrefixBpe:
         return PrefixBpe(self._spec, added_tokens=False)
 
+    @cached_property
+    def _codec(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("side_a", pat_str=SPLIT_PATTERN, mergeable_ranks=self._bpe.ranks, special_tokens={})
+
     @cached_property
     def _pieces(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self._model)
@@ -70,7 +76,11 @@ class TokenizerPair:
         whole, pieces = " " + text, self._pieces.encode(text)
         if not text or b"".join(map(self.piece_bytes.__getitem__, pieces)) != whole.encode():
             return np.zeros(0, np.int32), np.zeros(0, np.int32)
-        return np.frombuffer(self._bpe.encode(whole), "<i4"), np.array(pieces, np.int32)
+        try:
+            ids = self._codec.encode_to_numpy(whole, disallowed_special=()).astype(np.int32)
+        except ValueError:  # the codec cannot split texts with very long runs of blanks
+            ids = np.frombuffer(self._bpe.encode(whole), "<i4")
+        return ids, np.array(pieces, np.int32)
 
 
 def covering(tokens: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -148,6 +158,13 @@ def _lengths(batch: pa.RecordBatch, name: str) -> np.ndarray:
     return pc.binary_length(batch.column(name)).to_numpy() // 4
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, a few at a time: what is computed from all tokens of a whole batch takes several times its memory."""
+    for batch in batches:
+        pa.default_memory_pool().release_unused()
+        yield from (batch.slice(first, rows) for first in range(0, batch.num_rows, rows))
+
+
 def _links(batch: pa.RecordBatch) -> np.ndarray:
     """The linked ids of every group, as one number each."""
     a, b = (_flat(batch, f"{side}_ids")[np.cumsum(_flat(batch, f"{side}_sizes")) - 1].astype(np.int64) for side in "ab")
@@ -162,7 +179,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = pd.Series(dtype=np.int64)
-        for batch in batches:
+        for batch in _slices(batches, 1024):
             total = total.add(pd.Series(*np.unique(_links(batch), return_counts=True)[::-1]), fill_value=0)
         yield pa.RecordBatch.from_arrays([pa.array(total.index.astype(np.int64)), pa.array(total.to_numpy().astype(np.int64))], ["link", "n"])
 
@@ -200,17 +217,15 @@ def alignment_summary(aligned: DataFrame) -> DataFrame:
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n, best = shared.value
-        for whole in batches:
-            for first in range(0, whole.num_rows, 256):
-                batch = whole.slice(first, 256)
-                place = np.searchsorted(known, _links(batch))
-                groups, a, b = (_lengths(batch, name) for name in ("a_sizes", "a_ids", "b_ids"))
-                bounds = np.concatenate(([0], np.cumsum(groups)))
-                sums = [np.diff(np.concatenate(([0], np.cumsum(column[place])))[bounds]) for column in (best.astype(np.int64), n)]
-                digests = [sha256(text.encode()).hexdigest() if text else "" for text in _group_texts(batch)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), *(pa.array(c.astype(np.int64)) for c in (a, b, groups, groups, *sums)), pa.array(digests, pa.string())],
-                    ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
+        for batch in _slices(batches, 256):
+            place = np.searchsorted(known, _links(batch))
+            groups, a, b = (_lengths(batch, name) for name in ("a_sizes", "a_ids", "b_ids"))
+            bounds = np.concatenate(([0], np.cumsum(groups)))
+            sums = [np.diff(np.concatenate(([0], np.cumsum(column[place])))[bounds]) for column in (best.astype(np.int64), n)]
+            digests = [sha256(text.encode()).hexdigest() if text else "" for text in _group_texts(batch)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *(pa.array(c.astype(np.int64)) for c in (a, b, groups, groups, *sums)), pa.array(digests, pa.string())],
+                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
     return aligned.mapInArrow(summarise, "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, "
                                          "n_best bigint, count_sum bigint, groups_sha256 string")

@@ -106,6 +106,20 @@ def test_alignment_equals_borders_that_both_sides_share(spark, spec, pair):
     assert ta.alignment_summary(ta.align_documents(docs.limit(0), pair)).count() == 0
 
 
+def test_side_a_equals_the_library_and_keeps_no_texts(spec):
+    library = Tokenizer.from_str(spec)
+    library.encode_special_tokens = True
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], ta.PIECES_FILE), "rb") as file:
+        pair = ta.TokenizerPair(spec, file.read())
+    for text in [*filter(None, ODD), *(f"w{i} x{i * i}" for i in range(500))]:
+        ids, pieces = pair.encode(text)
+        assert not len(pieces) or ids.tolist() == library.encode(" " + text, add_special_tokens=False).ids
+    # What workers keep must not grow with the texts they have seen.
+    assert not pair._bpe._runs and not pair._bpe._pieces
+    blanks = " " * 1_500_000 + "a"
+    assert sum(pair.sizes[0][pair.encode(blanks)[0]]) in (0, len(blanks) + 1)
+
+
 def test_overlaps_hold_every_pair_that_shares_bytes():
     rng = random.Random(2)
     cuts = [sorted({0, *rng.sample(range(1, 60), 25)}) for _ in range(2)]
