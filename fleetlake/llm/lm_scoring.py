@@ -25,7 +25,7 @@ share a fixed number of nodes.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -46,6 +46,8 @@ OFFSETS = (-2, -1, 1, 2)
 _FLUSH_WORDS = 1 << 18
 _POSITIONS = 1 << 15
 _STEP = 1024
+_SCORED = 4096
+_WIDER = 3
 _HASHED_ROWS = 1 << 14
 _HASHED_NODES = 65_521
 _BLOCK = 1 << 16
@@ -55,21 +57,24 @@ _BLOCK = 1 << 16
 class Vocabulary:
     """Word numbers (0: none, 1: any rare word), and how each number is predicted.
 
-    ``word_class`` is the first choice.  The further choices of word ``w`` are
-    ``node[first[w]:first[w + 1]]``, the network's nodes that make them, and
-    ``upper``, whether they lead to the upper half.  ``log_share`` is the rest:
-    what a rare word is of all.  ``class_count`` counts the words of a class, and
-    ``odds`` compares the counts of a node's halves.
+    ``word_class`` is the first choice.  Words with about as many further choices
+    form a group, so that these fit in one array.  Group 0 has none.  Those of word
+    ``w`` are row ``place[w]`` of ``paths[group[w] - 1]``: the network's nodes that
+    make them, and 1 where they lead to the upper half, -1 to the lower, 0 for
+    places that fill up a row.  ``log_share`` is the rest: what a rare word is of
+    all.  ``class_count`` counts the words of a class, and ``odds`` compares the
+    counts of a node's halves.
 
     With ``hash_bits``, words that are not listed are numbered after the listed
-    ones, by so many bits of their hash.  They belong to the class of rare words.
+    ones, by so many bits of their hash.  They belong to the class of rare words,
+    and form the last group.
     """
 
     number: dict[bytes, int]
     word_class: np.ndarray
-    first: np.ndarray
-    node: np.ndarray
-    upper: np.ndarray
+    group: np.ndarray
+    place: np.ndarray
+    paths: list[tuple[np.ndarray, np.ndarray]]
     log_share: np.ndarray
     class_count: np.ndarray
     odds: np.ndarray
@@ -92,20 +97,25 @@ class Vocabulary:
         start = len(self.word_class)
         return np.where(numbers < start, numbers, start + (numbers - start) % _HASHED_ROWS) if self.hash_bits else numbers
 
-    def choices(self, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All choices after the class: the place in ``target``, the node, and whether they lead to the upper half."""
-        listed = self.listed(target)
-        length = self.first[listed + 1] - self.first[listed]
-        rows = np.repeat(np.arange(len(target)), length)
-        choice = np.arange(len(rows)) + np.repeat(self.first[listed] - np.cumsum(length) + length, length)
-        node, upper = self.node[choice], self.upper[choice]
-        if not self.hash_bits:
-            return rows, node, upper
-        hashed = np.flatnonzero(target >= len(self.word_class))
-        code, left = target[hashed, None] - len(self.word_class), np.arange(self.hash_bits, 0, -1)
-        shared = len(self.odds) - _HASHED_NODES + ((1 << self.hash_bits - left) + (code >> left)) % _HASHED_NODES
-        return (np.concatenate((rows, np.repeat(hashed, self.hash_bits))), np.concatenate((node, shared.ravel())),
-                np.concatenate((upper, (code >> left - 1 & 1).astype(bool).ravel())))
+    def groups(self, target: np.ndarray) -> np.ndarray:
+        """The group of each number."""
+        found = self.group.take(self.listed(target))
+        if self.hash_bits:
+            found[target >= len(self.word_class)] = len(self.paths) + 1
+        return found
+
+    def choices(self, target: np.ndarray, groups: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """All choices after the class, for numbers sorted by group: the part of ``target``, the nodes, and the sides."""
+        ends = np.searchsorted(groups, np.arange(len(self.paths) + 2, dtype=groups.dtype), "right").tolist()
+        for (nodes, sides), start, end in zip(self.paths, ends, ends[1:]):
+            if start < end:
+                rows = self.place.take(target[start:end])
+                yield slice(start, end), nodes.take(rows, axis=0), sides.take(rows, axis=0)
+        start = ends[-2]
+        if start < len(target):
+            code, left = target[start:, None] - len(self.word_class), np.arange(self.hash_bits, 0, -1)
+            shared = len(self.odds) - _HASHED_NODES + ((1 << self.hash_bits - left) + (code >> left)) % _HASHED_NODES
+            yield slice(start, len(target)), shared, ((code >> left - 1 & 1) * 2 - 1).astype(np.float32)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,19 +151,19 @@ def corpus_vocabulary(documents: DataFrame, min_count: int = MIN_COUNT, max_list
     word_class = np.concatenate(([CLASSES - 1] * 2, np.where(
         rank < OWN_CLASS, rank, OWN_CLASS + np.minimum(band, bands - 1).astype(int))))
     log_share = np.zeros(len(n))
-    first, node, upper, odds = _choices(word_class, n)
+    group, place, paths, odds = _choices(word_class, n)
     hash_bits = 0
     if frequent > max_listed:
         hash_bits = min(int(distinct - len(listed)).bit_length(), 32)  # a code for every word, on average
         odds = np.concatenate((odds, np.zeros(_HASHED_NODES, np.float32)))
     else:
         log_share[1] = -np.log(max(distinct - len(listed), 1))
-    return Vocabulary({word: i + 2 for i, word in enumerate(known["word"].to_pylist())}, word_class, first, node, upper, log_share,
+    return Vocabulary({word: i + 2 for i, word in enumerate(known["word"].to_pylist())}, word_class, group, place, paths, log_share,
                       np.bincount(word_class, n, CLASSES), odds, hash_bits)
 
 
-def _choices(word_class: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The fields ``first``, ``node``, ``upper`` and ``odds`` of a vocabulary, from the class and count of each word."""
+def _choices(word_class: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """The fields ``group``, ``place``, ``paths`` and ``odds`` of a vocabulary, from the class and count of each word."""
     words_of = np.bincount(word_class, minlength=CLASSES)
     words_of[CLASSES - 1] = 1  # rare words count as one
     depth = np.ceil(np.log2(np.maximum(words_of, 1))).astype(int)[word_class]
@@ -165,7 +175,19 @@ def _choices(word_class: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndar
     nodes, node = np.unique(group, axis=1, return_inverse=True)
     node, upper = node.ravel(), (place[word] >> left - 1 & 1).astype(bool)
     high, low = (np.bincount(node[side], n[word[side]], nodes.shape[1]) for side in (upper, ~upper))
-    return first, node, upper, _log_counts(high) - _log_counts(low)
+    odds = np.append(_log_counts(high) - _log_counts(low), np.float32(0))  # the last node fills up rows
+
+    group, at, paths = -(-depth // _WIDER), np.zeros(len(n), np.int64), []
+    for number in range(1, group.max() + 1):
+        members = np.flatnonzero(group == number)
+        at[members] = np.arange(len(members))
+        choice = np.arange(depth[members].max(initial=0))
+        made = choice < depth[members, None]
+        nodes, sides = np.full(made.shape, len(odds) - 1), np.zeros(made.shape, np.float32)
+        chosen = (first[members, None] + choice)[made]
+        nodes[made], sides[made] = node[chosen], np.where(upper[chosen], 1, -1)
+        paths.append((nodes, sides))
+    return group.astype(np.int16), at, paths, odds
 
 
 class WindowNetwork:
@@ -179,17 +201,13 @@ class WindowNetwork:
         rng = np.random.default_rng(7)
         self._vocabulary = vocabulary
         self._signs = rng.choice([-1, 1], (len(OFFSETS), HIDDEN)).astype(np.float32)
+        self._repeated = self._signs[:, None]
+        self._met = np.zeros(len(vocabulary.odds), np.float32)
         self.weights = weights or [
             (rng.standard_normal((len(vocabulary.word_class) + _HASHED_ROWS * bool(vocabulary.hash_bits), HIDDEN)) * 0.1).astype(np.float32),
             (rng.standard_normal((HIDDEN, CLASSES)) * 0.1).astype(np.float32), _log_counts(vocabulary.class_count),
             np.zeros((len(vocabulary.odds), HIDDEN), np.float32), vocabulary.odds.copy()]
 
-    @staticmethod
-    def windows(numbers: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """The word numbers around the given places, 0 beyond the text's ends."""
-        padded = np.pad(numbers, 2)
-        return np.stack([padded[at + 2 + offset] for offset in OFFSETS])
-
     def _hidden(self, rows: np.ndarray) -> np.ndarray:
         inputs = self.weights[0]
         hidden = inputs.take(rows[0], axis=0) * self._signs[0]
@@ -197,62 +215,115 @@ class WindowNetwork:
             hidden += inputs.take(rows[place], axis=0) * self._signs[place]
         return np.tanh(hidden, out=hidden)
 
+    def _hidden_along(self, rows: np.ndarray) -> np.ndarray:
+        """The hidden layer for each place of a text but the two at each end."""
+        inputs, size = self.weights[0].take(rows, axis=0), len(rows) - 4
+        signs = self._signs_along(size)
+        hidden = inputs[2 + OFFSETS[0]:][:size] * signs[0]
+        for offset, sign in zip(OFFSETS[1:], signs[1:]):
+            hidden += inputs[2 + offset:][:size] * sign
+        return np.tanh(hidden, out=hidden)
+
+    def _signs_along(self, size: int) -> np.ndarray:
+        """The signs for so many places; whole arrays multiply faster than rows by one row."""
+        if self._repeated.shape[1] < size:
+            self._repeated = np.repeat(self._signs[:, None], size, axis=1)
+        return self._repeated[:, :size]
+
     def log_probability(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Log-probability of each target word."""
+        """Log-probability of each target word, between the words ``around`` it."""
+        return self._log_probability(self._hidden(self._vocabulary.rows(around)), target)
+
+    def _log_probability(self, hidden: np.ndarray, target: np.ndarray) -> np.ndarray:
         known = self._vocabulary
         _, output, bias, layer, odds = self.weights
-        hidden = self._hidden(known.rows(around))
-        logits = hidden @ output + bias
-        logits -= logits.max(axis=1, keepdims=True)
+        groups = known.groups(target)
+        order = np.argsort(groups, kind="stable")
+        hidden, target = hidden.take(order, axis=0), target.take(order)
+        logits = output.T @ hidden.T
+        logits += bias[:, None]
+        logits -= logits.max(axis=0)
         listed = known.listed(target)
-        found = logits[np.arange(len(target)), known.word_class[listed]] - np.log(np.exp(logits, out=logits).sum(axis=1))
-        rows, node, upper = known.choices(target)
-        chosen = np.einsum("ch,ch->c", layer.take(node, axis=0), hidden.take(rows, axis=0)) + odds[node]
-        # The logarithm of 1 / (1 + exp(-x)), with x turned round for lower halves.
-        lost = np.log1p(np.exp(-np.abs(chosen))) + np.maximum(np.where(upper, -chosen, chosen), 0)
-        return found - np.bincount(rows, lost, len(target)) + known.log_share[listed]
-
-    def train(self, around: np.ndarray, target: np.ndarray, rate: float) -> None:
-        """One step of gradient descent on the given places."""
+        found = logits[known.word_class.take(listed), np.arange(len(target))] - np.log(np.exp(logits, out=logits).sum(axis=0))
+        for part, node, side in known.choices(target, groups.take(order)):
+            chosen = side * (np.matvec(layer.take(node, axis=0), hidden[part]) + odds.take(node))
+            # The logarithm of 1 / (1 + exp(-x)).
+            lost = np.log1p(np.exp(-np.abs(chosen))) - np.minimum(chosen, 0)
+            found[part] -= np.vecdot(lost, np.abs(side))
+        result = np.empty(len(target))
+        result[order] = found + known.log_share.take(listed)
+        return result
+
+    def scores(self, texts: list[np.ndarray]) -> np.ndarray:
+        """The sum of the log-probabilities of each text's words, given by their numbers."""
+        joined, total = _joined(texts), np.zeros(len(texts))
+        places, text = np.flatnonzero(joined), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+        for first in range(0, len(places), _SCORED):
+            at = places[first:first + _SCORED]
+            hidden = self._hidden_along(self._vocabulary.rows(joined[at[0] - 2:at[-1] + 3])).take(at - at[0], axis=0)
+            total += np.bincount(text[first:first + _SCORED], self._log_probability(hidden, joined[at]), len(texts))
+        return total
+
+    def train(self, numbers: np.ndarray, rate: float) -> None:
+        """One step of gradient descent on all words of ``numbers`` but the two at each end."""
         known = self._vocabulary
         inputs, output, bias, layer, odds = self.weights
-        around = known.rows(around)
-        hidden = self._hidden(around)
-        error = hidden @ output + bias
-        error -= error.max(axis=1, keepdims=True)
+        around = known.rows(numbers)
+        places = np.flatnonzero(numbers[2:-2])
+        groups = known.groups(numbers[2:-2].take(places))
+        order = np.argsort(groups, kind="stable")
+        places, groups = places.take(order), groups.take(order)
+        target, hidden = numbers[2:-2].take(places), self._hidden_along(around).take(places, axis=0)
+        error = output.T @ hidden.T
+        error += bias[:, None]
+        error -= error.max(axis=0)
         np.exp(error, out=error)
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(target)), known.word_class[known.listed(target)]] -= 1
-        back = error @ output.T
-
-        rows, node, upper = known.choices(target)
-        if len(rows):
-            weights, seen = layer.take(node, axis=0), hidden.take(rows, axis=0)
-            sign = np.where(upper, np.float32(1), np.float32(-1))
-            chosen = sign * (np.einsum("ch,ch->c", weights, seen) + odds[node])
-            wrong = -sign / (1 + np.exp(np.minimum(chosen, 30)))
-            starts = np.flatnonzero(np.diff(rows, prepend=-1))
-            weights *= wrong[:, None]
-            back[rows[starts]] += np.add.reduceat(weights, starts)
+        error /= error.sum(axis=0)
+        error[known.word_class.take(known.listed(target)), np.arange(len(target))] -= 1
+        back = error.T @ output.T
+
+        for part, node, side in known.choices(target, groups):  # no two groups share a node
+            weights, seen = layer.take(node, axis=0), hidden[part]
+            wrong = np.matvec(weights, seen)
+            wrong += odds.take(node)
+            wrong *= side
+            np.exp(np.minimum(wrong, 30, out=wrong), out=wrong)
+            wrong += 1
+            np.divide(side, wrong, out=wrong)
+            back[part] -= np.vecmat(wrong, weights)
             # A node that few places meet moves by less than their mean.
-            step = wrong * np.float32(rate) / (np.bincount(node, minlength=len(odds))[node] + 8).astype(np.float32)
-            seen *= step[:, None]
-            _subtract_rows(layer, node, seen)
-            np.subtract.at(odds, node, step)
-
-        output -= np.float32(rate / len(target)) * (hidden.T @ error)
-        bias -= np.float32(rate / len(target)) * error.sum(axis=0)
-        back *= (1 - hidden * hidden) * np.float32(rate * 0.1)
-        _subtract_rows(inputs, around.ravel(), (back * self._signs[:, None]).reshape(-1, HIDDEN))
-
-
-def _subtract_rows(weights: np.ndarray, rows: np.ndarray, change: np.ndarray) -> None:
-    """Subtract each row of ``change`` from a row of ``weights``, which may occur repeatedly.
-
-    Numpy does this fastest in flat arrays, and with two neighbouring numbers taken as one complex number.
+            nodes = node.ravel()
+            np.add.at(self._met, nodes, np.float32(1))
+            wrong *= np.float32(rate) / (self._met.take(node) + np.float32(8))
+            self._met[nodes] = 0
+            _add_rows(layer, nodes, np.einsum("wc,wh->wch", wrong, seen).reshape(-1, HIDDEN))
+            np.add.at(odds, nodes, wrong.ravel())
+
+        output -= np.float32(rate / len(target)) * (error @ hidden).T
+        bias -= np.float32(rate / len(target)) * error.sum(axis=1)
+        back *= (1 - hidden * hidden) * np.float32(-rate * 0.1)
+        # A word's row changes once for all places that it stands around.
+        along, change = np.zeros((len(numbers) - 4, HIDDEN), np.float32), np.zeros((len(numbers), HIDDEN), np.float32)
+        along[places] = back
+        for offset, sign in zip(OFFSETS, self._signs_along(len(along))):
+            change[2 + offset:][:len(along)] += along * sign
+        _add_rows(inputs, around, change)
+
+
+def _joined(texts: list[np.ndarray]) -> np.ndarray:
+    """The word numbers of several texts, with two zeros before, between and after them."""
+    gap = np.zeros(2, np.int64)
+    return np.concatenate([gap, *(part for text in texts for part in (text, gap))])
+
+
+def _add_rows(weights: np.ndarray, rows: np.ndarray, change: np.ndarray) -> None:
+    """Add each row of ``change`` to a row of ``weights``, which may occur repeatedly.
+
+    Numpy does this fastest column by column, and with two neighbouring numbers taken as one complex number.
     """
-    cells = rows[:, None] * (HIDDEN // 2) + np.arange(HIDDEN // 2)
-    np.subtract.at(weights.reshape(-1).view(np.complex64), cells.ravel(), change.reshape(-1).view(np.complex64))
+    weights, change = weights.view(np.complex64), change.view(np.complex64)
+    for column in range(HIDDEN // 2):
+        np.add.at(weights[:, column], rows, change[:, column])
 
 
 def _own(weights: np.ndarray) -> np.ndarray:
@@ -266,6 +337,20 @@ def _log_counts(counts: np.ndarray) -> np.ndarray:
     return np.log(np.maximum(counts, 1e-6)).astype(np.float32)
 
 
+def _blocks(columns: Iterable[pa.Array], vocabulary: Vocabulary) -> Iterator[list[np.ndarray]]:
+    """The numbers of texts, with so many texts at a time that they hold ``_POSITIONS`` words, or are the last."""
+    texts, waiting = [], 0
+    for column in columns:
+        for text in values(column):
+            texts.append(vocabulary.numbers(text or ""))
+            waiting += len(texts[-1])
+            if waiting >= _POSITIONS:
+                yield texts
+                texts, waiting = [], 0
+    if texts:
+        yield texts
+
+
 def train_network(documents: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> WindowNetwork:
     """Average the networks that the partitions train, starting each round from the last average."""
     context = documents.sparkSession.sparkContext
@@ -275,26 +360,14 @@ def train_network(documents: DataFrame, vocabulary: Vocabulary, rounds: int = RO
         start = context.broadcast(network.weights)
 
         def learn(batches: Iterator[pa.RecordBatch], start=start, rate=0.5 / (turn + 1)) -> Iterator[pa.RecordBatch]:
-            own = WindowNetwork(shared.value, [_own(w) for w in start.value])
-            texts, waiting, seen = [], 0, 0
-
-            def learn_all() -> None:
-                joined = np.concatenate([*texts, np.zeros(2, np.int64)])
+            own, seen = WindowNetwork(shared.value, [_own(w) for w in start.value]), 0
+            for texts in _blocks((batch.column(0) for batch in batches), shared.value):
+                joined = _joined(texts)
                 places = np.flatnonzero(joined)
                 for first in range(0, len(places), _STEP):
                     at = places[first:first + _STEP]
-                    own.train(np.stack([joined[at + offset] for offset in OFFSETS]), joined[at], rate)
-
-            for batch in batches:
-                for text in values(batch.column(0)):
-                    numbers = shared.value.numbers(text or "")
-                    texts.append(np.pad(numbers, (2, 0)))
-                    waiting, seen = waiting + len(numbers), seen + len(numbers)
-                    if waiting >= _POSITIONS:
-                        learn_all()
-                        texts, waiting = [], 0
-            if waiting:
-                learn_all()
+                    own.train(joined[at[0] - 2:at[-1] + 3], rate)
+                seen += len(places)
             # Blocks keep rows small.  The last number adds up to the words seen.
             packed = np.concatenate([*(w.ravel() for w in own.weights), np.ones(1, np.float32)]) * np.float32(seen)
             for block, first in enumerate(range(0, len(packed), _BLOCK)):
@@ -318,11 +391,7 @@ def train_network(documents: DataFrame, vocabulary: Vocabulary, rounds: int = RO
 def text_score(text: str, vocabulary: Vocabulary, network: WindowNetwork) -> tuple[int, float]:
     """Number of words and sum of their log-probabilities."""
     numbers = vocabulary.numbers(text)
-    total = 0.0
-    for first in range(0, len(numbers), _POSITIONS):
-        at = np.arange(first, min(first + _POSITIONS, len(numbers)))
-        total += float(network.log_probability(network.windows(numbers, at), numbers[at]).sum(dtype=float))
-    return len(numbers), total
+    return len(numbers), float(network.scores([numbers])[0])
 
 
 def pseudo_likelihood(documents: DataFrame) -> DataFrame:
@@ -340,7 +409,7 @@ def pseudo_likelihood(documents: DataFrame) -> DataFrame:
     def score(column: pa.Array) -> pa.Array:
         known, weights = trained.value
         network = WindowNetwork(known, weights)
-        scored = [text_score(text or "", known, network) for text in values(column)]
+        scored = [(len(text), total) for texts in _blocks([column], known) for text, total in zip(texts, network.scores(texts).tolist())]
         return pa.StructArray.from_arrays([pa.array([n for n, _ in scored], pa.int64()),
                                            pa.array([p for _, p in scored], pa.float64())], ["n_words", "log_probability"])
 
